@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 _MASK53 = (1 << 53) - 1
 
 
-def uniform(seed: int, *keys: Column | str, salt: str = "") -> Column:
+def uniform(seed: int | Column, *keys: Column | str, salt: str = "") -> Column:
     """A uniform draw in the open interval (0, 1) from a seed and key columns."""
-    h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(k) if isinstance(k, str) else k for k in keys])
+    seed_col = seed.cast("long") if isinstance(seed, Column) else F.lit(int(seed))
+    h = F.xxhash64(seed_col, F.lit(salt), *[F.col(k) if isinstance(k, str) else k for k in keys])
     bits = F.shiftright(h, 11).bitwiseAND(F.lit(_MASK53))
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 

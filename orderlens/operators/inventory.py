@@ -104,11 +104,16 @@ def restock_pick(stock: DataFrame, items: DataFrame, k: int = 10, seed: int = 42
     cands = (restock_candidates(stock).select(*PAIR)
              .join(items.select("item_id", "restock_weight"), "item_id", "inner")
              .filter(F.col("restock_weight") > 0))
-    key = -F.log(uniform(seed, "item_id", "supplier_id", salt="restock")) / F.col("restock_weight")
+    key = weighted_sample_key(seed, F.col("restock_weight"))
     return (cands.withColumn("_key", key).orderBy("_key", *PAIR).limit(int(k))
             .select(*PAIR, "restock_weight"))
 
 
+def weighted_sample_key(seed: int | Column, weight: Column) -> Column:
+    """-ln(u)/weight with u hashed from the seed and the pair: smaller keys are picked first."""
+    return -F.log(uniform(seed, "item_id", "supplier_id", salt="restock")) / weight
+
+
 def inventory_snapshot(stock: DataFrame, lines: DataFrame, ts: Column) -> DataFrame:
     """One history row per stocked pair: stock as stored and the unshipped backlog (0 if none)."""
     short = lines.filter(F.col("fulfilled_quantity") < F.col("quantity"))
