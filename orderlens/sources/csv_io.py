@@ -62,7 +62,7 @@ def clean_names(df: DataFrame) -> DataFrame:
 
 def parse_date(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The first format that parses wins; text matching none becomes null."""
-    return F.coalesce(*[F.try_to_date(col, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(col, f) for f in formats])
 
 
 def _cast(col: Column, dtype: T.DataType, date_formats: Sequence[str]) -> Column:
