@@ -9,11 +9,12 @@ not a sum, so it is computed in three parallel steps:
    the opening stock minus a running total of demand.
 2. Once inside 0..cap, every movement is ``b -> clamp(b + d, 0, cap)``.
    Such clamps compose into another clamp ``(D, L, H)``, so each contiguous
-   chunk of a pair's movements (one hour by default) is reduced to one
-   clamp, the chunks' entry balances follow from folding those few clamps,
-   and each chunk then replays its own rows from its entry balance.
-3. Chunks are bounded by time, so even a best-selling pair spreads over
-   many tasks; per-row Python runs on Arrow batches of one chunk.
+   chunk of a pair's movements is reduced to one clamp, the chunks' entry
+   balances follow from folding those few clamps, and each chunk then
+   replays its own rows from its entry balance.
+3. Chunk width adapts to the pair's volume, so a best-selling pair spreads
+   over many tasks.  The folds run over Arrow batches of hash-partitioned,
+   sorted rows with one Python loop per partition, not one call per group.
 """
 
 from __future__ import annotations
@@ -38,58 +39,106 @@ def clean_movements(movements: DataFrame) -> DataFrame:
             .filter(F.col("kind").isin(DEMAND, RESTOCK) & F.col("quantity").isNotNull()))
 
 
-def _chunk_clamps(cap: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["timestamp", "event_id"])
-        d_total, lo, hi = 0, 0, cap
-        for d in pdf["d"].to_numpy():
-            d_total += int(d)
-            lo = min(max(lo + int(d), 0), cap)
-            hi = min(max(hi + int(d), 0), cap)
-        row = pdf.iloc[0]
-        return pd.DataFrame({"item_id": [row["item_id"]], "supplier_id": [row["supplier_id"]],
-                             "_chunk": [row["_chunk"]], "D": [d_total], "L": [lo], "H": [hi]})
+# Target number of a pair's movements per chunk; pairs with fewer form one chunk.
+CHUNK_ROWS = 100_000
+
+
+def _fold_chunks(cap: int):
+    """Per sorted (pair, chunk) run: the composed clamp (D, L, H) of its movements."""
+    def fold(batches):
+        key, d_total, lo, hi = None, 0, 0, cap
+        out = {"item_id": [], "supplier_id": [], "_chunk": [], "D": [], "L": [], "H": []}
+
+        def emit():
+            out["item_id"].append(key[0])
+            out["supplier_id"].append(key[1])
+            out["_chunk"].append(key[2])
+            out["D"].append(d_total)
+            out["L"].append(lo)
+            out["H"].append(hi)
+
+        for pdf in batches:
+            items, sups = pdf["item_id"].to_numpy(), pdf["supplier_id"].to_numpy()
+            chunks, deltas = pdf["_chunk"].to_numpy(), pdf["d"].to_numpy()
+            for i in range(len(pdf)):
+                k = (int(items[i]), int(sups[i]), int(chunks[i]))
+                if k != key:
+                    if key is not None:
+                        emit()
+                    key, d_total, lo, hi = k, 0, 0, cap
+                d = int(deltas[i])
+                d_total += d
+                lo = min(max(lo + d, 0), cap)
+                hi = min(max(hi + d, 0), cap)
+        if key is not None:
+            emit()
+        yield pd.DataFrame(out)
     return fold
 
 
-def _entries(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_chunk")
-    b = int(pdf["entry0"].iloc[0])
-    entries = []
-    for d_total, lo, hi in zip(pdf["D"].to_numpy(), pdf["L"].to_numpy(), pdf["H"].to_numpy()):
-        entries.append(b)
-        b = min(max(b + int(d_total), int(lo)), int(hi))
-    return pd.DataFrame({"item_id": pdf["item_id"].to_numpy(), "supplier_id": pdf["supplier_id"].to_numpy(),
-                         "_chunk": pdf["_chunk"].to_numpy(), "entry": np.asarray(entries, dtype="int64")})
+def _entries(batches):
+    """Per pair, sorted by chunk: each chunk's entry balance from the chunk clamps."""
+    pair, b = None, 0
+    out = {"item_id": [], "supplier_id": [], "_chunk": [], "entry": []}
+    for pdf in batches:
+        cols = [pdf[c].to_numpy() for c in ("item_id", "supplier_id", "_chunk", "D", "L", "H", "entry0")]
+        for i in range(len(pdf)):
+            p = (int(cols[0][i]), int(cols[1][i]))
+            if p != pair:
+                pair, b = p, int(cols[6][i])
+            out["item_id"].append(p[0])
+            out["supplier_id"].append(p[1])
+            out["_chunk"].append(int(cols[2][i]))
+            out["entry"].append(b)
+            b = min(max(b + int(cols[3][i]), int(cols[4][i])), int(cols[5][i]))
+    yield pd.DataFrame(out)
 
 
 def _replay(cap: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["timestamp", "event_id"])
-        b = int(pdf["entry"].iloc[0])
-        out = np.empty(len(pdf), dtype="int64")
-        for i, d in enumerate(pdf["d"].to_numpy()):
-            b = min(max(b + int(d), 0), cap)
-            out[i] = b
-        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "balance_after": out})
+    """Per sorted (pair, chunk) run: the balance after each movement from the chunk's entry."""
+    def replay(batches):
+        key, b = None, 0
+        for pdf in batches:
+            items, sups = pdf["item_id"].to_numpy(), pdf["supplier_id"].to_numpy()
+            chunks, deltas, entry = pdf["_chunk"].to_numpy(), pdf["d"].to_numpy(), pdf["entry"].to_numpy()
+            out = np.empty(len(pdf), dtype="int64")
+            for i in range(len(pdf)):
+                k = (int(items[i]), int(sups[i]), int(chunks[i]))
+                if k != key:
+                    key, b = k, int(entry[i])
+                b = min(max(b + int(deltas[i]), 0), cap)
+                out[i] = b
+            yield pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "balance_after": out})
     return replay
 
 
+def _sorted_runs(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Co-locate each key's rows and sort them, for a per-partition fold in Python."""
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
 def stock_ledger(movements: DataFrame, stock: DataFrame, cap: int = MAX_QUANTITY,
-                 chunk_unit: str = "hour") -> DataFrame:
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per applied movement with the pair's balance after it.
 
     Opening balances come from ``stock`` (0 when missing or null).  Movements
-    apply in (timestamp, event_id) order per pair.
+    apply in (timestamp, event_id) order per pair.  A pair's movements are
+    cut into time chunks of about ``chunk_rows`` rows each, so a pair with
+    many movements spreads over many tasks while a quiet pair is one chunk.
     """
     moves = clean_movements(movements)
     opening = stock.select(*PAIR, F.coalesce("quantity_on_hand", F.lit(0)).alias("_b0"))
-    m = (moves.join(opening, PAIR, "left")
+    ts_us = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    spans = (moves.groupBy(*PAIR)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts_us).alias("_t0"), F.max(ts_us).alias("_t1"))
+             .withColumn("_width", F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1)
+                                                               / F.ceil(F.col("_n") / F.lit(chunk_rows))))))
+    m = (moves.join(opening, PAIR, "left").join(spans, PAIR, "inner")
          .withColumn("_b0", F.coalesce("_b0", F.lit(0)).cast("long"))
          .withColumn("d", F.when(F.col("kind") == DEMAND, -F.col("quantity")).otherwise(F.col("quantity"))
                      .cast("long"))
          .withColumn("_dem", F.when(F.col("kind") == DEMAND, F.col("quantity")).otherwise(F.lit(0)).cast("long"))
-         .withColumn("_chunk", F.date_trunc(chunk_unit, F.col("timestamp")).cast("timestamp_ntz")))
+         .withColumn("_chunk", F.floor((ts_us - F.col("_t0")) / F.col("_width")).cast("long")))
     m = running_sum(m, PAIR, [F.col("timestamp"), F.col("event_id")], ["_chunk"], "_dem", "_cumdem")
     above = (F.col("_b0") - (F.col("_cumdem") - F.col("_dem"))) > cap
     m = m.withColumn("_above", above)
@@ -97,19 +146,20 @@ def stock_ledger(movements: DataFrame, stock: DataFrame, cap: int = MAX_QUANTITY
     phase_a = m.filter(F.col("_above")).select(
         "event_id", F.greatest(F.lit(0), F.col("_b0") - F.col("_cumdem")).alias("balance_after"))
 
-    phase_b = m.filter(~F.col("_above"))
+    phase_b = m.filter(~F.col("_above")).select(*PAIR, "_chunk", "timestamp", "event_id", "d", "_b0", "_cumdem",
+                                                "_dem")
     entry0 = (phase_b.groupBy(*PAIR)
               .agg(F.greatest(F.lit(0), F.max(F.col("_b0") - (F.col("_cumdem") - F.col("_dem"))))
                    .alias("entry0")))
-    chunk_schema = "item_id long, supplier_id long, _chunk timestamp_ntz, D long, L long, H long"
-    clamps = (phase_b.select(*PAIR, "_chunk", "timestamp", "event_id", "d")
-              .groupBy(*PAIR, "_chunk").applyInPandas(_chunk_clamps(cap), chunk_schema))
-    entries = (clamps.join(entry0, PAIR, "inner")
-               .groupBy(*PAIR).applyInPandas(
-                   _entries, "item_id long, supplier_id long, _chunk timestamp_ntz, entry long"))
-    replayed = (phase_b.select(*PAIR, "_chunk", "timestamp", "event_id", "d")
-                .join(entries, PAIR + ["_chunk"], "inner")
-                .groupBy(*PAIR, "_chunk").applyInPandas(_replay(cap), "event_id long, balance_after long"))
+    run_cols = [*PAIR, "_chunk"]
+    clamps = _sorted_runs(phase_b.select(*run_cols, "timestamp", "event_id", "d"), run_cols,
+                          ["timestamp", "event_id"]).mapInPandas(
+        _fold_chunks(cap), "item_id long, supplier_id long, _chunk long, D long, L long, H long")
+    entries = _sorted_runs(clamps.join(entry0, PAIR, "inner"), PAIR, ["_chunk"]).mapInPandas(
+        _entries, "item_id long, supplier_id long, _chunk long, entry long")
+    replayed = _sorted_runs(phase_b.select(*run_cols, "timestamp", "event_id", "d").join(entries, run_cols, "inner"),
+                            run_cols, ["timestamp", "event_id"]).mapInPandas(
+        _replay(cap), "event_id long, balance_after long")
     balances = phase_a.unionByName(replayed)
     return (moves.join(balances, "event_id", "inner")
             .select("event_id", *PAIR, "timestamp", "kind", "quantity",

@@ -146,3 +146,10 @@ def test_evaluate_attempts_reasons(spark, small_dir):
         if r.failure_probability is not None:
             assert 0 <= r.failure_probability <= 1
     assert not math.isnan(sum(1 for _ in log))
+
+
+def test_ledger_small_chunks_match_brute_force(spark, small_dir):
+    moves = read_table(spark, small_dir, "stock_movements")
+    stock = read_table(spark, small_dir, "stock_levels")
+    got = {r.event_id: r.balance_after for r in LG.stock_ledger(moves, stock, chunk_rows=3).collect()}
+    assert got == _brute_ledger(moves.toPandas(), stock.toPandas())
