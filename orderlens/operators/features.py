@@ -62,9 +62,9 @@ def label_fulfilled(df: DataFrame) -> DataFrame:
 
 
 def line_features(lines: DataFrame, orders: DataFrame, items: DataFrame, suppliers: DataFrame,
-                  history: DataFrame, days: int = S.EXPIRY_DAYS) -> DataFrame:
+                  history: DataFrame, days: int = S.EXPIRY_DAYS, as_of: Column | None = None) -> DataFrame:
     """The settled-line modelling table, one row per line of finished outcome."""
-    classified = classify_lines(line_details(lines, orders), settled_cutoff(orders, days))
+    classified = classify_lines(line_details(lines, orders), settled_cutoff(orders, days, as_of))
     settled = classified.filter(F.col("item_status") != S.LINE_ONGOING)
     enriched = attach_levers(settled, items, suppliers)
     with_stock = enriched.join(inventory_summary(history), ["item_id", "supplier_id"], "left")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.scan import running_sum
 from orderlens.operators.inventory import MAX_QUANTITY, PAIR
+from orderlens.tables import distinct_rows
 
 DEMAND = "demand"
 RESTOCK = "restock"
@@ -34,7 +35,7 @@ RESTOCK = "restock"
 def clean_movements(movements: DataFrame) -> DataFrame:
     """Movements counted once per event id, kinds normalised, unusable rows dropped."""
     kind = F.lower(F.trim(F.col("kind")))
-    return (movements.dropDuplicates(["event_id"])
+    return (distinct_rows(movements, "stock_movements")
             .withColumn("kind", kind)
             .filter(F.col("kind").isin(DEMAND, RESTOCK) & F.col("quantity").isNotNull()))
 

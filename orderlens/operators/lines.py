@@ -21,14 +21,15 @@ def classify_lines(details: DataFrame, cutoff: Column) -> DataFrame:
         S.line_status(F.col("fulfilled_quantity"), F.col("quantity"), F.col("order_date"), cutoff))
 
 
-def settled_cutoff(orders: DataFrame, days: int = S.EXPIRY_DAYS) -> Column:
+def settled_cutoff(orders: DataFrame, days: int = S.EXPIRY_DAYS, as_of: Column | None = None) -> Column:
     """Latest order date minus ``days``: lines dated on or before it are settled."""
-    return F.date_sub(as_of_date(orders), days)
+    return F.date_sub(as_of if as_of is not None else as_of_date(orders), days)
 
 
-def line_outcome_counts(lines: DataFrame, orders: DataFrame, days: int = S.EXPIRY_DAYS) -> DataFrame:
+def line_outcome_counts(lines: DataFrame, orders: DataFrame, days: int = S.EXPIRY_DAYS,
+                        as_of: Column | None = None) -> DataFrame:
     """Lines per outcome; unknown orders and null dates count as Ongoing."""
-    classified = classify_lines(line_details(lines, orders), settled_cutoff(orders, days))
+    classified = classify_lines(line_details(lines, orders), settled_cutoff(orders, days, as_of))
     return classified.groupBy("item_status").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -53,11 +54,12 @@ def pair_backlog(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("short_lines")))
 
 
-def fulfillment_trend(lines: DataFrame, orders: DataFrame, days: int = S.EXPIRY_DAYS) -> DataFrame:
+def fulfillment_trend(lines: DataFrame, orders: DataFrame, days: int = S.EXPIRY_DAYS,
+                      as_of: Column | None = None) -> DataFrame:
     """Monthly line outcomes per supplier, with the fulfilled share of settled lines."""
     joined = lines.join(orders.select("order_id", "order_date", "order_status")
                         .filter(F.col("order_date").isNotNull()), "order_id", "inner")
-    classified = classify_lines(joined, settled_cutoff(orders, days))
+    classified = classify_lines(joined, settled_cutoff(orders, days, as_of))
     agg = (classified.groupBy(F.trunc("order_date", "month").alias("month"), "supplier_id")
            .agg(F.count_if(F.col("item_status") == S.LINE_FULFILLED).alias("fulfilled"),
                 F.count_if(F.col("item_status") == S.LINE_FAILED).alias("failed"),

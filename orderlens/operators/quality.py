@@ -209,7 +209,7 @@ def check_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def integrity_check_report(items: DataFrame, stock: DataFrame, suppliers: DataFrame,
-                           lines: DataFrame, orders: DataFrame) -> DataFrame:
+                           lines: DataFrame, orders: DataFrame, as_of: Column | None = None) -> DataFrame:
     """How many rows each of the ten business checks returns."""
     checks = [
         (1, "negative_prices", negative_prices(items)),
@@ -221,7 +221,7 @@ def integrity_check_report(items: DataFrame, stock: DataFrame, suppliers: DataFr
         (7, "category_mismatches", category_mismatches(stock, suppliers, items)),
         (8, "false_fulfilled_orders", false_fulfilled_orders(orders, lines)),
         (9, "false_partial_orders", false_partial_orders(orders, lines)),
-        (10, "early_expiries", early_expiries(orders)),
+        (10, "early_expiries", early_expiries(orders, as_of)),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("violation_count"))
              .select(F.lit(no).cast("int").alias("check_no"), F.lit(name).alias("check_name"),

@@ -16,7 +16,7 @@ from orderlens.tables import Tables
 def line_feature_frame(t: Tables) -> DataFrame:
     """The settled-line table built from the operational tables (not persisted)."""
     return FE.line_features(t.distinct("order_lines"), t.distinct("order_headers"), t.distinct("products"),
-                            t.distinct("supplier_master"), t.distinct("stock_snapshots"))
+                            t.distinct("supplier_master"), t.distinct("stock_snapshots"), as_of=t.as_of())
 
 
 def materialize(df: DataFrame, label: str, out_dir: str | None = None) -> DataFrame:

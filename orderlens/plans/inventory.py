@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.hashing import uniform
 from orderlens.operators import inventory as I
 from orderlens.operators import ledger as LG
-from orderlens.operators.orders import as_of_date
 from orderlens.plans.common import open_tables, output_dir
 from orderlens.sources.versioned import write_version
 
@@ -99,7 +98,7 @@ WHERE k.quantity_on_hand <= k.reorder_point
 def restocked_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     plan = I.restock_plan(t.stock_levels, t.distinct("products"))
-    return I.apply_restocks(t.stock_levels, plan, as_of_date(t.distinct("order_headers")))
+    return I.apply_restocks(t.stock_levels, plan, t.as_of())
 
 
 def restock_apply(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -174,7 +173,7 @@ FROM s
 def allocate_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share each pair's stock among open lines of live orders, oldest order first."""
     t = open_tables(spark, tables_dir)
-    return I.allocate_stock(t.distinct("order_lines"), t.distinct("order_headers"), t.stock_levels)
+    return I.allocate_stock(t.distinct("order_lines"), t.distinct("order_headers"), t.stock_levels, t.as_of())
 
 
 ALLOCATE_STOCK_SQL = """
@@ -209,7 +208,7 @@ def evaluate_attempts(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
     """
     t = open_tables(spark, tables_dir)
     orders = t.distinct("order_headers")
-    as_of = as_of_date(orders)
+    as_of = t.as_of()
     live = orders.filter(F.col("order_status").isin("unfulfilled", "partial")).select("order_id", "order_date")
     open_ = (t.distinct("order_lines").filter(F.col("fulfilled_quantity") < F.col("quantity"))
              .join(live, "order_id", "inner"))

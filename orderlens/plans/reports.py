@@ -92,7 +92,7 @@ ORDER BY attempts DESC
 def line_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per outcome: Fulfilled, Failed or Ongoing."""
     t = open_tables(spark, tables_dir)
-    return L.line_outcome_counts(t.distinct("order_lines"), t.distinct("order_headers"))
+    return L.line_outcome_counts(t.distinct("order_lines"), t.distinct("order_headers"), as_of=t.as_of())
 
 
 _CLASSIFIED_CTE = """
@@ -114,7 +114,7 @@ SELECT item_status, count(*) AS n_lines FROM d GROUP BY item_status
 def fulfillment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly line outcomes per supplier and the fulfilled share of settled lines."""
     t = open_tables(spark, tables_dir)
-    return L.fulfillment_trend(t.distinct("order_lines"), t.distinct("order_headers"))
+    return L.fulfillment_trend(t.distinct("order_lines"), t.distinct("order_headers"), as_of=t.as_of())
 
 
 FULFILLMENT_TREND_SQL = f"""

@@ -62,7 +62,7 @@ CASE WHEN p.n > 0 AND p.nc = p.n THEN 'fulfilled'
 def refreshed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     orders = t.distinct("order_headers")
-    return O.derive_order_status(orders, t.distinct("order_lines"))
+    return O.derive_order_status(orders, t.distinct("order_lines"), t.as_of())
 
 
 def refresh_order_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ FROM o CROSS JOIN a LEFT JOIN p USING (order_id)
 def expire_overdue_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Expire overdue open orders, keep all other statuses, and write the new table version."""
     t = open_tables(spark, tables_dir)
-    expired = O.expire_orders(t.distinct("order_headers"), t.distinct("order_lines"))
+    expired = O.expire_orders(t.distinct("order_headers"), t.distinct("order_lines"), t.as_of())
     path = write_version(expired, output_dir(spark, "orders", out_dir))
     return spark.read.parquet(path).select("order_id", "order_status", "expired_now")
 
@@ -104,7 +104,7 @@ FROM o CROSS JOIN a LEFT JOIN p USING (order_id)
 def open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open orders younger than 14 days: the shipping work queue."""
     t = open_tables(spark, tables_dir)
-    return O.open_orders(t.distinct("order_headers"))
+    return O.open_orders(t.distinct("order_headers"), t.as_of())
 
 
 OPEN_ORDERS_SQL = """
@@ -118,7 +118,7 @@ WHERE order_status IN ('unfulfilled', 'partial') AND a.as_of - order_date < 14
 def overdue_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open orders at or past 14 days, due for expiry."""
     t = open_tables(spark, tables_dir)
-    return O.overdue_orders(t.distinct("order_headers"))
+    return O.overdue_orders(t.distinct("order_headers"), t.as_of())
 
 
 OVERDUE_ORDERS_SQL = """
@@ -185,7 +185,7 @@ FROM f GROUP BY outcome
 def early_expiries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders in an expired status that are younger than the 14-day limit."""
     t = open_tables(spark, tables_dir)
-    return O.early_expiries(t.distinct("order_headers"))
+    return O.early_expiries(t.distinct("order_headers"), t.as_of())
 
 
 EARLY_EXPIRIES_SQL = """

@@ -4,8 +4,8 @@ Four tables are dimensions (``products``, ``supplier_master``, ``buyers`` and
 ``stock_levels``); five are facts that grow with the business
 (``order_headers``, ``order_lines``, ``shipment_attempts``, ``stock_snapshots``
 and ``stock_movements``).  Exports may repeat rows; the ``distinct`` views
-drop exact copies, keyed on the column set that identifies a copy so that
-the de-duplication shuffle runs on a narrow key.
+drop exact copies.  ``Tables.as_of`` is the latest order date, read from the
+table as exported (repeats do not change a maximum).
 """
 
 from __future__ import annotations
@@ -104,18 +104,18 @@ SCHEMAS: dict[str, T.StructType] = {
     "stock_movements": STOCK_MOVEMENTS,
 }
 
-# Columns whose equality marks two rows as copies of one another.  A copy is
-# always identical in every column, so de-duplicating on these columns gives
-# the same rows as a full DISTINCT while shuffling on a narrower key.
-COPY_KEYS: dict[str, list[str] | None] = {
-    "products": ["item_id"],
-    "supplier_master": ["supplier_id"],
-    "buyers": ["customer_id"],
-    "stock_levels": ["item_id", "supplier_id"],
+# Tables whose rows are all distinct (a promise of the exports), so no de-duplication is needed.
+UNIQUE_ROWS = {"products", "supplier_master", "buyers", "stock_levels"}
+
+# The key each fact table is shuffled on when its copies are dropped.  De-duplication
+# hashes rows by this key and removes identical rows inside each partition, so the
+# result comes out partitioned by the key that the following order- or pair-level
+# aggregates and joins need, with a single shuffle.
+HOME_KEYS: dict[str, list[str]] = {
     "order_headers": ["order_id"],
-    "order_lines": ["order_item_id"],
-    "shipment_attempts": None,
-    "stock_snapshots": ["item_id", "supplier_id", "timestamp"],
+    "order_lines": ["order_id"],
+    "shipment_attempts": ["order_id"],
+    "stock_snapshots": ["item_id", "supplier_id"],
     "stock_movements": ["event_id"],
 }
 
@@ -127,9 +127,16 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 
 def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
-    """Drop exact copies, using the table's copy key when it has one."""
-    keys = COPY_KEYS.get(name) if name else None
-    return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+    """Count identical repeated rows once.
+
+    Fact tables are hash-partitioned by their home key first, so the
+    de-duplication runs inside partitions and leaves the rows partitioned for
+    the order- or pair-level work that follows.
+    """
+    if name in UNIQUE_ROWS:
+        return df
+    keys = HOME_KEYS.get(name)
+    return df.repartition(*keys).dropDuplicates() if keys else df.dropDuplicates()
 
 
 class Tables:
@@ -149,6 +156,11 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def as_of(self):
+        """The latest non-null order date, as a lazily evaluated scalar column."""
+        from pyspark.sql import functions as F
+        return self.order_headers.select(F.max("order_date")).scalar()
+
     def distinct(self, name: str) -> DataFrame:
         key = f"{name}#distinct"
         if key not in self._cache:
