@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.scan import running_sum
+
+# Number of value ranges each group's histogram is cut into for the running count.
+VALUE_RANGES = 64
+
 
 def histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value with its count ``cnt``."""
@@ -21,6 +26,26 @@ def histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
             .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def cumulative_counts(hist: DataFrame, groups: Sequence[str], value: str,
+                      ranges: int = VALUE_RANGES) -> DataFrame:
+    """Add ``_cum`` (rows at or below each value in its group) and ``_before``.
+
+    Each group's values are cut into ``ranges`` contiguous value ranges at
+    sketch quantiles, so the running count is a window per range plus the
+    totals of earlier ranges: a group with many distinct values spreads over
+    many tasks instead of one.
+    """
+    groups = list(groups)
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = hist.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_edges"))
+    v = F.col(value)
+    chunked = (hist.join(edges, groups, "inner")
+               .withColumn("_vr", F.size(F.filter("_edges", lambda e: e < v)))
+               .drop("_edges"))
+    ranked = running_sum(chunked, groups, [v], ["_vr"], "cnt", "_cum")
+    return ranked.withColumn("_before", F.col("_cum") - F.col("cnt")).drop("_vr")
+
+
 def exact_quantiles(hist: DataFrame, groups: Sequence[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Per group: ``n`` and one column per named probability.
@@ -28,11 +53,9 @@ def exact_quantiles(hist: DataFrame, groups: Sequence[str], value: str,
     ``hist`` has one row per group and distinct value with a count ``cnt``.
     """
     groups = list(groups)
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.withColumn("_cum", F.sum("cnt").over(w))
-              .withColumn("_before", F.col("_cum") - F.col("cnt")))
+    ranked = cumulative_counts(hist, groups, value)
     n = hist.groupBy(*groups).agg(F.sum("cnt").alias("n"))
-    out = ranked.join(n, groups, "inner") if groups else ranked.crossJoin(n)
+    out = ranked.join(n, groups, "inner")
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(1.0) + F.lit(float(p)) * (F.col("n") - F.lit(1))

@@ -278,3 +278,28 @@ def new_ids(df: DataFrame, id_col: str, start: Column, order: list[str], buckets
     return (numbered.join(offsets.select("_b", "_off"), "_b", "inner")
             .withColumn(id_col, (start + F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_b", "_rn", "_off"))
+
+
+def stockout_episodes(history: DataFrame) -> DataFrame:
+    """Runs of consecutive zero-stock snapshots per pair.
+
+    One row per episode: its number within the pair, first and last zero
+    snapshot, the number of snapshots in it and the time of the next snapshot
+    with stock (null while the pair is still out).  A missing reading ends
+    no episode and starts none.  The windows run per pair over its snapshot
+    times, which grow with the snapshot schedule, not with order volume.
+    """
+    w = Window.partitionBy(*PAIR).orderBy("timestamp")
+    known = history.filter(F.col("quantity_on_hand").isNotNull()).select(*PAIR, "timestamp", "quantity_on_hand")
+    zero = F.col("quantity_on_hand") == 0
+    marked = (known.withColumn("_zero", zero)
+              .withColumn("_start", zero & ~F.coalesce(F.lag(zero).over(w), F.lit(False)))
+              .withColumn("_episode", F.sum(F.col("_start").cast("int")).over(
+                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .withColumn("_next_ts", F.lead("timestamp").over(w)))
+    return (marked.filter("_zero")
+            .groupBy(*PAIR, F.col("_episode").alias("episode_no"))
+            .agg(F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time"),
+                 F.count(F.lit(1)).alias("n_snapshots"), F.max_by("_next_ts", "timestamp").alias("recovered_at"))
+            .select(*PAIR, F.col("episode_no").cast("int").alias("episode_no"), "start_time", "end_time",
+                    "n_snapshots", "recovered_at"))

@@ -228,3 +228,25 @@ def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's balance after every movement, clamped at zero and at the 40-unit cap."""
     t = open_tables(spark, tables_dir)
     return LG.stock_ledger(t.stock_movements, t.stock_levels)
+
+
+def stockout_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stockout episodes per pair: runs of consecutive zero-stock snapshots, with recovery time."""
+    t = open_tables(spark, tables_dir)
+    return I.stockout_episodes(t.distinct("stock_snapshots"))
+
+
+STOCKOUT_EPISODES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM stock_snapshots WHERE quantity_on_hand IS NOT NULL),
+m AS (SELECT *, quantity_on_hand = 0 AS z,
+             lead("timestamp") OVER (PARTITION BY item_id, supplier_id ORDER BY "timestamp") AS nxt,
+             coalesce(lag(quantity_on_hand = 0) OVER (PARTITION BY item_id, supplier_id ORDER BY "timestamp"), false)
+                 AS prev_z
+      FROM s),
+e AS (SELECT *, sum(CASE WHEN z AND NOT prev_z THEN 1 ELSE 0 END)
+                OVER (PARTITION BY item_id, supplier_id ORDER BY "timestamp"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM m)
+SELECT item_id, supplier_id, CAST(ep AS INTEGER) AS episode_no, min("timestamp") AS start_time,
+       max("timestamp") AS end_time, count(*) AS n_snapshots, first(nxt ORDER BY "timestamp" DESC) AS recovered_at
+FROM e WHERE z GROUP BY item_id, supplier_id, ep
+"""
