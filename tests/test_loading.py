@@ -14,7 +14,8 @@ from orderlens.tables import SCHEMAS, read_table
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-@pytest.mark.parametrize("name", ["load_event_logs", "export_logs_csv", "config_document_roundtrip"])
+@pytest.mark.parametrize("name", ["load_event_logs", "export_logs_csv", "config_document_roundtrip",
+                                  "load_to_database"])
 def test_sql_statements(spark, small_dir, odd_dir, which, name):
     folder = small_dir if which == "small" else odd_dir
     job = getattr(PL, name)
@@ -50,3 +51,16 @@ def test_load_order_tables_counts(spark, odd_dir):
     quarantine = spark.read.parquet(f"{out}/quarantine/order_lines")
     assert quarantine.filter(F.col("rule") == "missing_order_id").count() > 0
     assert counts["order_lines"].rows_rejected > 0
+
+
+def test_catalog_tables_reset(spark, small_dir):
+    from orderlens.sources import catalog as CT
+    location = tempfile.mkdtemp(prefix="orderlens-db-")
+    CT.create_tables(spark, "orderlens_reset_check", location, ["products"])
+    CT.append_tables(spark, "orderlens_reset_check", {"products": read_table(spark, small_dir, "products")},
+                     ["products"])
+    assert spark.table("orderlens_reset_check.products").count() == read_table(spark, small_dir, "products").count()
+    CT.reset_tables(spark, "orderlens_reset_check", tables=["products"])
+    assert spark.table("orderlens_reset_check.products").count() == 0
+    CT.reset_tables(spark, "orderlens_reset_check", drop=True, tables=["products"])
+    assert not spark.catalog.tableExists("orderlens_reset_check.products")
