@@ -102,11 +102,11 @@ def overdue_orders(orders: DataFrame, as_of: Column | None = None, days: int = S
 def status_distribution(orders: DataFrame, status_col: str = "order_status") -> DataFrame:
     """Orders per status with their share of all orders in percent (two places).
 
-    The share is exact decimal arithmetic rounded half up.  The total comes
-    from a window over the aggregated rows only (one row per status).
+    The share is exact decimal arithmetic rounded half up; the total is a
+    scalar subquery over the same orders.
     """
     counts = orders.groupBy(status_col).agg(F.count(F.lit(1)).alias("order_count"))
-    total = F.sum("order_count").over(_whole())
+    total = orders.select(F.count(F.lit(1))).scalar()
     pct = F.round(F.col("order_count").cast("decimal(20,0)") * F.lit(100)
                   / total.cast("decimal(20,0)"), 2).cast("decimal(5,2)")
     return (counts.select(F.col(status_col).alias("order_status"), "order_count",
@@ -114,17 +114,12 @@ def status_distribution(orders: DataFrame, status_col: str = "order_status") ->
             .orderBy(F.col("percentage_of_orders").desc(), F.col("order_status").asc_nulls_first()))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def order_outcome_counts(orders: DataFrame) -> DataFrame:
     """Orders per folded outcome (Fulfilled, Failed, Ongoing, Unknown) with shares."""
     counts = (orders.groupBy(S.order_outcome(F.col("order_status")).alias("outcome"))
               .agg(F.count(F.lit(1)).alias("n_orders")))
-    return counts.select("outcome", "n_orders",
-                         (F.col("n_orders") / F.sum("n_orders").over(_whole())).alias("share"))
+    total = orders.select(F.count(F.lit(1))).scalar()
+    return counts.select("outcome", "n_orders", (F.col("n_orders") / total).alias("share"))
 
 
 def early_expiries(orders: DataFrame, as_of: Column | None = None, days: int = S.EXPIRY_DAYS) -> DataFrame:

@@ -9,7 +9,7 @@ to a sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import status as S
@@ -52,10 +52,14 @@ def item_fulfillment_rate(lines: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def frequency_table(df: DataFrame, column: str, variable: str) -> DataFrame:
-    """Rows per value of one column (null included), with the share of all rows."""
+    """Rows per value of one column (null included), with the share of all rows.
+
+    The total is a scalar subquery over the same rows, so the shares need no
+    single-partition window however many distinct values there are.
+    """
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.lit(variable).alias("variable"), "value", "n",
-                         (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("percent"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.select(F.lit(variable).alias("variable"), "value", "n", (F.col("n") / total).alias("percent"))
 
 
 def frequency_tables(suppliers: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
