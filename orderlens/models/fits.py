@@ -87,7 +87,7 @@ def fit_logit(df: DataFrame, label: str, features: Sequence[str], names: Sequenc
     names = list(names or features)
     data = _assemble(df.withColumn(label, F.col(label).cast("double")), features)
     glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label, featuresCol="features",
-                                      fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=1e-10)
+                                      fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=1e-8)
     model = glm.fit(data)
     s = model.summary
     k = len(features)

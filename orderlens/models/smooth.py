@@ -43,7 +43,7 @@ LOESS_SCHEMA = T.StructType([T.StructField("point_no", T.IntegerType()), T.Struc
 
 
 def loess_curve(df: DataFrame, x: str, y: str, span: float = 0.75, n_points: int = 80,
-                accuracy: int = 100_000) -> DataFrame:
+                accuracy: int = 20_000) -> DataFrame:
     """Local quadratic smooth with tricube weights at evenly spaced x values.
 
     Each point is paired with the ``n_points`` grid values by an array
