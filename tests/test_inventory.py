@@ -153,3 +153,16 @@ def test_ledger_small_chunks_match_brute_force(spark, small_dir):
     stock = read_table(spark, small_dir, "stock_levels")
     got = {r.event_id: r.balance_after for r in LG.stock_ledger(moves, stock, chunk_rows=3).collect()}
     assert got == _brute_ledger(moves.toPandas(), stock.toPandas())
+
+
+def test_assign_suppliers_spreads_evenly(spark):
+    # Made-up requests: 4,000 orders of one item with three eligible suppliers.
+    items = spark.createDataFrame([(1, "Toys"), (2, "Food")], "item_id long, category string")
+    suppliers = spark.createDataFrame([(10, "Toys"), (11, "Toys"), (12, "Toys"), (13, "Food"), (14, None)],
+                                      "supplier_id long, category string")
+    requests = spark.range(4000).select(F.col("id").alias("order_id"), F.lit(1).cast("long").alias("item_id"))
+    counts = {r.supplier_id: r["count"] for r in
+              I.assign_suppliers(requests, items, suppliers).groupBy("supplier_id").count().collect()}
+    assert set(counts) == {10, 11, 12}
+    for c in counts.values():
+        assert abs(c / 4000 - 1 / 3) <= 0.05

@@ -184,3 +184,99 @@ def test_permutation_keeps_values(spark):
     after = perm.collect()
     assert sorted(r.v for r in after) == before
     assert sum(1 for r in after if r.v != r.k * 3) > 400
+
+
+def _design(rows, names):
+    return rows[names].to_numpy(float)
+
+
+@pytest.mark.parametrize("which", ["interaction", "order", "quadratic"])
+def test_other_logits_match_numpy(spark, small_dir, which):
+    lines = line_feature_frame(Tables(spark, small_dir))
+    if which == "interaction":
+        fit = PM.interaction_fit(lines)
+        pdf = M.complete_rows(lines, ["fulfilled_binary", "item_failure_rate", "avg_backlog"]).toPandas()
+        x = np.column_stack([pdf["item_failure_rate"], pdf["avg_backlog"], pdf["item_failure_rate"] * pdf["avg_backlog"]])
+        y = pdf["fulfilled_binary"].to_numpy(float)
+        assert fit.terms[-1] == "item_failure_rate:avg_backlog"
+    else:
+        orders = FE.order_features(lines)
+        pdf = M.complete_rows(orders, ["order_fulfilled", *PM.ORDER_TERMS]).toPandas()
+        y = pdf["order_fulfilled"].to_numpy(float)
+        if which == "order":
+            fit = PM.order_logit_fit(orders)
+            x = _design(pdf, PM.ORDER_TERMS)
+        else:
+            fit = PM.quadratic_fit(orders)
+            s = pdf["avg_quantity_on_hand"].to_numpy(float)
+            z = s - s.mean()
+            m2, m3, m4 = (z ** 2).mean(), (z ** 3).mean(), (z ** 4).mean()
+            p1 = z / math.sqrt(len(s) * m2)
+            p2 = (z * z - z * m3 / m2 - m2) / math.sqrt(len(s) * (m4 - m3 ** 2 / m2 - m2 ** 2))
+            x = np.column_stack([p1, p2, pdf["total_stockouts"], pdf["avg_backlog"]])
+    beta, se = _numpy_logit(x, y)
+    np.testing.assert_allclose(fit.estimates, beta, rtol=1e-4, atol=1e-6)
+    np.testing.assert_allclose(fit.std_errors, se, rtol=1e-3, atol=1e-6)
+
+
+def test_effect_grid_follows_the_fit(spark, small_dir):
+    grid = PM.effect_grid(spark, small_dir).toPandas()
+    assert len(grid) == 2463
+    fit = PM.interaction_fit(line_feature_frame(Tables(spark, small_dir)))
+    c = fit.coefficients()
+    f, g = grid["item_failure_rate"], grid["avg_backlog"]
+    eta = c["(Intercept)"] + c["item_failure_rate"] * f + c["avg_backlog"] * g + c["item_failure_rate:avg_backlog"] * f * g
+    np.testing.assert_allclose(grid["predicted_prob"], 1 / (1 + np.exp(-eta)), rtol=1e-9)
+    for _, part in grid.groupby("item_failure_rate"):
+        d = np.diff(part.sort_values("avg_backlog")["predicted_prob"].to_numpy())
+        assert (d >= -1e-15).all() or (d <= 1e-15).all()
+
+
+def test_stock_quadratic_matches_numpy(spark, small_dir):
+    pairs = FE.pair_features(line_feature_frame(Tables(spark, small_dir)))
+    fit = PM.stock_quadratic_fit(pairs)
+    pdf = M.complete_rows(pairs, ["avg_quantity_on_hand", *FE.SIX_DRIVERS]).toPandas()
+    cols = []
+    for lever in FE.LEVERS:
+        s = pdf[lever].to_numpy(float)
+        z = s - s.mean()
+        m2, m3, m4 = (z ** 2).mean(), (z ** 3).mean(), (z ** 4).mean()
+        cols += [z / math.sqrt(len(s) * m2), (z * z - z * m3 / m2 - m2) / math.sqrt(len(s) * (m4 - m3 ** 2 / m2 - m2 ** 2))]
+    x = np.column_stack([np.ones(len(pdf)), *cols, pdf["avg_backlog"], pdf["stockouts"]])
+    beta, *_ = np.linalg.lstsq(x, pdf["avg_quantity_on_hand"].to_numpy(float), rcond=None)
+    assert len(fit.terms) == 11
+    np.testing.assert_allclose(fit.estimates, beta, rtol=1e-6, atol=1e-8)
+
+
+def test_model_comparison_is_consistent(spark, small_dir):
+    rows = {r.model: r for r in PM.model_comparison(spark, small_dir).collect()}
+    assert list(rows) == ["order_logit", "quadratic_order_logit", "spline_order_logit", "stock_linear",
+                          "stock_quadratic"]
+    for name in ("order_logit", "quadratic_order_logit", "spline_order_logit"):
+        r = rows[name]
+        assert math.isclose(r.aic, r.residual_deviance + 2 * r.n_params)
+        assert r.residual_deviance <= r.null_deviance and r.r_squared is None
+    assert rows["spline_order_logit"].n_params == 7 and rows["quadratic_order_logit"].n_params == 5
+    lin = PM.stock_linear_fit(FE.pair_features(line_feature_frame(Tables(spark, small_dir))))
+    assert math.isclose(rows["stock_linear"].r_squared, lin.metrics["r_squared"], rel_tol=1e-9)
+    r = rows["stock_linear"]
+    assert math.isclose(r.adj_r_squared, 1 - (1 - r.r_squared) * (r.n_rows - 1) / (r.n_rows - r.n_params))
+
+
+def test_approx_profile_ranks_within_tolerance(spark, small_dir):
+    from orderlens.plans import features as PF
+    got = {r.feature: r for r in PF.approx_feature_profile(spark, small_dir).collect()}
+    exact = {r.feature: r for r in PF.feature_profile(spark, small_dir).collect()}
+    pdf = line_feature_frame(Tables(spark, small_dir)).toPandas()
+    for f in FE.SEVEN_FEATURES:
+        g, e = got[f], exact[f]
+        assert (g.n_rows, g.n_null, g.min, g.max) == (e.n_rows, e.n_null, e.min, e.max)
+        assert math.isclose(g.mean, e.mean, rel_tol=1e-12)
+        vals = np.sort(pdf[f].dropna().to_numpy(float))
+        n = len(vals)
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            v = getattr(g, name)
+            assert v in set(vals)
+            lo, hi = np.searchsorted(vals, v, "left") + 1, np.searchsorted(vals, v, "right")
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+        assert g.min <= g.q1 <= g.median <= g.q3 <= g.max
