@@ -43,7 +43,14 @@ def permute(df: DataFrame, feature: str, key: str, seed: int, buckets: int = PER
     return shifted.withColumn(feature, F.coalesce("_next", "_first")).drop("_pb", "_po", "_next", "_first")
 
 
-def _prepared(df: DataFrame, features: Sequence[str], key: str, partitions: int) -> DataFrame:
+def _prepared(df: DataFrame, features: Sequence[str], key: str, partitions: int | None) -> DataFrame:
+    """Assemble features and fix the row layout: hash partitions by key, sorted by key.
+
+    The partition count defaults to the session's shuffle partition count, so
+    it scales with the cluster while staying fixed for a given configuration.
+    """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
     return assembled.repartition(partitions, key).sortWithinPartitions(key)
 
@@ -62,7 +69,7 @@ IMPORTANCE_SCHEMA = {
 
 def forest_importance(df: DataFrame, label: str, features: Sequence[str], key: str, kind: str,
                       seed: int = 42, num_trees: int = 500, max_depth: int = 30,
-                      features_per_split: str = "2", partitions: int = 8) -> DataFrame:
+                      features_per_split: str = "2", partitions: int | None = None) -> DataFrame:
     """Fit a forest on the training share and rank the features.
 
     Classifier: importance by impurity, permutation loss in held-out

@@ -263,13 +263,15 @@ def backlog_history(history: DataFrame, lines: DataFrame, orders: DataFrame, log
                     "recorded_backlog"))
 
 
-def new_ids(df: DataFrame, id_col: str, start: Column, order: list[str], buckets: int = 64) -> DataFrame:
+def new_ids(df: DataFrame, id_col: str, start: Column, order: list[str], buckets: int | None = None) -> DataFrame:
     """Give rows new ids ``start + 1, start + 2, ...`` without a single-task window.
 
     Rows are hashed into ``buckets``; each bucket numbers its rows in
     ``order`` with a window, and each bucket's offset is the size of the
     buckets before it (a window over ``buckets`` rows).
     """
+    if buckets is None:
+        buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucketed = df.withColumn("_b", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)))
     numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
