@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import status as S
-from orderlens.operators.orders import as_of_date
+from orderlens.operators.orders import early_expiries
 
 
 def negative_prices(items: DataFrame) -> DataFrame:
@@ -80,12 +80,6 @@ def false_partial_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
             .select("order_id"))
 
 
-def early_expiries(orders: DataFrame, as_of: Column | None = None, days: int = S.EXPIRY_DAYS) -> DataFrame:
-    """Orders in an expired status younger than the limit, newest first."""
-    from orderlens.operators.orders import early_expiries as _early
-    return _early(orders, as_of, days)
-
-
 def _key_text(cols: Sequence[str]) -> Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 
