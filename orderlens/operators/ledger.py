@@ -40,6 +40,8 @@ def clean_movements(movements: DataFrame) -> DataFrame:
             .filter(F.col("kind").isin(DEMAND, RESTOCK) & F.col("quantity").isNotNull()))
 
 
+LEDGER_COLUMNS = ["event_id", "item_id", "supplier_id", "timestamp", "kind", "quantity", "balance_after"]
+
 # Target number of a pair's movements per chunk; pairs with fewer form one chunk.
 CHUNK_ROWS = 100_000
 
@@ -140,18 +142,19 @@ def stock_ledger(movements: DataFrame, stock: DataFrame, cap: int = MAX_QUANTITY
                      .cast("long"))
          .withColumn("_dem", F.when(F.col("kind") == DEMAND, F.col("quantity")).otherwise(F.lit(0)).cast("long"))
          .withColumn("_chunk", F.floor((ts_us - F.col("_t0")) / F.col("_width")).cast("long")))
-    m = running_sum(m, PAIR, [F.col("timestamp"), F.col("event_id")], ["_chunk"], "_dem", "_cumdem")
-    above = (F.col("_b0") - (F.col("_cumdem") - F.col("_dem"))) > cap
-    m = m.withColumn("_above", above)
-
-    phase_a = m.filter(F.col("_above")).select(
+    # Only pairs opening above the cap need the running demand total; every other
+    # pair starts inside 0..cap with its opening balance.
+    high = running_sum(m.filter(F.col("_b0") > cap), PAIR, [F.col("timestamp"), F.col("event_id")],
+                       ["_chunk"], "_dem", "_cumdem")
+    before = F.col("_b0") - (F.col("_cumdem") - F.col("_dem"))
+    high = high.withColumn("_above", before > cap)
+    phase_a = high.filter(F.col("_above")).select(
         "event_id", F.greatest(F.lit(0), F.col("_b0") - F.col("_cumdem")).alias("balance_after"))
-
-    phase_b = m.filter(~F.col("_above")).select(*PAIR, "_chunk", "timestamp", "event_id", "d", "_b0", "_cumdem",
-                                                "_dem")
-    entry0 = (phase_b.groupBy(*PAIR)
-              .agg(F.greatest(F.lit(0), F.max(F.col("_b0") - (F.col("_cumdem") - F.col("_dem"))))
-                   .alias("entry0")))
+    high_b = high.filter(~F.col("_above")).withColumn("_entry", before)
+    low_b = m.filter(F.col("_b0") <= cap).withColumn("_entry", F.col("_b0"))
+    cols = [*PAIR, "_chunk", "timestamp", "event_id", "d", "_entry"]
+    phase_b = high_b.select(*cols).unionByName(low_b.select(*cols))
+    entry0 = phase_b.groupBy(*PAIR).agg(F.greatest(F.lit(0), F.max("_entry")).alias("entry0"))
     run_cols = [*PAIR, "_chunk"]
     clamps = _sorted_runs(phase_b.select(*run_cols, "timestamp", "event_id", "d"), run_cols,
                           ["timestamp", "event_id"]).mapInPandas(
@@ -163,8 +166,7 @@ def stock_ledger(movements: DataFrame, stock: DataFrame, cap: int = MAX_QUANTITY
         _replay(cap), "event_id long, balance_after long")
     balances = phase_a.unionByName(replayed)
     return (moves.join(balances, "event_id", "inner")
-            .select("event_id", *PAIR, "timestamp", "kind", "quantity",
-                    F.col("balance_after").cast("int").alias("balance_after")))
+            .select(*LEDGER_COLUMNS[:-1], F.col("balance_after").cast("int").alias("balance_after")))
 
 
 def final_balances(ledger: DataFrame) -> DataFrame:
