@@ -20,6 +20,16 @@ from orderlens.functions.scan import running_sum
 VALUE_RANGES = 64
 
 
+def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the group columns with nulls matching nulls (a null group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_g_{c}") for c in groups],
+                           *[c for c in right.columns if c not in groups])
+    cond = F.lit(True)
+    for c in groups:
+        cond = cond & left[c].eqNullSafe(renamed[f"_g_{c}"])
+    return left.join(renamed, cond, how).drop(*[f"_g_{c}" for c in groups])
+
+
 def histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value with its count ``cnt``."""
     return (df.filter(F.col(value).isNotNull())
@@ -39,7 +49,7 @@ def cumulative_counts(hist: DataFrame, groups: Sequence[str], value: str,
     probs = [i / ranges for i in range(1, ranges)]
     edges = hist.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_edges"))
     v = F.col(value)
-    chunked = (hist.join(edges, groups, "inner")
+    chunked = (join_on_groups(hist, edges, groups)
                .withColumn("_vr", F.size(F.filter("_edges", lambda e: e < v)))
                .drop("_edges"))
     ranked = running_sum(chunked, groups, [v], ["_vr"], "cnt", "_cum")
@@ -55,7 +65,7 @@ def exact_quantiles(hist: DataFrame, groups: Sequence[str], value: str,
     groups = list(groups)
     ranked = cumulative_counts(hist, groups, value)
     n = hist.groupBy(*groups).agg(F.sum("cnt").alias("n"))
-    out = ranked.join(n, groups, "inner")
+    out = join_on_groups(ranked, n, groups)
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(1.0) + F.lit(float(p)) * (F.col("n") - F.lit(1))

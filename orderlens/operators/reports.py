@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import status as S
+from orderlens.functions.quantiles import exact_quantiles, histogram, join_on_groups
 
 
 def supplier_failure_counts(lines: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -112,3 +113,23 @@ def supplier_scorecard(suppliers: DataFrame, lines: DataFrame, orders: DataFrame
                              F.col("units_shipped") / F.col("units_ordered")).alias("fill_rate"),
                       "expired_lines", "attempts", "unreliable", "no_stock_row", "stockouts",
                       "stocked_pairs", "empty_pairs")
+
+
+def supplier_ship_latency(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per supplier: days from order date to the last shipment of complete lines.
+
+    Complete lines have units ordered, all shipped, and a ship date; lines of
+    unknown orders or with a null order date are left out.  Quartiles
+    interpolate at 1 + p(n - 1) over the lines' latencies; the latencies are
+    whole days, so each supplier's histogram has few distinct values.
+    """
+    done = (lines.filter((F.col("quantity") > 0) & (F.col("fulfilled_quantity") == F.col("quantity"))
+                         & F.col("fulfilled_date").isNotNull())
+            .join(orders.select("order_id", "order_date").filter(F.col("order_date").isNotNull()), "order_id")
+            .select("supplier_id", F.datediff("fulfilled_date", "order_date").cast("double").alias("days")))
+    stats = done.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("complete_lines"),
+                                            F.avg("days").alias("mean_days"), F.max("days").alias("max_days"))
+    quart = exact_quantiles(histogram(done, ["supplier_id"], "days"), ["supplier_id"], "days",
+                            {"q1_days": 0.25, "median_days": 0.5, "q3_days": 0.75})
+    return (join_on_groups(stats, quart.drop("n"), ["supplier_id"])
+            .select("supplier_id", "complete_lines", "q1_days", "median_days", "q3_days", "mean_days", "max_days"))

@@ -162,3 +162,22 @@ SELECT s.supplier_id, s.name, coalesce(n_lines, 0) AS n_lines,
        coalesce(empty_pairs, 0) AS empty_pairs
 FROM s LEFT JOIN la USING (supplier_id) LEFT JOIN aa USING (supplier_id) LEFT JOIN ka USING (supplier_id)
 """
+
+
+def supplier_ship_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: quartiles and mean of days from order to complete shipment."""
+    t = open_tables(spark, tables_dir)
+    return R.supplier_ship_latency(t.distinct("order_lines"), t.distinct("order_headers"))
+
+
+SUPPLIER_SHIP_LATENCY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines), o AS (SELECT DISTINCT * FROM order_headers),
+d AS (SELECT l.supplier_id, CAST(l.fulfilled_date - o.order_date AS DOUBLE) AS days
+      FROM l JOIN o ON l.order_id = o.order_id
+      WHERE l.quantity > 0 AND l.fulfilled_quantity = l.quantity AND l.fulfilled_date IS NOT NULL
+        AND o.order_date IS NOT NULL)
+SELECT supplier_id, count(*) AS complete_lines, quantile_cont(days, 0.25) AS q1_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q3_days, avg(days) AS mean_days,
+       max(days) AS max_days
+FROM d GROUP BY supplier_id
+"""
