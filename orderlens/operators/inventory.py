@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import status as S
-from orderlens.functions.hashing import uniform
+from orderlens.functions.sampling import sample_k, sample_key
 from orderlens.functions.scan import running_sum
 from orderlens.operators.orders import as_of_date
 
@@ -97,21 +97,19 @@ def apply_restocks(stock: DataFrame, plan: DataFrame, as_of: Column) -> DataFram
 def restock_pick(stock: DataFrame, items: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
     """k low-stock pairs drawn without replacement, weighted by restock weight.
 
-    Each candidate gets the key -ln(u)/w with u a uniform draw hashed from the
-    seed and the pair (Efraimidis and Spirakis); the k smallest keys are the
-    sample.  The top-k runs as a distributed take-ordered.
+    Candidates are pairs at or below their reorder point with a positive
+    restock weight; ``sample_k`` keeps the k smallest keys -ln(u)/weight, a
+    distributed take-ordered.
     """
     cands = (restock_candidates(stock).select(*PAIR)
-             .join(items.select("item_id", "restock_weight"), "item_id", "inner")
-             .filter(F.col("restock_weight") > 0))
-    key = weighted_sample_key(seed, F.col("restock_weight"))
-    return (cands.withColumn("_key", key).orderBy("_key", *PAIR).limit(int(k))
-            .select(*PAIR, "restock_weight"))
+             .join(items.select("item_id", "restock_weight"), "item_id", "inner"))
+    return sample_k(cands, k, PAIR, weight="restock_weight", seed=seed, salt="restock").select(
+        *PAIR, "restock_weight")
 
 
 def weighted_sample_key(seed: int | Column, weight: Column) -> Column:
-    """-ln(u)/weight with u hashed from the seed and the pair: smaller keys are picked first."""
-    return -F.log(uniform(seed, "item_id", "supplier_id", salt="restock")) / weight
+    """The restock pick's key for a pair: -ln(u)/weight, smaller keys picked first."""
+    return sample_key(seed, PAIR, weight, salt="restock")
 
 
 def inventory_snapshot(stock: DataFrame, lines: DataFrame, ts: Column) -> DataFrame:

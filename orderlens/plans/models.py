@@ -77,9 +77,6 @@ def order_logit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_logit_fit(_order_table(spark, tables_dir)).coefficient_table(spark)
 
 
-POLY_SCHEMA = "order_id long, x double, poly1 double, poly2 double"
-
-
 def poly_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orthonormal linear and quadratic terms of mean order stock."""
     orders = _order_table(spark, tables_dir).filter(F.col("avg_quantity_on_hand").isNotNull())

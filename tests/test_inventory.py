@@ -166,3 +166,15 @@ def test_assign_suppliers_spreads_evenly(spark):
     assert set(counts) == {10, 11, 12}
     for c in counts.values():
         assert abs(c / 4000 - 1 / 3) <= 0.05
+
+
+def test_sample_k_per_group_matches_brute_force(spark):
+    from orderlens.functions.sampling import sample_k, sample_key
+    # Made-up rows: three groups, one much larger than the others.
+    rows = [(g, i, float(1 + i % 5)) for g, n in ((1, 400), (2, 7), (3, 2)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g long, i long, w double")
+    got = sample_k(df, 3, ["g", "i"], weight="w", by=["g"], seed=9, buckets=5).collect()
+    keyed = df.withColumn("_k", sample_key(9, ["g", "i"], "w")).toPandas()
+    want = {(r.g, r.i) for _, r in keyed.sort_values(["_k", "g", "i"]).groupby("g").head(3).iterrows()}
+    assert {(r.g, r.i) for r in got} == want
+    assert len(got) == 3 + 3 + 2
