@@ -13,7 +13,10 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
 
     Timestamps are zone-less, so the session zone is pinned to UTC to keep
     watermark casts stable.  AQE is on so that shuffle partition counts and
-    skewed joins are re-planned at run time.
+    skewed joins are re-planned at run time: on a cluster, set
+    ``shuffle_partitions`` generously (a few per core) and let AQE coalesce
+    partitions towards the advisory size, so that no shuffle partition of
+    a large job outgrows executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
