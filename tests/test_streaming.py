@@ -86,3 +86,13 @@ def test_stock_stream_equals_batch_ledger(spark, small_dir, odd_dir, which):
     assert_rows_match(got, want)
     rerun = rows_of_spark(SL.track_stock(spark, source, folder, out, max_files=1))
     assert_rows_match(rerun, want)
+
+
+def test_order_status_stream_restart_repeats_nothing(spark, small_dir):
+    source = _split(spark, small_dir, "shipment_attempts", 2)
+    out = tempfile.mkdtemp(prefix="orderlens-os-restart-")
+    first = rows_of_spark(OS.track_orders(spark, source, small_dir, out, max_files=1))
+    events = spark.read.parquet(f"{out}/events").count()
+    again = rows_of_spark(OS.track_orders(spark, source, small_dir, out, max_files=1))
+    assert spark.read.parquet(f"{out}/events").count() == events
+    assert_rows_match(again, first)
