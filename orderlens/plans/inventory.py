@@ -250,3 +250,29 @@ SELECT item_id, supplier_id, CAST(ep AS INTEGER) AS episode_no, min("timestamp")
        max("timestamp") AS end_time, count(*) AS n_snapshots, first(nxt ORDER BY "timestamp" DESC) AS recovered_at
 FROM e WHERE z GROUP BY item_id, supplier_id, ep
 """
+
+
+STOCK_LEDGER_SQL = """
+WITH RECURSIVE
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY "timestamp") AS dup
+                     FROM stock_movements) WHERE dup = 1),
+c AS (SELECT event_id, "timestamp", item_id, supplier_id, lower(trim(kind)) AS kind, quantity FROM m
+      WHERE lower(trim(kind)) IN ('demand', 'restock') AND quantity IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY item_id, supplier_id ORDER BY "timestamp", event_id) AS rn FROM c),
+op AS (SELECT item_id, supplier_id, coalesce(quantity_on_hand, 0) AS b0 FROM stock_levels),
+r AS (
+    SELECT o.event_id, o.item_id, o.supplier_id, o.rn,
+           CASE WHEN o.kind = 'demand' THEN greatest(0, coalesce(op.b0, 0) - o.quantity)
+                ELSE greatest(coalesce(op.b0, 0), least(40, coalesce(op.b0, 0) + o.quantity)) END AS bal
+    FROM o LEFT JOIN op ON o.item_id = op.item_id AND o.supplier_id = op.supplier_id
+    WHERE o.rn = 1
+    UNION ALL
+    SELECT o.event_id, o.item_id, o.supplier_id, o.rn,
+           CASE WHEN o.kind = 'demand' THEN greatest(0, r.bal - o.quantity)
+                ELSE greatest(r.bal, least(40, r.bal + o.quantity)) END
+    FROM r JOIN o ON o.item_id = r.item_id AND o.supplier_id = r.supplier_id AND o.rn = r.rn + 1
+)
+SELECT c.event_id, c.item_id, c.supplier_id, c."timestamp", c.kind, c.quantity,
+       CAST(r.bal AS INTEGER) AS balance_after
+FROM r JOIN c ON r.event_id = c.event_id
+"""
