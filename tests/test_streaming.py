@@ -96,3 +96,10 @@ def test_order_status_stream_restart_repeats_nothing(spark, small_dir):
     again = rows_of_spark(OS.track_orders(spark, source, small_dir, out, max_files=1))
     assert spark.read.parquet(f"{out}/events").count() == events
     assert_rows_match(again, first)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stock_stream_matches_sql(spark, small_dir, odd_dir, which):
+    folder = small_dir if which == "small" else odd_dir
+    got = rows_of_spark(ST.stream_stock_ledger(spark, folder))
+    assert_rows_match(got, rows_of_duck(duck_for(folder), ST.STREAM_STOCK_LEDGER_SQL))
