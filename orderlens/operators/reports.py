@@ -133,3 +133,23 @@ def supplier_ship_latency(lines: DataFrame, orders: DataFrame) -> DataFrame:
                             {"q1_days": 0.25, "median_days": 0.5, "q3_days": 0.75})
     return (join_on_groups(stats, quart.drop("n"), ["supplier_id"])
             .select("supplier_id", "complete_lines", "q1_days", "median_days", "q3_days", "mean_days", "max_days"))
+
+
+def supplier_failure_rate_check(suppliers: DataFrame, log: DataFrame) -> DataFrame:
+    """Per supplier: the share of attempts failed as unreliable against the configured rate.
+
+    ``z_score`` is the gap in binomial standard errors, so large values point
+    at suppliers whose configured failure rate no longer matches the log.
+    The log is reduced to one row per supplier before the join.
+    """
+    per = (log.groupBy("supplier_id")
+           .agg(F.count(F.lit(1)).alias("attempts"),
+                F.count_if(F.col("failure_reason") == S.UNRELIABLE_SUPPLIER).alias("unreliable")))
+    out = (suppliers.select("supplier_id", "name", F.col("failure_rate").alias("configured_rate"))
+           .join(per, "supplier_id", "left")
+           .fillna(0, subset=["attempts", "unreliable"]))
+    observed = F.when(F.col("attempts") > 0, F.col("unreliable") / F.col("attempts"))
+    se = F.sqrt(F.col("configured_rate") * (F.lit(1.0) - F.col("configured_rate")) / F.col("attempts"))
+    z = F.when((F.col("attempts") > 0) & (se > 0), (observed - F.col("configured_rate")) / se)
+    return out.select("supplier_id", "name", "attempts", "unreliable", observed.alias("observed_rate"),
+                      "configured_rate", z.alias("z_score"))

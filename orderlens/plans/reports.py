@@ -181,3 +181,26 @@ SELECT supplier_id, count(*) AS complete_lines, quantile_cont(days, 0.25) AS q1_
        max(days) AS max_days
 FROM d GROUP BY supplier_id
 """
+
+
+def supplier_failure_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: observed unreliable-failure share of attempts against the configured rate."""
+    t = open_tables(spark, tables_dir)
+    return R.supplier_failure_rate_check(t.distinct("supplier_master"), t.distinct("shipment_attempts"))
+
+
+SUPPLIER_FAILURE_RATE_CHECK_SQL = """
+WITH a AS (SELECT DISTINCT * FROM shipment_attempts),
+p AS (SELECT supplier_id, count(*) AS attempts,
+             count(*) FILTER (WHERE failure_reason = 'unreliable_supplier') AS unreliable
+      FROM a GROUP BY supplier_id),
+j AS (SELECT s.supplier_id, s.name, coalesce(p.attempts, 0) AS attempts, coalesce(p.unreliable, 0) AS unreliable,
+             s.failure_rate AS configured_rate
+      FROM supplier_master s LEFT JOIN p ON s.supplier_id = p.supplier_id)
+SELECT supplier_id, name, attempts, unreliable,
+       CASE WHEN attempts > 0 THEN unreliable / attempts END AS observed_rate, configured_rate,
+       CASE WHEN attempts > 0 AND configured_rate * (1 - configured_rate) > 0
+            THEN (unreliable / attempts - configured_rate) / sqrt(configured_rate * (1 - configured_rate) / attempts)
+       END AS z_score
+FROM j
+"""
