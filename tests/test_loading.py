@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -64,3 +65,14 @@ def test_catalog_tables_reset(spark, small_dir):
     assert spark.table("orderlens_reset_check.products").count() == 0
     CT.reset_tables(spark, "orderlens_reset_check", drop=True, tables=["products"])
     assert not spark.catalog.tableExists("orderlens_reset_check.products")
+
+
+def test_export_skips_empty_logs(spark):
+    folder = tempfile.mkdtemp(prefix="orderlens-empty-")
+    for name in ("shipment_attempts", "stock_snapshots"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    out = tempfile.mkdtemp(prefix="orderlens-export-") + "/logs"
+    rows = {r.table_name: r for r in PL.export_logs_csv(spark, folder, out).collect()}
+    assert {n: (r.rows_written, r.written) for n, r in rows.items()} == {
+        "shipment_attempts": (0, False), "stock_snapshots": (0, False)}
+    assert not os.path.exists(f"{out}/shipment_attempts")
