@@ -93,7 +93,7 @@ def _earlier_parts(blocks: DataFrame, window: int, parts: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 16_000_000, part_phrases: int = 2_000_000) -> DataFrame:
+                   block_chars: int = 5_000_000, part_phrases: int = 2_000_000) -> DataFrame:
     """Per document: ``n_words``, the duplicate ``spans`` (words, end exclusive) and the ``kept`` words joined by spaces.
 
     A word goes if a run of ``window`` words that covers it also starts in a
