@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 NO_LETTERS = re.compile(r"[\W\d_]+")
 #: Texts are compressed in blocks of so many bytes, so that all of a long text meets the dictionary.
-BLOCK_BYTES = 4096
+BLOCK_BYTES = 512
 UNDETERMINED = "und"
 
 
@@ -24,9 +24,9 @@ def letters_of(text: str | None) -> str:
     return NO_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
-def fit_languages(docs: DataFrame, sample_texts: int = 400, sample_chars: int = 300, id_col: str = "doc_id",
+def fit_languages(docs: DataFrame, sample_texts: int = 1000, sample_chars: int = 300, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """Raw dictionary content per language, from a bounded sample.
+    """Raw dictionary content per language, the most frequent language first, from a bounded sample.
 
     About ``sample_texts`` labelled texts of each language are taken by the hash of
     their id, and ``sample_chars`` characters of each; this is all that reaches the
@@ -39,17 +39,17 @@ def fit_languages(docs: DataFrame, sample_texts: int = 400, sample_chars: int =
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_texts / n))])
     drawn = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
-    texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
+    texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
     for row in drawn.select("id", "lang", F.substring("text", 1, sample_chars).alias("text")).orderBy("id", "text").collect():
         texts[row.lang].append(letters_of(row.text))
     return {lang: " ".join(own).encode() for lang, own in texts.items() if any(own)}
 
 
-def language_of(text: Column, dictionaries: dict[str, bytes], level: int = 3) -> Column:
+def language_of(text: Column, dictionaries: dict[str, bytes], level: int = 6) -> Column:
     """Struct of ``lang`` and ``margin`` for a text column.
 
     ``margin`` is the share of bytes that the best dictionary saves over the second
-    best, 0 to 1 (1 if there is one language only).  Null texts and texts without a
+    best, 0 to 1 (1 if there is one language only); of equal ones, the first wins.  Null texts and texts without a
     letter are ``und`` with margin 0; so is every text if there are no dictionaries.
     """
 
@@ -67,8 +67,9 @@ def language_of(text: Column, dictionaries: dict[str, bytes], level: int = 3) ->
                 found.append((UNDETERMINED, 0.0))
                 continue
             blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
-            sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in coders)
-            found.append((sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0))
+            sizes = [sum(len(c.compress(b)) for b in blocks) for _, c in coders]
+            least, *others = sorted(sizes)
+            found.append((coders[sizes.index(least)][0], 1 - least / others[0] if others else 1.0))
         return pd.DataFrame(found, columns=["lang", "margin"])
 
     return identify(text)
