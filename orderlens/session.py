@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "orderlens",
-                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Timestamps are zone-less, so the session zone is pinned to UTC to keep
@@ -32,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
+from rowcheck import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
 from orderlens.plans import loading as PL
 from orderlens.sources.csv_io import read_csv_table, write_csv_table
 from orderlens.tables import SCHEMAS, read_table

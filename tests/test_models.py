@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
+from rowcheck import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
 from orderlens.functions.stats import normal_two_sided_p, t_two_sided_p
 from orderlens.models import basis as B
 from orderlens.models import fits as M

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
+from rowcheck import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
 from orderlens.operators import ledger as LG
 from orderlens.plans import reports as PR
 from orderlens.plans import streams as ST
