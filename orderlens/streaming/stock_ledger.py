@@ -3,11 +3,12 @@
 Movements are de-duplicated by event id within the watermark, their kinds
 normalised, and joined to the static stock table for opening balances.  A
 state function per pair buffers movements until the watermark passes them
-(no movement arrives later than the delay), then applies them in
-(timestamp, event_id) order with the ledger's clamps, so the balance is the
-same however the stream is cut into micro-batches.  Each batch's updated
-balances are written to their own batch folder (rewritten if the batch is
-replayed), and the current balance of a pair is its latest update.
+and then applies them in (timestamp, event_id) order with the ledger's clamps.
+Each batch's updated balances are written to their own batch folder (rewritten
+if the batch is replayed); ``current_balances`` gives each pair's latest update.
+
+A movement behind the watermark changes every balance after it, so the returned
+balances replay the durable log, which also applies movements still waiting.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.operators.inventory import MAX_QUANTITY, PAIR
-from orderlens.operators.ledger import DEMAND, RESTOCK
-from orderlens.streaming.common import ensure_folder, event_time, marker_stream, run_to_end, table_stream, with_markers
+from orderlens.operators.ledger import DEMAND, RESTOCK, final_balances, stock_ledger
+from orderlens.streaming.common import append_log, event_time, finish, read_log, table_stream
 from orderlens.tables import read_table
 
 TABLE = "stock_movements"
@@ -71,7 +72,7 @@ def normalized(stream: DataFrame, stock: DataFrame, delay: str) -> DataFrame:
              .withWatermark("event_time", delay)
              .dropDuplicatesWithinWatermark(["event_id"])
              .withColumn("kind", F.lower(F.trim(F.col("kind"))))
-             .filter(~F.col("_marker") & F.col("kind").isin(DEMAND, RESTOCK) & F.col("quantity").isNotNull()))
+             .filter(F.col("kind").isin(DEMAND, RESTOCK) & F.col("quantity").isNotNull()))
     opening = stock.select(*PAIR, F.coalesce("quantity_on_hand", F.lit(0)).cast("long").alias("b0"))
     return (moves.join(opening, PAIR, "left")
             .select(*PAIR, "event_time", "event_id",
@@ -83,25 +84,22 @@ def normalized(stream: DataFrame, stock: DataFrame, delay: str) -> DataFrame:
 
 def track_stock(spark: SparkSession, source: str, stock_dir: str, out_dir: str, delay: str = "3 days",
                 cap: int = MAX_QUANTITY, max_files: int | None = None) -> DataFrame:
-    """Run the ledger stream over ``source`` to the end of its input; return current balances."""
-    markers = f"{out_dir}/markers"
-    ensure_folder(spark, markers, TABLE)
+    """Run the ledger stream over the input that is there; return the balances after all of it."""
     stock = read_table(spark, stock_dir, "stock_levels")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:09d}")
 
-    def start():
-        stream = with_markers(table_stream(spark, source, TABLE, max_files), marker_stream(spark, markers, TABLE))
-        moves = normalized(stream, stock, delay)
-        balances = moves.groupBy(*PAIR).applyInPandasWithState(
-            _apply(cap), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-        return [balances.writeStream.outputMode("update").foreachBatch(write_batch)
+    moves = normalized(table_stream(spark, source, TABLE, max_files), stock, delay)
+    balances = (moves.groupBy(*PAIR)
+                .applyInPandasWithState(_apply(cap), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+                                        GroupStateTimeout.EventTimeTimeout)
+                .writeStream.outputMode("update").foreachBatch(write_batch)
                 .option("checkpointLocation", f"{out_dir}/checkpoints/ledger")
-                .trigger(availableNow=True).start()]
-
-    run_to_end(spark, start, markers, TABLE)
-    return current_balances(spark.read.parquet(f"{out_dir}/updates"))
+                .trigger(availableNow=True).start())
+    finish(append_log(spark, source, TABLE, out_dir, max_files), balances)
+    ledger = stock_ledger(read_log(spark, TABLE, out_dir), stock, cap)
+    return final_balances(ledger).select(*PAIR, "balance", "movements", "last_event_time")
 
 
 def current_balances(updates: DataFrame) -> DataFrame:

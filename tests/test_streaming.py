@@ -6,6 +6,9 @@ micro-batch, and a rerun on the same folders must neither lose nor repeat rows.
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
 import tempfile
 
 import pytest
@@ -52,7 +55,8 @@ def test_attempt_windows_multi_batch_and_restart(spark, small_dir):
     assert totals == counts
     assert first.count() == again.count()
     log = spark.read.parquet(f"{out}/log")
-    assert log.count() == read_table(spark, small_dir, "shipment_attempts").distinct().count()
+    arrived = read_table(spark, small_dir, "shipment_attempts")
+    assert log.count() == arrived.count() and log.exceptAll(arrived).isEmpty()
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -68,8 +72,10 @@ def test_order_status_stream_multi_batch(spark, small_dir):
     got = rows_of_spark(OS.track_orders(spark, source, small_dir, out, max_files=1))
     assert_rows_match(got, rows_of_duck(duck_for(small_dir), ST.STREAM_ORDER_STATUS_SQL))
     events = spark.read.parquet(f"{out}/events")
-    assert events.filter("changed").count() > 0
-    assert events.filter("expired").count() > 0
+    assert {"expired", "partial - expired"} <= {r.order_status for r in events.filter("expired").collect()}
+    with_lines = read_table(spark, small_dir, "order_lines").join(
+        read_table(spark, small_dir, "order_headers"), "order_id", "left_semi").select("order_id").distinct()
+    assert events.select("order_id").distinct().count() == with_lines.count()
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -103,3 +109,19 @@ def test_stock_stream_matches_sql(spark, small_dir, odd_dir, which):
     folder = small_dir if which == "small" else odd_dir
     got = rows_of_spark(ST.stream_stock_ledger(spark, folder))
     assert_rows_match(got, rows_of_duck(duck_for(folder), ST.STREAM_STOCK_LEDGER_SQL))
+
+
+def test_input_after_a_finished_run_counts(spark, small_dir):
+    runs = [("shipment_attempts", lambda source, out: AW.publish_attempts(spark, source, out), ST.STREAM_ATTEMPT_WINDOWS_SQL),
+            ("shipment_attempts", lambda source, out: OS.track_orders(spark, source, small_dir, out), ST.STREAM_ORDER_STATUS_SQL),
+            ("stock_movements", lambda source, out: SL.track_stock(spark, source, small_dir, out), ST.STREAM_STOCK_LEDGER_SQL)]
+    for name, run, sql in runs:
+        halves, source = _split(spark, small_dir, name, 2), tempfile.mkdtemp(prefix="orderlens-halves-")
+        out = tempfile.mkdtemp(prefix="orderlens-later-")
+        files = sorted(glob.glob(f"{halves}/{name}.parquet/*.parquet"), key=os.path.getmtime)
+        os.mkdir(f"{source}/{name}.parquet")
+        for file in files:
+            shutil.copy(file, f"{source}/{name}.parquet")
+            got = run(source, out)
+        assert len(files) == 2
+        assert_rows_match(rows_of_spark(got), rows_of_duck(duck_for(small_dir), sql))
