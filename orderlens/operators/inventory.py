@@ -237,9 +237,9 @@ def backlog_history(history: DataFrame, lines: DataFrame, orders: DataFrame, log
     """Backlog per pair at each recorded snapshot time, rebuilt from lines and the log.
 
     Ordered units enter at the start of their order date and shipped units
-    leave at their attempt time; probe rows at the snapshot times read the
-    running total.  Events at a probe's instant count, as the probe sorts
-    after them.
+    leave at their attempt time, but not before their order date; probe rows at
+    the snapshot times read the running total.  Events at a probe's instant
+    count, as the probe sorts after them.
     """
     triple = ["order_id", "item_id", "supplier_id"]
     dated = (lines.join(orders.filter(F.col("order_date").isNotNull()).select("order_id", "order_date"),
@@ -247,8 +247,8 @@ def backlog_history(history: DataFrame, lines: DataFrame, orders: DataFrame, log
     ordered = dated.select(*PAIR, F.col("order_date").cast("timestamp_ntz").alias("ts"),
                            F.col("quantity").cast("long").alias("delta"), F.lit(0).alias("probe"))
     shipped = (log.filter(F.col("success"))
-               .join(dated.select(*triple).distinct(), triple, "left_semi")
-               .select(*PAIR, F.col("timestamp").alias("ts"),
+               .join(dated.groupBy(*triple).agg(F.min("order_date").alias("_from")), triple, "inner")
+               .select(*PAIR, F.greatest("timestamp", F.col("_from").cast("timestamp_ntz")).alias("ts"),
                        (-F.col("newly_fulfilled").cast("long")).alias("delta"), F.lit(0).alias("probe")))
     probes = history.select(*PAIR, F.col("timestamp").alias("ts"), F.lit(0).cast("long").alias("delta"),
                             F.lit(1).alias("probe"),

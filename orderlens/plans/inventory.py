@@ -156,14 +156,15 @@ BACKLOG_HISTORY_SQL = """
 WITH o AS (SELECT DISTINCT * FROM order_headers), l AS (SELECT DISTINCT * FROM order_lines),
 s AS (SELECT DISTINCT * FROM stock_snapshots), a AS (SELECT DISTINCT * FROM shipment_attempts WHERE success),
 dl AS (SELECT l.*, o.order_date FROM l JOIN o ON l.order_id = o.order_id WHERE o.order_date IS NOT NULL),
-tr AS (SELECT DISTINCT order_id, item_id, supplier_id FROM dl),
-sa AS (SELECT a.* FROM a JOIN tr ON a.order_id = tr.order_id AND a.item_id = tr.item_id
+tr AS (SELECT order_id, item_id, supplier_id, min(order_date) AS order_date FROM dl GROUP BY ALL),
+sa AS (SELECT a.*, tr.order_date FROM a JOIN tr ON a.order_id = tr.order_id AND a.item_id = tr.item_id
        AND a.supplier_id = tr.supplier_id)
 SELECT s."timestamp", s.item_id, s.supplier_id,
        CAST(coalesce((SELECT sum(quantity) FROM dl WHERE dl.item_id = s.item_id AND dl.supplier_id = s.supplier_id
                         AND dl.order_date <= CAST(s."timestamp" AS DATE)), 0)
           - coalesce((SELECT sum(newly_fulfilled) FROM sa WHERE sa.item_id = s.item_id
-                        AND sa.supplier_id = s.supplier_id AND sa."timestamp" <= s."timestamp"), 0) AS BIGINT)
+                        AND sa.supplier_id = s.supplier_id AND sa."timestamp" <= s."timestamp"
+                        AND sa.order_date <= s."timestamp"), 0) AS BIGINT)
            AS backlog,
        s.backlog_unfulfilled_qty AS recorded_backlog
 FROM s

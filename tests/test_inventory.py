@@ -178,3 +178,15 @@ def test_sample_k_per_group_matches_brute_force(spark):
     want = {(r.g, r.i) for _, r in keyed.sort_values(["_k", "g", "i"]).groupby("g").head(3).iterrows()}
     assert {(r.g, r.i) for r in got} == want
     assert len(got) == 3 + 3 + 2
+
+
+def test_backlog_counts_shipments_from_the_order_date(spark):
+    # One unit logged as shipped a day before its order's date.
+    history = spark.sql("""SELECT 1L AS item_id, 2L AS supplier_id, t AS timestamp, 0 AS backlog_unfulfilled_qty
+                           FROM VALUES (timestamp_ntz'2024-01-01 12:00:00'), (timestamp_ntz'2024-01-02 12:00:00') AS v(t)""")
+    lines = spark.sql("SELECT 7L AS order_id, 1L AS item_id, 2L AS supplier_id, 5 AS quantity")
+    orders = spark.sql("SELECT 7L AS order_id, date'2024-01-02' AS order_date")
+    log = spark.sql("""SELECT 7L AS order_id, 1L AS item_id, 2L AS supplier_id, true AS success, 1 AS newly_fulfilled,
+                              timestamp_ntz'2024-01-01 09:00:00' AS timestamp""")
+    rows = I.backlog_history(history, lines, orders, log).orderBy("timestamp").collect()
+    assert [r.backlog for r in rows] == [0, 4]
