@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.scan import running_sum
 
-# Number of value ranges each group's histogram is cut into for the running count.
-VALUE_RANGES = 64
-
 
 def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the group columns with nulls matching nulls (a null group is a group)."""
@@ -30,22 +27,28 @@ def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], how
     return left.join(renamed, cond, how).drop(*[f"_g_{c}" for c in groups])
 
 
-def histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value with its count ``cnt``."""
-    return (df.filter(F.col(value).isNotNull())
-            .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")))
+def histogram(df: DataFrame, groups: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """One row per group and distinct non-null value with its count ``cnt``.
+
+    A row stands for ``weight`` equal ones where that column is given.
+    """
+    count = F.sum(weight) if weight else F.count(F.lit(1))
+    return df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(count.alias("cnt"))
 
 
 def cumulative_counts(hist: DataFrame, groups: Sequence[str], value: str,
-                      ranges: int = VALUE_RANGES) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """Add ``_cum`` (rows at or below each value in its group) and ``_before``.
 
     Each group's values are cut into ``ranges`` contiguous value ranges at
     sketch quantiles, so the running count is a window per range plus the
     totals of earlier ranges: a group with many distinct values spreads over
-    many tasks instead of one.
+    many tasks instead of one.  There are as many ranges as shuffle partitions
+    unless ``ranges`` is given.
     """
     groups = list(groups)
+    if ranges is None:
+        ranges = max(2, int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     edges = hist.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_edges"))
     v = F.col(value)

@@ -82,20 +82,28 @@ def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_logit(df: DataFrame, label: str, features: Sequence[str], names: Sequence[str] | None = None,
-              max_iter: int = 50) -> Fit:
-    """Unpenalised binomial logit with an intercept; errors from the inverse Fisher information."""
+              weight: str | None = None, max_iter: int = 50) -> Fit:
+    """Unpenalised binomial logit with an intercept; errors from the inverse Fisher information.
+
+    A row stands for ``weight`` equal ones where that column is given.  A fit
+    that has not converged after ``max_iter`` steps is an error.
+    """
     names = list(names or features)
     data = _assemble(df.withColumn(label, F.col(label).cast("double")), features)
     glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label, featuresCol="features",
                                       fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=1e-8)
+    if weight:
+        glm = glm.setWeightCol(weight)
     model = glm.fit(data)
     s = model.summary
+    if s.numIterations >= max_iter:
+        raise RuntimeError(f"logit of {label} did not converge in {max_iter} steps")
     k = len(features)
     est = [model.intercept] + list(model.coefficients)
     se = list(s.coefficientStandardErrors)
     zs = list(s.tValues)
     ps = [normal_two_sided_p(z) for z in zs]
-    n = int(s.numInstances)
+    n = int(df.agg(F.sum(weight)).first()[0]) if weight else int(s.numInstances)
     metrics = {"null_deviance": float(s.nullDeviance), "residual_deviance": float(s.deviance),
                "n_params": k + 1}
     metrics["aic"] = metrics["residual_deviance"] + 2 * metrics["n_params"]

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from orderlens.functions.hashing import uniform
 
 HOLDOUT_SHARE = 0.2
-PERMUTE_BUCKETS = 64
+# Deep trees grow with the rows they are fitted on and are held by the Spark driver.
+MAX_FIT_ROWS = 50_000
 
 
 def split_holdout(df: DataFrame, key: str, seed: int, share: float = HOLDOUT_SHARE):
@@ -31,8 +32,13 @@ def split_holdout(df: DataFrame, key: str, seed: int, share: float = HOLDOUT_SHA
     return marked.filter(~F.col("_hold")).drop("_hold"), marked.filter(F.col("_hold")).drop("_hold")
 
 
-def permute(df: DataFrame, feature: str, key: str, seed: int, buckets: int = PERMUTE_BUCKETS) -> DataFrame:
-    """``df`` with ``feature`` moved one place along a hashed order inside hash buckets."""
+def permute(df: DataFrame, feature: str, key: str, seed: int, buckets: int | None = None) -> DataFrame:
+    """``df`` with ``feature`` moved one place along a hashed order inside hash buckets.
+
+    There are as many buckets as shuffle partitions unless ``buckets`` is given.
+    """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = uniform(seed, key, salt=f"perm:{feature}")
     b = F.pmod(F.xxhash64(F.lit(seed), F.lit(feature), F.col(key)), F.lit(buckets))
     w = Window.partitionBy("_pb").orderBy("_po", key)
@@ -69,15 +75,21 @@ IMPORTANCE_SCHEMA = {
 
 def forest_importance(df: DataFrame, label: str, features: Sequence[str], key: str, kind: str,
                       seed: int = 42, num_trees: int = 500, max_depth: int = 30,
-                      features_per_split: str = "2", partitions: int | None = None) -> DataFrame:
+                      features_per_split: str = "2", partitions: int | None = None,
+                      max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Fit a forest on the training share and rank the features.
 
+    The trees are fitted on about ``max_fit_rows`` training rows at most, chosen
+    by a hash of the key; the whole holdout is scored.
+
     Classifier: importance by impurity, permutation loss in held-out
     accuracy.  Regressor: impurity importance and the relative rise in
     held-out mean squared error when a feature is permuted.
     """
     spark = df.sparkSession
     train, hold = split_holdout(df, key, seed)
+    share = max_fit_rows / max(1, train.count())
+    train = train.filter(uniform(seed, key, salt="fit") < share)
     est_cls = RandomForestClassifier if kind == "classifier" else RandomForestRegressor
     est = est_cls(labelCol=label, featuresCol="features", numTrees=num_trees, maxDepth=max_depth,
                   featureSubsetStrategy=features_per_split, seed=seed, subsamplingRate=1.0,

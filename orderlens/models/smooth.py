@@ -43,44 +43,36 @@ LOESS_SCHEMA = T.StructType([T.StructField("point_no", T.IntegerType()), T.Struc
 
 
 def loess_curve(df: DataFrame, x: str, y: str, span: float = 0.75, n_points: int = 80,
-                accuracy: int = 20_000) -> DataFrame:
+                n_bins: int = 8192) -> DataFrame:
     """Local quadratic smooth with tricube weights at evenly spaced x values.
 
-    Each point is paired with the ``n_points`` grid values by an array
-    explode (a fixed fan-out, not a join).  The bandwidth at a grid value is
-    the distance to its floor(span * n)-th nearest point, from a quantile
-    sketch; the weighted moment sums are then one grouped aggregate, and
-    only the ``n_points`` 3x3 systems are solved on the driver.
+    The points are first summed into ``n_bins`` equal bins of x, each standing
+    at its mean x, so a bin's points move by less than its width.  The
+    bandwidth at a grid value reaches its floor(span * n)-th nearest point.
+    ``fitted`` is null where no point lies within the bandwidth, as when
+    most of them have the grid value itself.
     """
     spark = df.sparkSession
     pts = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    bounds = pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    n = int(bounds["n"])
-    if n == 0:
+    lo, hi = pts.agg(F.min("x"), F.max("x")).first()
+    if lo is None:
         return spark.createDataFrame([], LOESS_SCHEMA)
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
-    grid = [lo + (hi - lo) * i / (n_points - 1) for i in range(n_points)]
-    q = max(1, math.floor(span * n))
-    fan = pts.select("x", "y", F.explode(F.array(*[F.struct(F.lit(i + 1).alias("p"), F.lit(g).alias("g"))
-                                                   for i, g in enumerate(grid)])).alias("grid"))
-    fan = fan.select("x", "y", F.col("grid.p").alias("point_no"), F.col("grid.g").alias("x0"))
-    fan = fan.withColumn("d", F.abs(F.col("x") - F.col("x0")))
-    bw = fan.groupBy("point_no").agg(F.percentile_approx("d", q / n, accuracy).alias("h"))
-    u = F.col("x") - F.col("x0")
-    ratio = F.col("d") / F.col("h")
-    w = F.when(F.col("d") < F.col("h"), F.pow(F.lit(1.0) - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0))
-    sums = (fan.join(F.broadcast(bw), "point_no")
-            .withColumn("w", w)
-            .groupBy("point_no")
-            .agg(*[F.sum(F.col("w") * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
-                 *[F.sum(F.col("w") * F.col("y") * F.pow(u, k)).alias(f"t{k}") for k in range(3)])
-            .collect())
+    width = (hi - lo) / n_bins or 1.0
+    bins = (pts.groupBy(F.floor((F.col("x") - lo) / width).alias("bin"))
+            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("n")).toPandas())
+    at, mean_y, count = (bins[c].to_numpy(float) for c in ("x", "y", "n"))
+    nearest = max(1, math.floor(span * count.sum()))
     rows = []
-    for r in sorted(sums, key=lambda r: r["point_no"]):
-        s = [float(r[f"s{k}"]) for k in range(5)]
-        t = [float(r[f"t{k}"]) for k in range(3)]
-        a = np.array([[s[0], s[1], s[2]], [s[1], s[2], s[3]], [s[2], s[3], s[4]]])
-        beta = np.linalg.lstsq(a, np.array(t), rcond=None)[0]
-        rows.append((int(r["point_no"]), grid[int(r["point_no"]) - 1], float(beta[0])))
+    for i, x0 in enumerate(np.linspace(lo, hi, n_points)):
+        distance = np.abs(at - x0)
+        order = np.argsort(distance)
+        reach = distance[order][np.searchsorted(np.cumsum(count[order]), nearest)]
+        near = distance < reach
+        fitted = None
+        if near.any():
+            root = np.sqrt(count[near] * (1 - (distance[near] / reach) ** 3) ** 3)
+            terms = np.vander(at[near] - x0, 3, increasing=True)
+            fitted = float(np.linalg.lstsq(terms * root[:, None], mean_y[near] * root, rcond=None)[0][0])
+        rows.append((i + 1, float(x0), fitted))
     return spark.createDataFrame(rows, LOESS_SCHEMA)

@@ -71,6 +71,23 @@ def line_features(lines: DataFrame, orders: DataFrame, items: DataFrame, supplie
     return label_fulfilled(with_stock).select(*LINE_FEATURE_COLUMNS)
 
 
+def settled_pair_counts(lines: DataFrame, orders: DataFrame, items: DataFrame, suppliers: DataFrame,
+                        history: DataFrame, days: int = S.EXPIRY_DAYS, as_of: Column | None = None) -> DataFrame:
+    """The settled lines as counts: pair, ``item_status``, ``fulfilled_binary``, ``n_lines`` and the features.
+
+    All seven features are constant within a pair.  So statistics and fits
+    over lines need only these rows, weighted by ``n_lines``, and the lines are
+    counted before anything is joined to them.
+    """
+    classified = classify_lines(line_details(lines, orders), settled_cutoff(orders, days, as_of))
+    counts = (label_fulfilled(classified.filter(F.col("item_status") != S.LINE_ONGOING))
+              .groupBy("item_id", "supplier_id", "item_status", "fulfilled_binary")
+              .agg(F.count(F.lit(1)).alias("n_lines")))
+    return (attach_levers(counts, items, suppliers)
+            .join(inventory_summary(history), ["item_id", "supplier_id"], "left")
+            .select("item_id", "supplier_id", "item_status", "fulfilled_binary", "n_lines", *SEVEN_FEATURES))
+
+
 def order_features(final: DataFrame) -> DataFrame:
     """Per order among the settled lines: counts, fulfilled share and stock means."""
     agg = (final.groupBy("order_id")

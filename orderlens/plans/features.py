@@ -8,7 +8,7 @@ from orderlens.operators import dashboard as D
 from orderlens.operators import features as FE
 from orderlens.operators import lines as L
 from orderlens.operators import profile as P
-from orderlens.plans.common import open_tables, output_dir
+from orderlens.plans.common import materialize, open_tables, output_dir
 from orderlens.sources.csv_io import write_csv_table
 from orderlens.tables import Tables
 
@@ -19,16 +19,11 @@ def line_feature_frame(t: Tables) -> DataFrame:
                             t.distinct("supplier_master"), t.distinct("stock_snapshots"), as_of=t.as_of())
 
 
-def materialize(df: DataFrame, label: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``df`` to a folder (by default under the shared checkpoint root) and read it back.
-
-    Model fits scan their input many times; reading a written table keeps
-    each pass from recomputing the joins and survives lost executors.
-    """
-    spark = df.sparkSession
-    path = output_dir(spark, label, out_dir)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def settled_pair_frame(t: Tables) -> DataFrame:
+    """Settled lines counted per pair, outcome and label, with the pair's features (written once)."""
+    counts = FE.settled_pair_counts(t.distinct("order_lines"), t.distinct("order_headers"), t.distinct("products"),
+                                    t.distinct("supplier_master"), t.distinct("stock_snapshots"), as_of=t.as_of())
+    return materialize(counts, "settled-pairs")
 
 
 def inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +149,7 @@ PAIR_FEATURE_TABLE_SQL = f"WITH {PAIR_FEATURES_CTE} SELECT * FROM pf"
 
 def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of each of the seven model features over the settled lines."""
-    return P.profile(line_feature_frame(open_tables(spark, tables_dir)), FE.SEVEN_FEATURES)
+    return P.profile(settled_pair_frame(open_tables(spark, tables_dir)), FE.SEVEN_FEATURES, "n_lines")
 
 
 def _profile_sql(source: str) -> str:
@@ -177,7 +172,8 @@ def approx_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot figures of the seven features by line outcome."""
-    return P.box_stats(line_feature_frame(open_tables(spark, tables_dir)), "item_status", FE.SEVEN_FEATURES)
+    return P.box_stats(settled_pair_frame(open_tables(spark, tables_dir)), "item_status", FE.SEVEN_FEATURES,
+                       "n_lines")
 
 
 def _box_sql() -> str:

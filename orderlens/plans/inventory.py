@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.hashing import uniform
 from orderlens.operators import inventory as I
 from orderlens.operators import ledger as LG
-from orderlens.plans.common import open_tables, output_dir
-from orderlens.sources.versioned import write_version
+from orderlens.plans.common import commit_with_report, open_tables, output_dir
+from orderlens.sources.versioned import append_new_rows, write_version
+from orderlens.tables import SNAPSHOT_KEY, STOCK_LEVELS
 
 OPENING_QUANTITY = 20
 OPENING_REORDER_POINT = 5
@@ -103,8 +103,8 @@ def restocked_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restock_apply(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply one restock pass and write the new stock levels as a table version."""
-    path = write_version(restocked_levels(spark, tables_dir), output_dir(spark, "stock-levels", out_dir))
-    return spark.read.parquet(path)
+    return commit_with_report(restocked_levels(spark, tables_dir), output_dir(spark, "stock-levels", out_dir),
+                              STOCK_LEVELS.names)
 
 
 RESTOCK_APPLY_SQL = f"""
@@ -127,12 +127,15 @@ def restock_pick(spark: SparkSession, tables_dir: str, k: int = 10, seed: int =
 
 
 def inventory_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One snapshot of every stocked pair at the latest attempt time, appended to the history."""
+    """One snapshot of every stocked pair at the latest attempt time, appended to the history.
+
+    A repeated run with the same ``out_dir`` appends nothing.
+    """
     t = open_tables(spark, tables_dir)
     ts = t.shipment_attempts.select(F.max("timestamp")).scalar()
     snap = I.inventory_snapshot(t.stock_levels, t.distinct("order_lines"), ts)
     path = output_dir(spark, "inventory-history", out_dir)
-    snap.write.mode("append").parquet(path)
+    append_new_rows(snap, path, SNAPSHOT_KEY)
     return spark.read.parquet(path).filter(F.col("timestamp") == ts)
 
 
@@ -201,30 +204,6 @@ def assign_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.assign_suppliers(requests, t.distinct("products"), t.distinct("supplier_master"))
 
 
-def evaluate_attempts(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Turn the open lines of live orders into one batch of shipment-log rows.
-
-    The supplier lets an attempt down when a uniform draw hashed from the
-    seed and the line falls below the supplier's failure rate.
-    """
-    t = open_tables(spark, tables_dir)
-    orders = t.distinct("order_headers")
-    as_of = t.as_of()
-    live = orders.filter(F.col("order_status").isin("unfulfilled", "partial")).select("order_id", "order_date")
-    open_ = (t.distinct("order_lines").filter(F.col("fulfilled_quantity") < F.col("quantity"))
-             .join(live, "order_id", "inner"))
-    suppliers = t.distinct("supplier_master")
-    requests = (open_.join(suppliers.select("supplier_id", F.col("failure_rate").alias("_sfr")),
-                           "supplier_id", "left")
-                .select("order_item_id", "order_id", "item_id", "supplier_id",
-                        F.col("quantity").alias("requested_qty"),
-                        F.col("fulfilled_quantity").alias("previously_fulfilled"), "order_date",
-                        F.coalesce(uniform(seed, "order_item_id", salt="supplier") < F.col("_sfr"),
-                                   F.lit(False)).alias("supplier_failed")))
-    ts = F.to_timestamp(F.date_add(as_of, 1)).cast("timestamp_ntz")
-    return I.evaluate_attempts(requests, t.stock_levels, t.distinct("products"), suppliers, ts)
-
-
 def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's balance after every movement, clamped at zero and at the 40-unit cap."""
     t = open_tables(spark, tables_dir)

@@ -16,8 +16,8 @@ from orderlens.models import fits as M
 from orderlens.models import forest as RF
 from orderlens.models import smooth as SM
 from orderlens.operators import features as FE
-from orderlens.plans.common import open_tables
-from orderlens.plans.features import ORDER_FEATURES_CTE, line_feature_frame, materialize
+from orderlens.plans.common import materialize, open_tables
+from orderlens.plans.features import ORDER_FEATURES_CTE, line_feature_frame, settled_pair_frame
 
 ORDER_TERMS = ["total_stockouts", "avg_quantity_on_hand", "avg_backlog"]
 
@@ -34,31 +34,32 @@ def _pair_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(FE.pair_features(line_feature_frame(open_tables(spark, tables_dir))), "pair-features")
 
 
-def line_logit_fit(lines: DataFrame) -> M.Fit:
-    rows = M.complete_rows(lines, ["fulfilled_binary", *FE.SEVEN_FEATURES])
-    return M.fit_logit(rows, "fulfilled_binary", FE.SEVEN_FEATURES)
+def line_logit_fit(pairs: DataFrame) -> M.Fit:
+    """Fit on counts of lines per pair and label, which gives the estimates and errors of a fit on lines."""
+    rows = M.complete_rows(pairs, ["fulfilled_binary", *FE.SEVEN_FEATURES], keep=["n_lines"])
+    return M.fit_logit(rows, "fulfilled_binary", FE.SEVEN_FEATURES, weight="n_lines")
 
 
 def line_logit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logit of the line label on the four levers and the three stock features."""
-    return line_logit_fit(_line_table(spark, tables_dir)).coefficient_table(spark)
+    return line_logit_fit(settled_pair_frame(open_tables(spark, tables_dir))).coefficient_table(spark)
 
 
-def interaction_fit(lines: DataFrame) -> M.Fit:
-    rows = M.complete_rows(lines, ["fulfilled_binary", "item_failure_rate", "avg_backlog"])
+def interaction_fit(pairs: DataFrame) -> M.Fit:
+    rows = M.complete_rows(pairs, ["fulfilled_binary", "item_failure_rate", "avg_backlog"], keep=["n_lines"])
     rows = rows.withColumn("_fxb", F.col("item_failure_rate") * F.col("avg_backlog"))
     return M.fit_logit(rows, "fulfilled_binary", ["item_failure_rate", "avg_backlog", "_fxb"],
-                       ["item_failure_rate", "avg_backlog", "item_failure_rate:avg_backlog"])
+                       ["item_failure_rate", "avg_backlog", "item_failure_rate:avg_backlog"], weight="n_lines")
 
 
 def interaction_logit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logit of the line label on item failure rate, mean backlog and their product."""
-    return interaction_fit(_line_table(spark, tables_dir)).coefficient_table(spark)
+    return interaction_fit(settled_pair_frame(open_tables(spark, tables_dir))).coefficient_table(spark)
 
 
 def effect_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted probability of the interaction model over backlog 80..900 and three failure rates."""
-    fit = interaction_fit(_line_table(spark, tables_dir))
+    fit = interaction_fit(settled_pair_frame(open_tables(spark, tables_dir)))
     grid = (spark.range(80, 901).select(F.col("id").cast("double").alias("avg_backlog"))
             .select(F.explode(F.array(*[F.lit(r) for r in (0.0, 0.25, 0.5)])).alias("item_failure_rate"),
                     "avg_backlog"))

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 from orderlens.functions import status as S
 from orderlens.operators import inventory as I
 from orderlens.operators import orders as O
+from orderlens.plans.common import commit_with_report, materialize
 from orderlens.sources.csv_io import DATE_FORMATS, read_csv_table
-from orderlens.sources.versioned import read_current, write_version
-from orderlens.tables import ORDER_HEADERS, ORDER_LINES
+from orderlens.sources.versioned import append_new_rows, read_current, write_version
+from orderlens.tables import ORDER_HEADERS, ORDER_LINES, SNAPSHOT_KEY, STOCK_LEVELS, Tables
 
 INGESTED_COLUMNS = ["order_item_id", "order_id", "item_id", "supplier_id", "quantity", "fulfilled_quantity",
                     "fulfilled_date", "order_date", "order_status"]
@@ -35,7 +36,7 @@ def ingest_csv_exports(spark: SparkSession, orders_path: str, lines_path: str,
             .select(*INGESTED_COLUMNS))
 
 
-MERGE_COLUMNS = ["order_id", "customer_id", "order_date", "order_status"]
+MERGE_COLUMNS = ORDER_HEADERS.names
 
 
 def merge_orders(current: DataFrame, export: DataFrame) -> DataFrame:
@@ -68,34 +69,51 @@ def merge_into_table(spark: SparkSession, base: str, export: DataFrame) -> DataF
     current = read_current(spark, base)
     if current is None:
         current = spark.createDataFrame([], ORDER_HEADERS)
-    merged = merge_orders(current, export)
-    path = write_version(merged, base)
-    return spark.read.parquet(path)
+    return commit_with_report(merge_orders(current, export), base, MERGE_COLUMNS)
 
 
-def append_orders(orders: DataFrame, lines: DataFrame, requests: DataFrame,
+def new_orders(orders: DataFrame, lines: DataFrame, requests: DataFrame,
                   order_date: Column) -> tuple[DataFrame, DataFrame]:
-    """Add a batch of new orders as unfulfilled with nothing shipped.
+    """The rows of a batch of new orders: unfulfilled, with nothing shipped.
 
     ``requests`` has one row per requested line: ``request_id`` (grouping
     the lines of one new order), ``customer_id``, ``item_id``,
     ``supplier_id`` and ``quantity``.  New order ids continue from the
     current maximum order id, new line ids from the current maximum line id.
-    Returns ``(orders, lines)`` with the new rows appended.
+    Returns the new rows only, as ``(orders, lines)``, to append to the tables.
     """
     max_order = orders.select(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
     max_line = lines.select(F.coalesce(F.max("order_item_id"), F.lit(0))).scalar()
     heads = requests.groupBy("request_id").agg(F.min("customer_id").alias("customer_id"))
     heads = I.new_ids(heads, "order_id", max_order, ["request_id"])
-    new_orders = heads.select("order_id", "customer_id", order_date.cast("date").alias("order_date"),
-                              F.lit(S.UNFULFILLED).alias("order_status"))
+    added = heads.select("order_id", "customer_id", order_date.cast("date").alias("order_date"),
+                         F.lit(S.UNFULFILLED).alias("order_status"))
     numbered = I.new_ids(requests.join(heads.select("request_id", "order_id"), "request_id"),
                          "order_item_id", max_line, ["request_id", "item_id", "supplier_id"])
     new_lines = numbered.select("order_item_id", "order_id", "item_id", "supplier_id",
                                 F.col("quantity").cast("int").alias("quantity"),
                                 F.lit(0).alias("fulfilled_quantity"),
                                 F.lit(None).cast("date").alias("fulfilled_date"))
-    return orders.unionByName(new_orders), lines.unionByName(new_lines)
+    return added, new_lines
+
+
+def attempt_open_lines(t: Tables, let_down: DataFrame) -> DataFrame:
+    """Turn the short lines of open orders within the shipping limit into one batch of shipment-log rows.
+
+    ``let_down`` holds the ``order_item_id`` of each line whose supplier fails the
+    attempt.  The batch is dated the day after the latest order date.
+    """
+    as_of = t.as_of()
+    live = O.open_orders(t.distinct("order_headers"), as_of).select("order_id", "order_date")
+    short = t.distinct("order_lines").filter(F.col("fulfilled_quantity") < F.col("quantity")).join(live, "order_id")
+    flags = let_down.select("order_item_id").distinct().withColumn("_failed", F.lit(True))
+    requests = (short.join(flags, "order_item_id", "left")
+                .select("order_item_id", "order_id", "item_id", "supplier_id",
+                        F.col("quantity").alias("requested_qty"),
+                        F.col("fulfilled_quantity").alias("previously_fulfilled"), "order_date",
+                        F.coalesce("_failed", F.lit(False)).alias("supplier_failed")))
+    ts = F.to_timestamp(F.date_add(as_of, 1)).cast("timestamp_ntz")
+    return I.evaluate_attempts(requests, t.stock_levels, t.distinct("products"), t.distinct("supplier_master"), ts)
 
 
 LINE_UPDATE_SCHEMA = T.StructType([
@@ -127,11 +145,12 @@ CYCLE_SCHEMA = T.StructType([
 
 
 def end_of_day_cycle(orders: DataFrame, lines: DataFrame, stock: DataFrame, items: DataFrame,
-                     log: DataFrame, history: DataFrame, as_of: Column, snapshot_time: Column,
+                     log: DataFrame, history_dir: str, as_of: Column, snapshot_time: Column,
                      out_dir: str) -> DataFrame:
     """One operations batch: ship, refresh statuses, expire, restock, snapshot.
 
-    Each step's result is written as a new table version under ``out_dir``
+    Only orders that the log ships to are refreshed; the expiry step sees to the
+    others.  The snapshot is appended to the history at ``history_dir``.  Each other step's result is written as a new table version under ``out_dir``
     and read back, so later steps start from committed data and a lost
     executor never replays a step.  Returns one summary row per step.
     """
@@ -147,25 +166,26 @@ def end_of_day_cycle(orders: DataFrame, lines: DataFrame, stock: DataFrame, item
                     lines1.join(lines.select("order_item_id", F.col("fulfilled_quantity").alias("_old")),
                                 "order_item_id").filter(F.col("fulfilled_quantity") != F.col("_old")).count()))
 
-    refreshed = O.derive_order_status(orders, lines1, as_of)
-    write_version(refreshed.select("order_id", "customer_id", "order_date", "order_status"), f"{out_dir}/orders")
+    shipped = log.filter("success").select("order_id").distinct().withColumn("_shipped", F.lit(True))
+    refreshed = commit_with_report(
+        O.derive_order_status(orders, lines1, as_of).join(shipped, "order_id", "left")
+        .withColumn("order_status", F.when(F.col("_shipped"), F.col("order_status")).otherwise(F.col("old_status"))),
+        f"{out_dir}/orders", MERGE_COLUMNS)
     orders1 = read_current(spark, f"{out_dir}/orders")
     summary.append(("refresh_status", "orders", orders1.count(),
                     refreshed.filter(~F.col("old_status").eqNullSafe(F.col("order_status"))).count()))
 
-    expired = O.expire_orders(orders1, lines1, as_of)
-    write_version(expired.drop("expired_now"), f"{out_dir}/orders")
+    expired = commit_with_report(O.expire_orders(orders1, lines1, as_of), f"{out_dir}/orders", MERGE_COLUMNS)
     orders2 = read_current(spark, f"{out_dir}/orders")
     summary.append(("expire_orders", "orders", orders2.count(), expired.filter("expired_now").count()))
 
     plan = I.restock_plan(stock1, items)
-    restocked = I.apply_restocks(stock1, plan, as_of)
-    write_version(restocked.drop("restocked"), f"{out_dir}/stock_levels")
+    restocked = commit_with_report(I.apply_restocks(stock1, plan, as_of), f"{out_dir}/stock_levels",
+                                   STOCK_LEVELS.names)
     stock2 = read_current(spark, f"{out_dir}/stock_levels")
     summary.append(("restock", "stock_levels", stock2.count(), restocked.filter("restocked").count()))
 
-    snap = I.inventory_snapshot(stock2, lines1, snapshot_time)
-    write_version(history.unionByName(snap), f"{out_dir}/inventory_history")
-    summary.append(("snapshot", "inventory_history",
-                    read_current(spark, f"{out_dir}/inventory_history").count(), snap.count()))
+    snap = materialize(I.inventory_snapshot(stock2, lines1, snapshot_time), "snapshot")
+    append_new_rows(snap, history_dir, SNAPSHOT_KEY)
+    summary.append(("snapshot", "inventory_history", spark.read.parquet(history_dir).count(), snap.count()))
     return spark.createDataFrame(summary, CYCLE_SCHEMA)

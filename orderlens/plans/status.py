@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import status as S
 from orderlens.operators import orders as O
-from orderlens.plans.common import open_tables, output_dir
-from orderlens.sources.versioned import write_version
+from orderlens.plans.common import commit_with_report, open_tables, output_dir
+from orderlens.tables import ORDER_HEADERS
 
 
 def cutoff_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,10 +67,8 @@ def refreshed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_order_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute every order's status and write the refreshed orders as a new table version."""
-    result = refreshed_status(spark, tables_dir)
-    base = output_dir(spark, "orders", out_dir)
-    path = write_version(result, base)
-    return spark.read.parquet(path)
+    return commit_with_report(refreshed_status(spark, tables_dir), output_dir(spark, "orders", out_dir),
+                              ORDER_HEADERS.names)
 
 
 REFRESH_ORDER_STATUS_SQL = f"""
@@ -85,8 +83,8 @@ def expire_overdue_orders(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Expire overdue open orders, keep all other statuses, and write the new table version."""
     t = open_tables(spark, tables_dir)
     expired = O.expire_orders(t.distinct("order_headers"), t.distinct("order_lines"), t.as_of())
-    path = write_version(expired, output_dir(spark, "orders", out_dir))
-    return spark.read.parquet(path).select("order_id", "order_status", "expired_now")
+    report = commit_with_report(expired, output_dir(spark, "orders", out_dir), ORDER_HEADERS.names)
+    return report.select("order_id", "order_status", "expired_now")
 
 
 EXPIRE_OVERDUE_ORDERS_SQL = f"""

@@ -1,15 +1,16 @@
 """The id-keyed JSON parameter document of item and supplier levers.
 
-The document maps each supplier id (as text) to its name, category, failure
-rate and fulfilment weight, each item id to its name, category, price,
-failure rate and restock weight, and carries ``config.seed``.  Large
-catalogues are split into one document per id bucket, so that no single task
-builds the whole document; reading takes every part.
+The document is one JSON object.  ``suppliers`` maps each supplier id (as
+text) to its name, category, failure rate and fulfilment weight, ``items``
+maps each item id to its name, category, price, failure rate and restock
+weight, and ``config`` carries the seed.  It is written with one entry a
+line; the part files of the folder, joined in name order, are the document.  So
+it has the same layout at any size, and no task holds more than its own lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,51 +29,41 @@ ITEM_ENTRY = T.StructType([
     T.StructField("restock_weight", T.DoubleType()),
 ])
 
-DOCUMENT = T.StructType([
-    T.StructField("suppliers", T.MapType(T.StringType(), SUPPLIER_ENTRY)),
-    T.StructField("items", T.MapType(T.StringType(), ITEM_ENTRY)),
-    T.StructField("config", T.StructType([T.StructField("seed", T.LongType())])),
-])
+# An entry's line: a comma unless it is the first of its map, the id, and the values.
+ENTRY_LINE = r'^,?"(-?\d+)": (\{.*\})$'
+
+
+def _entries(df: DataFrame, key: str, entry: T.StructType, part: int) -> DataFrame:
+    values = F.to_json(F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in entry]),
+                       {"ignoreNullFields": "false"})
+    comma = F.when(F.col(key) == df.select(F.min(key)).scalar(), "").otherwise(",")
+    line = F.concat(comma, F.lit('"'), F.col(key).cast("string"), F.lit('": '), values)
+    return df.select(F.lit(part).alias("part"), F.col(key).alias("id"), line.alias("value"))
+
+
+def write_config(items: DataFrame, suppliers: DataFrame, path: str, seed: int = 42) -> None:
+    """Write the parameter document to the folder ``path``; ids must be unique."""
+    frame = items.sparkSession.createDataFrame(
+        [(0, None, f'{{"config": {{"seed": {int(seed)}}}, "suppliers": {{'), (2, None, '}, "items": {'), (4, None, "}}")],
+        "part int, id long, value string")
+    lines = (frame.unionByName(_entries(suppliers, "supplier_id", SUPPLIER_ENTRY, 1))
+             .unionByName(_entries(items, "item_id", ITEM_ENTRY, 3)))
+    lines.orderBy("part", "id").select("value").write.mode("errorifexists").text(path)
+
 
-ENTRIES_PER_PART = 100_000
-
-
-def _keyed(df: DataFrame, key: str, fields: list[str], n_parts: int) -> DataFrame:
-    entry = F.struct(F.col(key).cast("string").alias("k"), F.struct(*fields).alias("v"))
-    return (df.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(n_parts)))
-            .groupBy("_part").agg(F.map_from_entries(F.collect_list(entry)).alias("m")))
-
-
-def write_config(items: DataFrame, suppliers: DataFrame, path: str, seed: int = 42,
-                 n_parts: int | None = None) -> None:
-    """Write the parameter document (one JSON object per part) under ``path``."""
-    if n_parts is None:
-        n_parts = max(1, -(-max(items.count(), suppliers.count()) // ENTRIES_PER_PART))
-    sup = _keyed(suppliers, "supplier_id",
-                 ["name", "category", F.col("failure_rate").cast("double").alias("failure_rate"),
-                  F.col("fulfillment_weight").cast("double").alias("fulfillment_weight")], n_parts)
-    itm = _keyed(items, "item_id",
-                 ["name", "category", F.col("unit_price").cast("double").alias("unit_price"),
-                  F.col("failure_rate").cast("double").alias("failure_rate"),
-                  F.col("restock_weight").cast("double").alias("restock_weight")], n_parts)
-    doc = (sup.withColumnRenamed("m", "suppliers")
-           .join(itm.withColumnRenamed("m", "items"), "_part", "full_outer")
-           .select(F.coalesce("suppliers", F.create_map().cast(T.MapType(T.StringType(), SUPPLIER_ENTRY)))
-                   .alias("suppliers"),
-                   F.coalesce("items", F.create_map().cast(T.MapType(T.StringType(), ITEM_ENTRY)))
-                   .alias("items"),
-                   F.struct(F.lit(int(seed)).cast("long").alias("seed")).alias("config")))
-    doc.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+def _parsed(lines: DataFrame, key: str, entry: T.StructType, mark: str) -> DataFrame:
+    of_kind = F.array_contains(F.json_object_keys("entry"), mark)
+    return lines.filter(of_kind).select(F.col("id").alias(key), F.from_json("entry", entry).alias("v")).select(key, "v.*")
 
 
 def read_config(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read the document back as (items_config, suppliers_config) with integer ids."""
-    doc = spark.read.schema(DOCUMENT).json(path)
-    items = (doc.select(F.explode("items").alias("k", "v"))
-             .select(F.col("k").cast("long").alias("item_id"), "v.*"))
-    suppliers = (doc.select(F.explode("suppliers").alias("k", "v"))
-                 .select(F.col("k").cast("long").alias("supplier_id"), "v.*"))
-    return items, suppliers
+    """Read a document of ``write_config`` back as (items_config, suppliers_config) with integer ids."""
+    found: Column = F.col("value").rlike(ENTRY_LINE)
+    lines = spark.read.text(path).filter(found).select(
+        F.regexp_extract("value", ENTRY_LINE, 1).cast("long").alias("id"),
+        F.regexp_extract("value", ENTRY_LINE, 2).alias("entry"))
+    return (_parsed(lines, "item_id", ITEM_ENTRY, "restock_weight"),
+            _parsed(lines, "supplier_id", SUPPLIER_ENTRY, "fulfillment_weight"))
 
 
 def config_rows(items: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Four tables are dimensions (``products``, ``supplier_master``, ``buyers`` and
 ``stock_levels``); five are facts that grow with the business
 (``order_headers``, ``order_lines``, ``shipment_attempts``, ``stock_snapshots``
 and ``stock_movements``).  Exports may repeat rows; the ``distinct`` views
-drop exact copies.  ``Tables.as_of`` is the latest order date, read from the
+keep one of each.  ``Tables.as_of`` is the latest order date, read from the
 table as exported (repeats do not change a maximum).
 """
 
@@ -119,6 +119,18 @@ HOME_KEYS: dict[str, list[str]] = {
     "stock_movements": ["event_id"],
 }
 
+SNAPSHOT_KEY = ["timestamp", "item_id", "supplier_id"]
+
+# Rows of a fact table that agree in these columns are copies (a promise of the exports).
+# Each key holds the home key, so both need only one shuffle.  The shipment log has
+# no key: its copies agree in every column.
+COPY_KEYS: dict[str, list[str]] = {
+    "order_headers": ["order_id"],
+    "order_lines": ["order_id", "order_item_id"],
+    "stock_snapshots": SNAPSHOT_KEY,
+    "stock_movements": ["event_id"],
+}
+
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table from ``root`` with its declared schema (no inference)."""
@@ -139,6 +151,17 @@ def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     return df.repartition(*keys).dropDuplicates() if keys else df.dropDuplicates()
 
 
+def one_per_key(df: DataFrame, name: str) -> DataFrame:
+    """As ``distinct_rows``, for tables that keep the promise of ``COPY_KEYS``.
+
+    Copies are found by key alone, so columns that the query does not use are
+    neither read nor shuffled.
+    """
+    if name not in COPY_KEYS:
+        return distinct_rows(df, name)
+    return df.repartition(*HOME_KEYS[name]).dropDuplicates(COPY_KEYS[name])
+
+
 class Tables:
     """Lazy access to the operational tables stored under one folder.
 
@@ -164,7 +187,7 @@ class Tables:
     def distinct(self, name: str) -> DataFrame:
         key = f"{name}#distinct"
         if key not in self._cache:
-            self._cache[key] = distinct_rows(self.raw(name), name)
+            self._cache[key] = one_per_key(self.raw(name), name)
         return self._cache[key]
 
     @cached_property

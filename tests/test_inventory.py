@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections import defaultdict
 
 import pandas as pd
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import inventory as I
 from orderlens.operators import ledger as LG
 from orderlens.plans import inventory as PI
+from orderlens.sources.versioned import read_current
 from orderlens.tables import STOCK_LEVELS, STOCK_MOVEMENTS, read_table
 
 
@@ -136,16 +136,34 @@ def test_restock_plan_weights(spark):
     assert got == {1: 1, 2: 22, 3: 36, 4: 0}
 
 
-def test_evaluate_attempts_reasons(spark, small_dir):
-    log = PI.evaluate_attempts(spark, small_dir).collect()
-    assert log
-    for r in log:
-        assert r.success == (r.failure_reason is None)
-        assert (r.newly_fulfilled > 0) == r.success
-        assert 0 <= r.newly_fulfilled <= r.requested_qty - r.previously_fulfilled
-        if r.failure_probability is not None:
-            assert 0 <= r.failure_probability <= 1
-    assert not math.isnan(sum(1 for _ in log))
+def test_attempts_fail_for_the_first_reason_and_share_stock(spark):
+    # Made-up requests: pair (1, 1) has 5 units, pair (2, 1) none, pair (3, 1) has no stock row.
+    day = dt.date(2024, 3, 1)
+    requests = spark.createDataFrame(
+        [(1, 1, 1, 1, 4, 0, day, False), (2, 2, 1, 1, 4, 1, day, False), (3, 3, 1, 1, 2, 0, day, False),
+         (4, 4, 2, 1, 1, 0, day, True), (5, 5, 2, 1, 1, 0, day, False), (6, 6, 3, 1, 1, 0, day, True),
+         (7, 7, 3, 1, 1, 0, day, False)],
+        "order_item_id long, order_id long, item_id long, supplier_id long, requested_qty int, "
+        "previously_fulfilled int, order_date date, supplier_failed boolean")
+    stock = spark.createDataFrame([(1, 1, 5, 5, day), (2, 1, 0, 5, day)], STOCK_LEVELS)
+    items = spark.createDataFrame([(1, 0.5), (2, 0.1)], "item_id long, failure_rate double")
+    suppliers = spark.createDataFrame([(1, 0.2)], "supplier_id long, failure_rate double")
+    log = I.evaluate_attempts(requests, stock, items, suppliers, F.lit("2024-03-02").cast("timestamp_ntz"))
+    assert {r.order_id: (r.newly_fulfilled, r.failure_reason) for r in log.collect()} == {
+        1: (4, None), 2: (1, None), 3: (0, "stockout"), 4: (0, "unreliable_supplier"), 5: (0, "stockout"),
+        6: (0, "unreliable_supplier"), 7: (0, "no_inventory_entry")}
+
+
+def test_repeated_snapshot_adds_nothing(spark, small_dir, tmp_path):
+    first = PI.inventory_snapshot(spark, small_dir, str(tmp_path / "history")).count()
+    PI.inventory_snapshot(spark, small_dir, str(tmp_path / "history"))
+    assert spark.read.parquet(str(tmp_path / "history")).count() == first > 0
+
+
+def test_table_version_has_the_table_columns(spark, small_dir, tmp_path):
+    report = PI.restock_apply(spark, small_dir, str(tmp_path / "stock"))
+    assert "restocked" in report.columns
+    assert read_current(spark, str(tmp_path / "stock")).columns == STOCK_LEVELS.names
 
 
 def test_ledger_small_chunks_match_brute_force(spark, small_dir):

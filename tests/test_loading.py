@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowcheck import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
 from orderlens.plans import loading as PL
+from orderlens.sources.config_doc import write_config
 from orderlens.sources.csv_io import read_csv_table, write_csv_table
 from orderlens.tables import SCHEMAS, read_table
 
@@ -76,3 +78,16 @@ def test_export_skips_empty_logs(spark):
     assert {n: (r.rows_written, r.written) for n, r in rows.items()} == {
         "shipment_attempts": (0, False), "stock_snapshots": (0, False)}
     assert not os.path.exists(f"{out}/shipment_attempts")
+
+
+def test_parameter_document_is_one_json_object(spark, odd_dir, tmp_path):
+    items, suppliers = read_table(spark, odd_dir, "products"), read_table(spark, odd_dir, "supplier_master")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # so that even this small document has several part files
+    write_config(items, suppliers, str(tmp_path / "doc"), seed=7)
+    spark.conf.set(setting, before)
+    parts = sorted((tmp_path / "doc").glob("part-*"))
+    doc = json.loads("".join(p.read_text() for p in parts))
+    assert list(doc) == ["config", "suppliers", "items"] and doc["config"] == {"seed": 7}
+    assert len(parts) > 1 and len(doc["items"]) == items.count() and len(doc["suppliers"]) == suppliers.count()

@@ -16,7 +16,7 @@ from orderlens.models import forest as RF
 from orderlens.models import smooth as SM
 from orderlens.operators import features as FE
 from orderlens.plans import models as PM
-from orderlens.plans.features import line_feature_frame
+from orderlens.plans.features import line_feature_frame, settled_pair_frame
 from orderlens.tables import Tables
 
 
@@ -38,7 +38,7 @@ def _numpy_logit(x: np.ndarray, y: np.ndarray):
 
 def test_line_logit_matches_numpy(spark, small_dir):
     lines = line_feature_frame(Tables(spark, small_dir))
-    fit = PM.line_logit_fit(lines)
+    fit = PM.line_logit_fit(settled_pair_frame(Tables(spark, small_dir)))
     pdf = M.complete_rows(lines, ["fulfilled_binary", *FE.SEVEN_FEATURES]).toPandas()
     beta, se = _numpy_logit(pdf[FE.SEVEN_FEATURES].to_numpy(float), pdf["fulfilled_binary"].to_numpy(float))
     assert fit.terms == ["(Intercept)", *FE.SEVEN_FEATURES]
@@ -194,7 +194,7 @@ def _design(rows, names):
 def test_other_logits_match_numpy(spark, small_dir, which):
     lines = line_feature_frame(Tables(spark, small_dir))
     if which == "interaction":
-        fit = PM.interaction_fit(lines)
+        fit = PM.interaction_fit(settled_pair_frame(Tables(spark, small_dir)))
         pdf = M.complete_rows(lines, ["fulfilled_binary", "item_failure_rate", "avg_backlog"]).toPandas()
         x = np.column_stack([pdf["item_failure_rate"], pdf["avg_backlog"], pdf["item_failure_rate"] * pdf["avg_backlog"]])
         y = pdf["fulfilled_binary"].to_numpy(float)
@@ -222,7 +222,7 @@ def test_other_logits_match_numpy(spark, small_dir, which):
 def test_effect_grid_follows_the_fit(spark, small_dir):
     grid = PM.effect_grid(spark, small_dir).toPandas()
     assert len(grid) == 2463
-    fit = PM.interaction_fit(line_feature_frame(Tables(spark, small_dir)))
+    fit = PM.interaction_fit(settled_pair_frame(Tables(spark, small_dir)))
     c = fit.coefficients()
     f, g = grid["item_failure_rate"], grid["avg_backlog"]
     eta = c["(Intercept)"] + c["item_failure_rate"] * f + c["avg_backlog"] * g + c["item_failure_rate:avg_backlog"] * f * g

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from orderlens.plans import status as PS
+import re
+
 from orderlens.plans import features as PF
+from orderlens.plans import quality as PQ
+from orderlens.plans import status as PS
 
 
 def _formatted(df) -> str:
@@ -18,12 +21,21 @@ def test_order_progress_shuffles_lines_once(spark, small_dir):
     assert "order_id" in exchanges[0]
 
 
-def test_open_orders_pushes_status_filter_and_prunes(spark, small_dir):
-    plan = _formatted(PS.open_orders(spark, small_dir))
-    assert "PushedFilters: [In(order_status" in plan or "order_status" in plan.split("PushedFilters:")[1]
+def _scan_lines(df, start: str) -> list[str]:
+    return [line for line in _formatted(df).splitlines() if line.startswith(start)]
+
+
+def test_order_progress_reads_four_columns(spark, small_dir):
+    read, = _scan_lines(PS.order_progress(spark, small_dir), "ReadSchema")
+    assert set(re.findall(r"(\w+):", read.split("struct<")[1])) == {
+        "order_id", "order_item_id", "quantity", "fulfilled_quantity"}
+
+
+def test_pair_backlog_reads_no_dates(spark, small_dir):
+    for read in _scan_lines(PF.pair_backlog(spark, small_dir), "ReadSchema"):
+        assert "fulfilled_date" not in read
 
 
-def test_inventory_summary_reads_only_needed_columns(spark, small_dir):
-    plan = _formatted(PF.inventory_summary(spark, small_dir))
-    read = [line for line in plan.splitlines() if "ReadSchema" in line]
-    assert read and all("backlog_unfulfilled_qty" in r for r in read)
+def test_negative_prices_pushes_its_filter(spark, small_dir):
+    filters = _scan_lines(PQ.negative_prices(spark, small_dir), "PushedFilters")
+    assert any("LessThan(unit_price" in line for line in filters), filters
