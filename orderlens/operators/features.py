@@ -6,6 +6,8 @@ lines (aggregate before join), so the line table joins a pair-sized table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,14 @@ LINE_FEATURE_COLUMNS = [
     "order_date", "order_status", "item_status", "unit_price", *SEVEN_FEATURES, "fulfilled_binary",
 ]
 
+# The same lines for readers: with dates, customer, names and categories.
+LINE_EXPORT_COLUMNS = [
+    "order_item_id", "order_id", "item_id", "supplier_id", "quantity", "fulfilled_quantity", "fulfilled_date",
+    "customer_id", "order_date", "order_status", "item_status", "name", "category", "unit_price",
+    "item_failure_rate", "item_restock_weight", "name_supplier", "category_supplier", "supplier_failure_rate",
+    "supplier_fulfillment_weight", *STOCK_FEATURES, "fulfilled_binary",
+]
+
 
 def all_present(col: str) -> Column:
     """True when the group has no null in ``col``."""
@@ -44,11 +54,12 @@ def inventory_summary(history: DataFrame) -> DataFrame:
 
 
 def attach_levers(lines: DataFrame, items: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Add price and the four levers from the item and supplier masters (left joins)."""
-    item_cols = items.select("item_id", "unit_price",
+    """Add names, categories, price and the four levers from the item and supplier masters (left joins)."""
+    item_cols = items.select("item_id", "name", "category", "unit_price",
                              F.col("failure_rate").alias("item_failure_rate"),
                              F.col("restock_weight").alias("item_restock_weight"))
-    supplier_cols = suppliers.select("supplier_id",
+    supplier_cols = suppliers.select("supplier_id", F.col("name").alias("name_supplier"),
+                                     F.col("category").alias("category_supplier"),
                                      F.col("failure_rate").alias("supplier_failure_rate"),
                                      F.col("fulfillment_weight").alias("supplier_fulfillment_weight"))
     return lines.join(item_cols, "item_id", "left").join(supplier_cols, "supplier_id", "left")
@@ -62,13 +73,14 @@ def label_fulfilled(df: DataFrame) -> DataFrame:
 
 
 def line_features(lines: DataFrame, orders: DataFrame, items: DataFrame, suppliers: DataFrame,
-                  history: DataFrame, days: int = S.EXPIRY_DAYS, as_of: Column | None = None) -> DataFrame:
+                  history: DataFrame, days: int = S.EXPIRY_DAYS, as_of: Column | None = None,
+                  columns: Sequence[str] = tuple(LINE_FEATURE_COLUMNS)) -> DataFrame:
     """The settled-line modelling table, one row per line of finished outcome."""
     classified = classify_lines(line_details(lines, orders), settled_cutoff(orders, days, as_of))
     settled = classified.filter(F.col("item_status") != S.LINE_ONGOING)
     enriched = attach_levers(settled, items, suppliers)
     with_stock = enriched.join(inventory_summary(history), ["item_id", "supplier_id"], "left")
-    return label_fulfilled(with_stock).select(*LINE_FEATURE_COLUMNS)
+    return label_fulfilled(with_stock).select(*columns)
 
 
 def settled_pair_counts(lines: DataFrame, orders: DataFrame, items: DataFrame, suppliers: DataFrame,

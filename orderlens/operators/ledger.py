@@ -32,14 +32,17 @@ DEMAND = "demand"
 RESTOCK = "restock"
 
 
-def clean_movements(movements: DataFrame) -> DataFrame:
-    """Movements counted once per event id, kinds normalised, unusable rows dropped."""
-    kind = F.lower(F.trim(F.col("kind")))
-    return (distinct_rows(movements, "stock_movements")
-            .withColumn("kind", kind)
+def usable_movements(movements: DataFrame) -> DataFrame:
+    """Movements with their kind normalised, without those of another kind or of unknown quantity."""
+    return (movements.withColumn("kind", F.lower(F.trim(F.col("kind"))))
             .filter(F.col("kind").isin(DEMAND, RESTOCK) & F.col("quantity").isNotNull()))
 
 
+def clean_movements(movements: DataFrame) -> DataFrame:
+    """The usable movements, each event counted once."""
+    return usable_movements(distinct_rows(movements, "stock_movements"))
+
+
 LEDGER_COLUMNS = ["event_id", "item_id", "supplier_id", "timestamp", "kind", "quantity", "balance_after"]
 
 # Target number of a pair's movements per chunk; pairs with fewer form one chunk.

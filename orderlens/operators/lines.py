@@ -10,8 +10,8 @@ from orderlens.operators.orders import as_of_date
 
 
 def line_details(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every line with its order's date and stored status (left join)."""
-    return lines.join(orders.select("order_id", "order_date", "order_status"), "order_id", "left")
+    """Every line with its order's customer, date and stored status (left join)."""
+    return lines.join(orders.select("order_id", "customer_id", "order_date", "order_status"), "order_id", "left")
 
 
 def classify_lines(details: DataFrame, cutoff: Column) -> DataFrame:

@@ -13,10 +13,11 @@ from orderlens.sources.csv_io import write_csv_table
 from orderlens.tables import Tables
 
 
-def line_feature_frame(t: Tables) -> DataFrame:
+def line_feature_frame(t: Tables, columns=tuple(FE.LINE_FEATURE_COLUMNS)) -> DataFrame:
     """The settled-line table built from the operational tables (not persisted)."""
     return FE.line_features(t.distinct("order_lines"), t.distinct("order_headers"), t.distinct("products"),
-                            t.distinct("supplier_master"), t.distinct("stock_snapshots"), as_of=t.as_of())
+                            t.distinct("supplier_master"), t.distinct("stock_snapshots"), as_of=t.as_of(),
+                            columns=columns)
 
 
 def settled_pair_frame(t: Tables) -> DataFrame:
@@ -93,6 +94,27 @@ lf AS (SELECT d.order_item_id, d.order_id, d.item_id, d.supplier_id, d.quantity,
 LINE_FEATURE_TABLE_SQL = f"WITH {LINE_FEATURES_CTE} SELECT * FROM lf"
 
 
+def dashboard_line_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The settled lines with names, categories and customer, written as a table and as headed CSV."""
+    base = output_dir(spark, "dashboard-lines", out_dir)
+    table = materialize(line_feature_frame(open_tables(spark, tables_dir), FE.LINE_EXPORT_COLUMNS), "lines",
+                        f"{base}/parquet")
+    write_csv_table(table, f"{base}/csv")
+    return table
+
+
+DASHBOARD_LINE_EXPORT_SQL = f"""
+WITH {LINE_FEATURES_CTE}
+SELECT lf.order_item_id, lf.order_id, lf.item_id, lf.supplier_id, lf.quantity, lf.fulfilled_quantity,
+       l.fulfilled_date, o.customer_id, lf.order_date, lf.order_status, lf.item_status, p.name, p.category,
+       lf.unit_price, lf.item_failure_rate, lf.item_restock_weight, s.name AS name_supplier,
+       s.category AS category_supplier, lf.supplier_failure_rate, lf.supplier_fulfillment_weight,
+       lf.avg_quantity_on_hand, lf.avg_backlog, lf.stockouts, lf.fulfilled_binary
+FROM lf JOIN l ON lf.order_item_id = l.order_item_id LEFT JOIN o ON lf.order_id = o.order_id
+LEFT JOIN products p ON lf.item_id = p.item_id LEFT JOIN supplier_master s ON lf.supplier_id = s.supplier_id
+"""
+
+
 def order_feature_frame(t: Tables) -> DataFrame:
     return FE.order_features(line_feature_frame(t))
 
