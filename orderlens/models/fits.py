@@ -85,10 +85,17 @@ def fit_logit(df: DataFrame, label: str, features: Sequence[str], names: Sequenc
               weight: str | None = None, max_iter: int = 50) -> Fit:
     """Unpenalised binomial logit with an intercept; errors from the inverse Fisher information.
 
-    A row stands for ``weight`` equal ones where that column is given.  A fit
-    that has not converged after ``max_iter`` steps is an error.
+    A row stands for ``weight`` equal ones where that column is given.  The
+    solver's starting point depends on the weights and lies too far out if they
+    are large, so it gets them as shares of the largest, and errors and
+    deviances are scaled back.  A fit that has not converged after ``max_iter``
+    steps is an error.
     """
     names = list(names or features)
+    n, largest = None, 1.0
+    if weight:
+        n, largest = df.agg(F.sum(weight), F.max(weight).cast("double")).first()
+        df = df.withColumn(weight, F.col(weight) / largest)
     data = _assemble(df.withColumn(label, F.col(label).cast("double")), features)
     glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol=label, featuresCol="features",
                                       fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=1e-8)
@@ -100,11 +107,11 @@ def fit_logit(df: DataFrame, label: str, features: Sequence[str], names: Sequenc
         raise RuntimeError(f"logit of {label} did not converge in {max_iter} steps")
     k = len(features)
     est = [model.intercept] + list(model.coefficients)
-    se = list(s.coefficientStandardErrors)
-    zs = list(s.tValues)
+    se = [e / math.sqrt(largest) for e in s.coefficientStandardErrors]
+    zs = [z * math.sqrt(largest) for z in s.tValues]
     ps = [normal_two_sided_p(z) for z in zs]
-    n = int(df.agg(F.sum(weight)).first()[0]) if weight else int(s.numInstances)
-    metrics = {"null_deviance": float(s.nullDeviance), "residual_deviance": float(s.deviance),
+    n = int(n if weight else s.numInstances)
+    metrics = {"null_deviance": float(s.nullDeviance) * largest, "residual_deviance": float(s.deviance) * largest,
                "n_params": k + 1}
     metrics["aic"] = metrics["residual_deviance"] + 2 * metrics["n_params"]
     return Fit("logit", [INTERCEPT] + names, est, _intercept_first(se), _intercept_first(zs),

@@ -280,3 +280,15 @@ def test_approx_profile_ranks_within_tolerance(spark, small_dir):
             lo, hi = np.searchsorted(vals, v, "left") + 1, np.searchsorted(vals, v, "right")
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
         assert g.min <= g.q1 <= g.median <= g.q3 <= g.max
+
+
+def test_heavy_weights_change_only_the_errors(spark):
+    rows = spark.range(400).select(
+        (F.col("id") % 20).cast("double").alias("x"), F.when(F.col("id") % 7 < F.col("id") % 5, 1).otherwise(0).alias("y"),
+        F.lit(1).alias("one"), F.lit(10_000).alias("many"))
+    plain, heavy = M.fit_logit(rows, "y", ["x"], weight="one"), M.fit_logit(rows, "y", ["x"], weight="many")
+    beta, se = _numpy_logit(*[rows.toPandas()[c].to_numpy(float) for c in ("x", "y")])
+    np.testing.assert_allclose(plain.estimates, beta, rtol=1e-6)
+    np.testing.assert_allclose(heavy.estimates, beta, rtol=1e-6)
+    np.testing.assert_allclose(np.array(heavy.std_errors) * 100, se, rtol=1e-5)
+    assert (plain.n_rows, heavy.n_rows) == (400, 4_000_000)
