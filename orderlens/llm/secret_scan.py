@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,9 +28,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Bits per character from which a window counts as random, by the characters of its string.
 HEX_BITS, MIXED_CASE_BITS, ONE_CASE_BITS = 3.0, 3.7, 3.8
 #: Candidates that are no secrets: UUIDs, paths and compound names of plain words, placeholders.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[/_-]*[A-Za-z]*([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*"
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z]*([/_=-]++([A-Za-z]++|[0-9]++))*[/_=-]*"
                      r"|.*(example|placeholder|changeme|xxxx).*", re.IGNORECASE)
-_WEIGHTS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
+#: By count of a character; one more than the window holds, as a character enters before another leaves.
+_WEIGHTS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
 
 
 def random_from(string: str) -> float:
@@ -60,6 +62,17 @@ def random_spans(string: str, threshold: float) -> list[tuple[int, int]]:
     return spans
 
 
+def _merged(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The stretches that spans cover, in order and apart from each other."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret in code points, by start and then kind; null has none.
 
@@ -72,12 +85,14 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     known += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     known += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     found = list(known)
+    covered = _merged(known)
     for m in CANDIDATE.finditer(text):
         if m[0].isalpha() or ALLOWED.fullmatch(m[0]):
             continue
         for a, b in random_spans(m[0], random_from(m[0])):
             a, b = m.start() + a, m.start() + b
-            if not any(s < b and a < e for s, e, _ in known):
+            after = bisect_left(covered, (b,))  # the last stretch that starts before the window's end is the one before it
+            if not after or covered[after - 1][1] <= a:
                 found.append((a, b, "entropy"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
