@@ -29,6 +29,8 @@ from orderlens.llm.words import Words, split_words
 
 #: Odd multiplier of the phrase hash, a polynomial in the hashes of its words modulo 2**64.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: An id counts once for every so many characters of its text when blocks are cut.
+WEIGHED_CHARS = 1000
 SPANS_SCHEMA = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, kept binary"
 
 
@@ -59,6 +61,12 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _runs(keys: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The distinct keys of sorted ``keys``, and the packed phrases of each."""
+    kinds, first = np.unique(keys, return_index=True)
+    return kinds, [_pack(run) for run in np.split(phrases, first[1:])] if len(kinds) else []
+
+
 def _ordered(table: pa.Table) -> tuple[pa.Table, Words]:
     table = table.sort_by("doc_id").combine_chunks()
     texts = table["text"].chunk(0) if table["text"].num_chunks else pa.array([], pa.string())
@@ -70,11 +78,11 @@ def _earlier_parts(blocks: DataFrame, window: int, parts: int) -> DataFrame:
 
     def index(table: pa.Table) -> pa.Table:
         phrases = np.unique(phrase_hashes(split_words(table["text"].combine_chunks()), window)[0])
-        edges = np.searchsorted(phrases, (np.arange(1, parts, dtype=object) * 2**64 // parts).astype(np.uint64))
-        runs = [(k, run) for k, run in enumerate(np.split(phrases, edges)) if len(run)]
-        return pa.table({"part": pa.array([k for k, _ in runs], pa.int32()),
+        part = (phrases >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        kinds, runs = _runs(part.astype(np.int64), phrases)
+        return pa.table({"part": pa.array(kinds, pa.int32()),
                          "block": pa.array([table["block"][0].as_py()] * len(runs), pa.int32()),
-                         "phrases": pa.array([_pack(run) for _, run in runs], pa.binary())})
+                         "phrases": pa.array(runs, pa.binary())})
 
     def find(table: pa.Table) -> pa.Table:
         owners = table["block"].to_pylist()
@@ -84,9 +92,9 @@ def _earlier_parts(blocks: DataFrame, window: int, parts: int) -> DataFrame:
         phrases, owner = phrases[order], owner[order]
         repeated = np.concatenate(([False], phrases[1:] == phrases[:-1]))
         phrases, owner = phrases[repeated], owner[repeated]
-        found = [(b, phrases[owner == b]) for b in np.unique(owner).tolist()]
-        return pa.table({"block": pa.array([b for b, _ in found], pa.int32()),
-                         "phrases": pa.array([_pack(p) for _, p in found], pa.binary())})
+        order = np.argsort(owner, kind="stable")
+        found, runs = _runs(owner[order], phrases[order])
+        return pa.table({"block": pa.array(found, pa.int32()), "phrases": pa.array(runs, pa.binary())})
 
     return (blocks.groupBy("block").applyInArrow(index, "part int, block int, phrases binary")
             .groupBy("part").applyInArrow(find, "block int, phrases binary"))
@@ -101,17 +109,18 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     rows that repeat an id: neither has a smaller id.  Null text has no words;
     null ids are refused.  Phrases are equal when their 64-bit hashes are.
 
-    The driver holds one id per block.  Block size is set in characters and
-    counts on ids whose texts are not all long; a task holds one block.
+    A task holds one block: about ``block_chars`` characters, or one longer text.
+    Blocks are cut by text length, so a range of ids with long texts spreads over
+    more of them.  The driver holds one id per block.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    size, rows, nulls = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count(F.lit(1)),
-                                  F.count_if(F.col("doc_id").isNull())).first()
+    size, nulls = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if(F.col("doc_id").isNull())).first()
     if nulls:
         raise ValueError(f"{nulls} documents have no id")
     count = max(1, -(-size // block_chars))
-    edges = texts.agg(F.percentile_approx("doc_id", [k / count for k in range(1, count)], 100 * count)).first()[0] \
-        if count > 1 and rows else []
+    weighted = texts.select("doc_id", F.explode(F.sequence(F.lit(0), F.floor(F.length("text") / WEIGHED_CHARS))))
+    edges = weighted.agg(F.percentile_approx("doc_id", [k / count for k in range(1, count)], 100 * count)).first()[0] \
+        if count > 1 else []
     parts = max(1, -(-size // (5 * part_phrases)))  # a word and its space take five characters or more, mostly
 
     @F.pandas_udf("int")
