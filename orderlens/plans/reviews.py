@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import orders as O
+from orderlens.operators import replay as RP
 from orderlens.operators import reviews as RV
 from orderlens.plans.common import materialize, open_tables
 from orderlens.plans.inventory import STOCKOUT_EPISODES_SQL
@@ -32,6 +33,36 @@ SELECT *, CASE WHEN episodes = 0 THEN false ELSE reorder_point < daily_demand *
 """
 
 
+def restock_lever_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much demand each pair would leave unserved if restocks were half, one and a half times or twice as large."""
+    t = open_tables(spark, tables_dir)
+    moves = RP.chunked_movements(t.stock_movements, t.stock_levels, t.products)
+    return RP.restock_lever_replay(materialize(moves, "chunked-movements"))
+
+
+RESTOCK_LEVER_REPLAY_SQL = """
+WITH RECURSIVE
+m AS (SELECT DISTINCT event_id, "timestamp" AS ts, item_id, supplier_id, lower(trim(kind)) = 'demand' AS dem, quantity AS q
+      FROM stock_movements WHERE lower(trim(kind)) IN ('demand', 'restock') AND quantity IS NOT NULL),
+o AS (SELECT m.item_id, m.supplier_id, f.factor, dem,
+             CASE WHEN dem THEN q ELSE CAST(floor(f.tenfold * CAST(restock_weight AS DECIMAL(9, 2))) AS BIGINT) END AS q,
+             row_number() OVER (PARTITION BY m.item_id, m.supplier_id, f.factor ORDER BY ts, event_id) AS rn
+      FROM m JOIN products USING (item_id) CROSS JOIN (VALUES (0.5, 5), (1.0, 10), (1.5, 15), (2.0, 20)) f(factor, tenfold)),
+r AS (SELECT DISTINCT o.item_id, o.supplier_id, o.factor, CAST(0 AS BIGINT) AS rn, CAST(coalesce(quantity_on_hand, 0) AS BIGINT) AS b,
+             CAST(0 AS BIGINT) AS lost
+      FROM o LEFT JOIN stock_levels USING (item_id, supplier_id)
+      UNION ALL
+      SELECT o.item_id, o.supplier_id, o.factor, o.rn,
+             CASE WHEN dem THEN greatest(0, b - q) ELSE greatest(b, least(40, b + q)) END,
+             CASE WHEN dem THEN greatest(0, q - b) ELSE 0 END
+      FROM r JOIN o ON o.item_id = r.item_id AND o.supplier_id = r.supplier_id AND o.factor = r.factor AND o.rn = r.rn + 1)
+SELECT item_id, supplier_id, CAST(factor AS DOUBLE) AS factor, CAST(coalesce(sum(q) FILTER (WHERE dem), 0) AS BIGINT) AS demanded_units,
+       CAST(sum(lost) AS BIGINT) AS lost_units, count(*) FILTER (WHERE lost > 0) AS short_demands,
+       CAST(arg_max(b, rn) AS INTEGER) AS final_balance
+FROM r JOIN o USING (item_id, supplier_id, factor, rn) GROUP BY ALL
+"""
+
+
 def shipping_pick(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """The next k shipments to attempt: one short line each of k open orders, drawn at random."""
     t = open_tables(spark, tables_dir)
