@@ -27,9 +27,13 @@ WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 #: Bits per character from which a window counts as random, by the characters of its string.
 HEX_BITS, MIXED_CASE_BITS, ONE_CASE_BITS = 3.0, 3.7, 3.8
-#: Candidates that are no secrets: UUIDs, paths and compound names of plain words, placeholders.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z]*([/_=-]++([A-Za-z]++|[0-9]++))*[/_=-]*"
-                     r"|.*(example|placeholder|changeme|xxxx).*", re.IGNORECASE)
+#: Words in one case or capitalized, numbers and the signs between them.
+PLAIN = re.compile(r"[/_=+-]*+((?>[A-Za-z][a-z]*+|[A-Z]++|[0-9]++)([/_=+-]++|\Z))*+")
+#: Candidates that are no secrets: UUIDs, plain words, paths and compound names, placeholders.  Letters in mixed case
+#: count as a word if they are too few for a window.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+                     r"|(?>WORD)?+([/_=-]++(?>WORD|[0-9]++))*+[/_=-]*+|(?i:.*(example|placeholder|changeme|xxxx).*)"
+                     .replace("WORD", r"(?:[A-Za-z]{1,%d}+|[A-Za-z][a-z]*+|[A-Z]++)(?![A-Za-z])" % (WINDOW - 1)))
 #: By count of a character; one more than the window holds, as a character enters before another leaves.
 _WEIGHTS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
 
@@ -73,11 +77,23 @@ def _merged(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     return out
 
 
+def _outside(start: int, end: int, covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What remains of a span without the ``covered`` stretches, which are in order and apart."""
+    out = []
+    k = max(0, bisect_left(covered, (start,)) - 1)  # the stretch before may reach into the span
+    while k < len(covered) and covered[k][0] < end:
+        if start < covered[k][0]:
+            out.append((start, covered[k][0]))
+        start = max(start, covered[k][1])
+        k += 1
+    return [*out, (start, end)] if start < end else out
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret in code points, by start and then kind; null has none.
 
-    The known forms are found on their own, so they can overlap; random strings are
-    added only where no known form lies.
+    The known forms are found on their own, so they can overlap.  Of random strings,
+    the stretches outside known forms are added, unless only plain words remain.
     """
     if not text:
         return []
@@ -87,13 +103,12 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     found = list(known)
     covered = _merged(known)
     for m in CANDIDATE.finditer(text):
-        if m[0].isalpha() or ALLOWED.fullmatch(m[0]):
+        if ALLOWED.fullmatch(m[0]):
             continue
         for a, b in random_spans(m[0], random_from(m[0])):
             a, b = m.start() + a, m.start() + b
-            after = bisect_left(covered, (b,))  # the last stretch that starts before the window's end is the one before it
-            if not after or covered[after - 1][1] <= a:
-                found.append((a, b, "entropy"))
+            rest = _outside(a, b, covered)
+            found += [(c, d, "entropy") for c, d in rest if (c, d) == (a, b) or not PLAIN.fullmatch(text[c:d])]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
