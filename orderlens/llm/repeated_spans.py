@@ -1,42 +1,52 @@
-"""Passages repeated across documents, by relative Lempel-Ziv parsing against reference blocks.
+"""Passages repeated across documents, by factors that copy from earlier reference blocks.
 
 Documents are dealt in id order to blocks of bounded size, and each block is
-indexed by its phrases: the hashes of all runs of ``window`` words.  A document is
-parsed greedily against the blocks before it and the earlier documents of its
-own: a factor starts at the first phrase that is indexed, and grows word by word
-while the phrase that ends there is indexed too.  Where the source of a factor
-changes, the phrases across that boundary are looked up like any other, so a
-passage is found wherever its source lies.  Factors of ``window`` words or more are
-the duplicate spans.
-
-Parsing every document against every block in turn would take time with the
-square of the input.  Instead the index is split by phrase hash: each part tells
-a block which of its phrases an earlier block holds.  A block sends each phrase
-once, so a passage that a third of all documents share costs one entry a block.
+indexed by its phrases: the hashes of all runs of ``window`` words.  The index is
+split by phrase hash, and each part tells a block which of its phrases an earlier
+block holds, and which block held them last.  Parsing every document against every
+block in turn would take time with the square of the input.
+
+A factor starts at the first phrase with a source, and grows word by word while
+the next phrase has the same source.  Where the source changes, the phrases across
+that boundary have sources of their own, so a passage is found wherever it lies.
+The words that factors of ``window`` words or more cover are the duplicate spans.
+
+Each factor goes to its source block, where its words are compared with the words
+there.  A block is compared only with the last one before it that holds a phrase,
+so a passage that a third of all documents share costs each block one comparison.
+If a hash turns out to stand for different words, its phrases are looked up by the
+words themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import Words, split_words
+from orderlens.llm.storage import stored
+from orderlens.llm.words import Words, gather_runs, split_words, starts_of
 
 #: Odd multiplier of the phrase hash, a polynomial in the hashes of its words modulo 2**64.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: An id counts once for every so many characters of its text when blocks are cut.
 WEIGHED_CHARS = 1000
+#: Source of phrases that no earlier block holds.
+FIRST = -1
 SPANS_SCHEMA = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, kept binary"
+#: A row is a document, or a run of words to compare with those of block ``source``.
+PARSED_SCHEMA = SPANS_SCHEMA + ", source int, run string"
+SHARED_SCHEMA = "block int, phrases binary, sources binary, words string"
 
 
-def phrase_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+def phrase_hashes(words: Words, window: int, word_hash: Callable[[bytes], int]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each run of ``window`` words within a text, and the position of its first word."""
-    own = np.array([xxhash.xxh3_64_intdigest(w) for w in words.vocabulary.cast(pa.binary()).to_pylist()], np.uint64)
+    own = np.array([word_hash(w) for w in words.vocabulary.cast(pa.binary()).to_pylist()], np.uint64)
     each = own[words.codes] if len(own) else np.array([], np.uint64)
     n = max(0, len(each) - window + 1)
     hashes = np.zeros(n, np.uint64)
@@ -51,14 +61,23 @@ def phrase_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], first
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then their second bytes, and so on."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Sorted hashes as differences, byte by byte, which Spark's shuffle compression shortens."""
-    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return _planes(np.diff(values, prepend=np.uint64(0)))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
 
 
 def _runs(keys: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
@@ -73,11 +92,40 @@ def _ordered(table: pa.Table) -> tuple[pa.Table, Words]:
     return table, split_words(texts)
 
 
-def _earlier_parts(blocks: DataFrame, window: int, parts: int) -> DataFrame:
-    """Per block, its phrases that an earlier block holds (``block``, ``phrases``)."""
+def _like_first(words: Words, at: np.ndarray, first: np.ndarray, codes: np.ndarray, window: int) -> np.ndarray:
+    """Whether each phrase has the same words as the first one with its hash."""
+    same, other = np.ones(len(at), bool), at[first][codes]
+    for k in range(window):
+        same &= words.codes[at + k] == words.codes[other + k]
+    return same
+
+
+def _joined(words: Words, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The words of each stretch, joined by spaces."""
+    bounds = np.column_stack((begin, end)).ravel()
+    codes = gather_runs(words.codes, bounds, np.arange(0, len(bounds), 2)) if len(begin) else np.array([], np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(starts_of(end - begin), pa.int32()), words.vocabulary.take(pa.array(codes)))
+    return pc.binary_join(lists, " ")
+
+
+def _factors(places: np.ndarray, sources: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and source of each run of neighbouring phrases with one source."""
+    order = np.argsort(places)
+    places, sources = places[order], sources[order]
+    new = np.ones(len(places), bool)
+    new[1:] = (np.diff(places) != 1) | (np.diff(sources) != 0)
+    return places[new], places[np.roll(new, -1)] + window, sources[new]
+
+
+def _shared_phrases(blocks: DataFrame, window: int, parts: int, word_hash: Callable[[bytes], int]) -> DataFrame:
+    """Per block, its phrases that other blocks hold too, with their ``sources``.
+
+    A source is twice the number after the last block before it that holds the
+    phrase (0 if there is none), and one more if a later block holds it.
+    """
 
     def index(table: pa.Table) -> pa.Table:
-        phrases = np.unique(phrase_hashes(split_words(table["text"].combine_chunks()), window)[0])
+        phrases = np.unique(phrase_hashes(split_words(table["text"].combine_chunks()), window, word_hash)[0])
         part = (phrases >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         kinds, runs = _runs(part.astype(np.int64), phrases)
         return pa.table({"part": pa.array(kinds, pa.int32()),
@@ -87,31 +135,70 @@ def _earlier_parts(blocks: DataFrame, window: int, parts: int) -> DataFrame:
     def find(table: pa.Table) -> pa.Table:
         owners = table["block"].to_pylist()
         runs = [_unpack(p) for p in table["phrases"].to_pylist()]
-        phrases, owner = np.concatenate(runs), np.repeat(owners, list(map(len, runs)))
+        phrases, owner = np.concatenate(runs), np.repeat(np.array(owners, np.int32), list(map(len, runs)))
         order = np.lexsort((owner, phrases))
         phrases, owner = phrases[order], owner[order]
-        repeated = np.concatenate(([False], phrases[1:] == phrases[:-1]))
-        phrases, owner = phrases[repeated], owner[repeated]
-        order = np.argsort(owner, kind="stable")
-        found, runs = _runs(owner[order], phrases[order])
-        return pa.table({"block": pa.array(found, pa.int32()), "phrases": pa.array(runs, pa.binary())})
+        again = phrases[1:] == phrases[:-1]
+        later, held_later = np.concatenate(([False], again)), np.concatenate((again, [False]))
+        source = (2 * (np.where(later, np.roll(owner, 1), FIRST) + 1) + held_later).astype(np.int32)
+        shared = np.flatnonzero(later | held_later)
+        shared = shared[np.argsort(owner[shared], kind="stable")]
+        found, runs = _runs(owner[shared], phrases[shared])
+        cuts = np.searchsorted(owner[shared], found[1:])
+        sources = [_planes(s) for s in np.split(source[shared], cuts)] if len(found) else []
+        return pa.table({"block": pa.array(found, pa.int32()), "phrases": pa.array(runs, pa.binary()),
+                         "sources": pa.array(sources, pa.binary()), "words": pa.nulls(len(found), pa.string())})
 
     return (blocks.groupBy("block").applyInArrow(index, "part int, block int, phrases binary")
-            .groupBy("part").applyInArrow(find, "block int, phrases binary"))
+            .groupBy("part").applyInArrow(find, SHARED_SCHEMA))
+
+
+def _ambiguous_phrases(runs: DataFrame, window: int, word_hash: Callable[[bytes], int]) -> np.ndarray:
+    """Hashes that stand for different words among the runs of one source."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        words = split_words(table["run"].combine_chunks())
+        phrases, at = phrase_hashes(words, window, word_hash)
+        _, first, codes = np.unique(phrases, return_index=True, return_inverse=True)
+        other = np.unique(phrases[~_like_first(words, at, first, codes, window)])
+        return pa.table({"phrase": pa.array(other.view(np.int64))})
+
+    found = runs.groupBy("source").applyInArrow(compare, "phrase long").distinct().collect()
+    return np.array(sorted(r.phrase for r in found), np.int64).view(np.uint64)
+
+
+def _shared_words(blocks: DataFrame, window: int, ambiguous: np.ndarray, word_hash: Callable[[bytes], int]) -> DataFrame:
+    """Per block, the words of its ambiguous phrases that an earlier block holds."""
+
+    def listed(table: pa.Table) -> pa.Table:
+        words = split_words(table["text"].combine_chunks())
+        phrases, at = phrase_hashes(words, window, word_hash)
+        at = at[np.isin(phrases, ambiguous)]
+        own = _joined(words, at, at + window).unique()
+        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(own), pa.int32()), "words": own})
+
+    rows = blocks.groupBy("block").applyInArrow(listed, "block int, words string")
+    least = F.min("block").over(Window.partitionBy("words"))
+    nothing = F.lit(None).cast("binary")
+    return (rows.withColumn("least", least).filter("block > least")
+            .select("block", nothing.alias("phrases"), nothing.alias("sources"), "words"))
 
 
 def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 5_000_000, part_phrases: int = 2_000_000) -> DataFrame:
+                   block_chars: int = 5_000_000, part_phrases: int = 2_000_000,
+                   word_hash: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> DataFrame:
     """Per document: ``n_words``, the duplicate ``spans`` (words, end exclusive) and the ``kept`` words joined by spaces.
 
     A word goes if a run of ``window`` words that covers it also starts in a
     document with a smaller id.  Repeats within one document stay, and so do
     rows that repeat an id: neither has a smaller id.  Null text has no words;
-    null ids are refused.  Phrases are equal when their 64-bit hashes are.
+    null ids are refused.  Phrases are equal when their words are; ``word_hash``
+    (64 bits) only finds them.
 
     A task holds one block: about ``block_chars`` characters, or one longer text.
     Blocks are cut by text length, so a range of ids with long texts spreads over
-    more of them.  The driver holds one id per block.
+    more of them.  The driver holds one id per block, and the hashes that stand for
+    different words.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size, nulls = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if(F.col("doc_id").isNull())).first()
@@ -128,28 +215,65 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
         import pandas as pd
         return pd.Series(np.searchsorted(np.array(edges, np.int64), ids.to_numpy(), "left").astype(np.int32))
 
-    def parse(texts: pa.Table, earlier: pa.Table) -> pa.Table:
-        table, words = _ordered(texts)
-        if not table.num_rows:
-            return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()),
-                             "spans": pa.array([], SPANS_TYPE), "kept": pa.array([], pa.binary())})
-        ids = table["doc_id"].to_numpy()
-        phrases, at = phrase_hashes(words, window)
-        owner = np.repeat(ids, np.diff(words.starts))[at]
-        distinct, first, codes = np.unique(phrases, return_index=True, return_inverse=True)
-        known = np.zeros(len(distinct), bool)
-        for data in earlier["phrases"].to_pylist():
-            known[np.searchsorted(distinct, _unpack(data))] = True
-        indexed = known[codes] | (owner[first][codes] < owner)
-        change = np.zeros(len(words.codes) + 1, np.int32)
-        np.add.at(change, at[indexed], 1)
-        np.add.at(change, at[indexed] + window, -1)
-        covered = np.cumsum(change[:-1]) > 0
-        return _spans(ids, words, covered)
+    def parser(ambiguous: np.ndarray | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        """Without ``ambiguous`` hashes, equal hashes count as equal words, and the runs to compare are returned too."""
+
+        def parse(texts: pa.Table, shared: pa.Table) -> pa.Table:
+            table, words = _ordered(texts)
+            ids = table["doc_id"].to_numpy()
+            phrases, at = phrase_hashes(words, window, word_hash)
+            owner = np.repeat(ids, np.diff(words.starts))[at]
+            distinct, first, codes = np.unique(phrases, return_index=True, return_inverse=True)
+            source = np.zeros(len(distinct), np.int32)
+            by_hash = shared.filter(pc.is_valid(shared["phrases"]))
+            for data, sources in zip(by_hash["phrases"].to_pylist(), by_hash["sources"].to_pylist(), strict=True):
+                source[np.searchsorted(distinct, _unpack(data))] = _from_planes(sources, np.int32)
+            source, held_later = (source >> 1) - 1, source % 2 == 1
+            known, runs = source > FIRST, None
+            if ambiguous is None:
+                runs = _to_compare(words, at, first, codes, source, held_later,
+                                   table["block"][0].as_py(), window)
+            else:
+                earlier, own, places = set(shared["words"].drop_null().to_pylist()), {}, np.flatnonzero(np.isin(phrases, ambiguous))
+                for i, run in zip(places.tolist(), _joined(words, at[places], at[places] + window).to_pylist(), strict=True):
+                    codes[i], _ = own.setdefault(run, (len(distinct) + len(own), i))
+                first = np.concatenate((first, np.array([i for _, i in own.values()], np.int64)))
+                known = np.concatenate((known, np.array([run in earlier for run in own], bool)))
+            indexed = known[codes] | (owner[first][codes] < owner)
+            change = np.zeros(len(words.codes) + 1, np.int32)
+            np.add.at(change, at[indexed], 1)
+            np.add.at(change, at[indexed] + window, -1)
+            covered = np.cumsum(change[:-1]) > 0
+            found = _spans(ids, words, covered)
+            found = found.append_column("source", pa.nulls(len(found), pa.int32())).append_column("run", pa.nulls(len(found), pa.string()))
+            return found if runs is None else pa.concat_tables([found, runs], promote_options="default").select(found.column_names)
+
+        return parse
+
+    def parsed(shared: DataFrame, ambiguous: np.ndarray | None = None) -> DataFrame:
+        return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(parser(ambiguous), PARSED_SCHEMA)
 
     blocks = texts.select(block_of("doc_id").alias("block"), "doc_id", "text")
-    earlier = _earlier_parts(blocks, window, parts)
-    return blocks.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(parse, SPANS_SCHEMA)
+    shared = _shared_phrases(blocks, window, parts, word_hash)
+    found = stored(parsed(shared), "parsed-blocks")
+    ambiguous = _ambiguous_phrases(found.filter("source is not null"), window, word_hash)
+    if len(ambiguous):
+        found = parsed(shared.unionByName(_shared_words(blocks, window, ambiguous, word_hash)), ambiguous)
+    return found.filter("source is null").select("doc_id", "n_words", "spans", "kept")
+
+
+def _to_compare(words: Words, at: np.ndarray, first: np.ndarray, codes: np.ndarray, source: np.ndarray,
+                held_later: np.ndarray, block: int, window: int) -> pa.Table:
+    """Factors for their source blocks, and for the own block what others compare with and what differs within it."""
+    places = at[first]
+    known = source > FIRST
+    other = np.flatnonzero(~_like_first(words, at, first, codes, window))
+    differing = np.unique(np.concatenate((at[other], places[codes[other]])))
+    parts = [_factors(places[known], source[known], window),
+             _factors(places[held_later], np.full(held_later.sum(), block, np.int32), window),
+             (differing, differing + window, np.full(len(differing), block, np.int32))]
+    begin, end, to = (np.concatenate(p) for p in zip(*parts, strict=True))
+    return pa.table({"source": pa.array(to, pa.int32()), "run": _joined(words, begin, end)})
 
 
 SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
