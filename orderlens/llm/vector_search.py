@@ -170,7 +170,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 5, i
                 chosen[:, 0], chosen[:, 2:] = True, False
                 yield _rows(part, lists, chosen)
 
-    postings = stored(rows.select("id", "vector").mapInArrow(post, LISTED_SCHEMA), "posting-lists")
+    postings = stored(rows.select("id", "vector").distinct().mapInArrow(post, LISTED_SCHEMA), "posting-lists")
     members = {r.list: r["count"] for r in postings.groupBy("list").count().collect()}
     held = np.array([members.get(k, 0) for k in range(len(index.centroids))])
 
