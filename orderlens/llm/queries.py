@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.byte_bpe import decode_documents, encode_documents
 from orderlens.llm.exact_dedup import exact_duplicates
+from orderlens.llm.importance import resample
 from orderlens.llm.language import fit_languages, language_of
+from orderlens.llm.main_text import main_text
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.repeated_spans import repeated_spans
 from orderlens.llm.secret_scan import secrets_of
@@ -118,3 +120,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = pack_documents(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), end_id=0, length=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "padded_length")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page, without the furniture of its site."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like those of the benchmark."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return resample(_documents(spark, tables_dir), benchmark, share=0.1, min_words=20, max_words=1, buckets=10_000, seed=2024)
