@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.encoding import piece_encoder, split_before_spaces
+from orderlens.llm.encoding import binary_runs, piece_encoder, split_before_spaces
 from orderlens.llm.storage import stored
+from orderlens.llm.words import starts_of
 
 TOKENS_SCHEMA = "part int, part_start long, doc_id long, doc_tokens long, ids binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -31,13 +32,13 @@ def tokenize_partitions(docs: DataFrame, tokenizer_file: str, end_id: int, id_co
         if encoder.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the packed ids have 16 bits; this vocabulary needs more")
         for batch in batches:
-            rows = [ids.astype("<u2").tobytes() for ids in encoder.encode(batch["text"], end_id)]
-            counts = np.fromiter(map(len, rows), np.int64, len(rows)) // 2
-            before = seen + np.cumsum(counts) - counts
-            seen += int(counts.sum())
-            yield pa.RecordBatch.from_arrays(
-                [batch["part"], pa.array(before), batch["doc_id"], pa.array(counts), pa.array(rows, pa.binary())],
-                names=["part", "part_start", "doc_id", "doc_tokens", "ids"])
+            for part in encoder.encode(batch["text"], end_id):
+                size = part.last - part.first
+                yield pa.RecordBatch.from_arrays(
+                    [batch["part"].slice(part.first, size), pa.array(seen + part.starts[:-1]),
+                     batch["doc_id"].slice(part.first, size), pa.array(np.diff(part.starts)), part.as_binary("<u2")],
+                    names=["part", "part_start", "doc_id", "doc_tokens", "ids"])
+                seen += len(part.ids)
 
     texts = docs.select(F.spark_partition_id().alias("part"), F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
@@ -66,20 +67,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for part, before, doc_id, count, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                begin, ids = bases[part] + before, np.frombuffer(raw, "<u2").astype("<u4")
-                at = 0
-                while at < count:
-                    sequence, offset = divmod(begin + at, length)
-                    size = min(length - offset, count - at)
-                    out.append((doc_id, at, size, count, sequence, offset, short if sequence == last else length,
-                                ids[at:at + size].tobytes()))
-                    at += size
-            kinds = [pa.int64()] * 7 + [pa.binary()]
+            part, before, count = (batch[c].to_numpy() for c in ("part", "part_start", "doc_tokens"))
+            own, place = np.unique(part, return_inverse=True)
+            begin = np.array([bases[p] for p in own.tolist()], np.int64)[place] + before
+            first = begin // length
+            pieces = (begin + count - 1) // length - first + 1
+            row = np.repeat(np.arange(len(count)), pieces)
+            sequence = first[row] + np.arange(len(row)) - starts_of(pieces)[:-1][row]
+            at = np.maximum(sequence * length, begin[row])  # global place of each piece's first token
+            size = np.minimum((sequence + 1) * length, begin[row] + count[row]) - at
+            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u2").astype("<u4")
+            columns = [at - begin[row], size, count[row], sequence, at % length, np.where(sequence == last, short, length)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)] if out else
-                [pa.array([], k) for k in kinds],
+                [batch["doc_id"].take(pa.array(row)), *map(pa.array, columns), binary_runs(ids, starts_of(size))],
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "padded_length", "ids"])
 
     return tokens.mapInArrow(cut, PIECES_SCHEMA)

@@ -51,16 +51,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 if batch["doc_id"].null_count:
                     raise ValueError("a document has no id")
                 ids.append(batch["doc_id"].to_numpy())
-                for tokens in encoder.encode(batch["text"], end_id):
-                    counts.append(len(tokens))
-                    out.write(tokens.astype(width).tobytes())
-        offsets = starts_of(np.array(counts, np.int64))
+                for part in encoder.encode(batch["text"], end_id):
+                    counts.append(np.diff(part.starts))
+                    out.write(part.ids.astype(width).tobytes())
+        offsets = starts_of(np.concatenate([*counts, np.array([], np.int64)]))
         for kind, values in (("offsets", offsets.astype("<u8")), ("ids", np.concatenate([*ids, np.array([], "<i8")]))):
             with files.open_output_stream(f"{own}.{kind}") as out:
                 out.write(values.astype(values.dtype if kind == "offsets" else "<i8").tobytes())
         for kind in ("tokens", "offsets", "ids"):
             files.move(f"{own}.{kind}", f"{name}.{kind}")
-        yield pa.RecordBatch.from_pydict({"shard": [f"{task.partitionId():06d}"], "documents": [len(counts)],
+        yield pa.RecordBatch.from_pydict({"shard": [f"{task.partitionId():06d}"], "documents": [len(offsets) - 1],
                                           "tokens": [int(offsets[-1])], "dtype": [width]})
 
     files, root = _open_folder(folder)
