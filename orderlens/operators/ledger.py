@@ -2,26 +2,31 @@
 
 Demand takes units down to zero at most; a restock adds units up to the
 40-unit cap but never lowers stock already above it.  The balance is a fold,
-not a sum, so it is computed in three parallel steps:
-
-1. While a pair's balance is above the cap (only possible from opening
-   stock), restocks change nothing and demand subtracts, so the balance is
-   the opening stock minus a running total of demand.
-2. Once inside 0..cap, every movement is ``b -> clamp(b + d, 0, cap)``.
-   Such clamps compose into another clamp ``(D, L, H)``, so each contiguous
-   chunk of a pair's movements is reduced to one clamp, the chunks' entry
-   balances follow from folding those few clamps, and each chunk then
-   replays its own rows from its entry balance.
+not a sum, so it is computed by composing functions:
+
+1. While a pair's balance is above the cap (from opening stock), restocks change
+   nothing and demand subtracts, so the balance is the opening stock minus a
+   running total of demand.
+2. Once inside 0..cap, every movement is ``b -> min(max(b + add, low), high)``, and
+   such clamps compose into another one.  A pair's movements are cut into
+   chunks by time, and each movement gets the composition of its chunk up to itself, by
+   doubling over arrays.  The last of each chunk are composed in turn, which
+   gives the balance that every chunk starts with.
 3. Chunk width adapts to the pair's volume, so a best-selling pair spreads
-   over many tasks.  The folds run over Arrow batches of hash-partitioned,
-   sorted rows with one Python loop per partition, not one call per group.
+   over many tasks.
+
+Demand of less than nothing is a return, which can lift stock above the cap at any
+time.  Pairs with returns are followed movement by movement.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.scan import running_sum
@@ -49,77 +54,80 @@ LEDGER_COLUMNS = ["event_id", "item_id", "supplier_id", "timestamp", "kind", "qu
 CHUNK_ROWS = 100_000
 
 
-def _fold_chunks(cap: int):
-    """Per sorted (pair, chunk) run: the composed clamp (D, L, H) of its movements."""
-    def fold(batches):
-        key, d_total, lo, hi = None, 0, 0, cap
-        out = {"item_id": [], "supplier_id": [], "_chunk": [], "D": [], "L": [], "H": []}
-
-        def emit():
-            out["item_id"].append(key[0])
-            out["supplier_id"].append(key[1])
-            out["_chunk"].append(key[2])
-            out["D"].append(d_total)
-            out["L"].append(lo)
-            out["H"].append(hi)
-
-        for pdf in batches:
-            items, sups = pdf["item_id"].to_numpy(), pdf["supplier_id"].to_numpy()
-            chunks, deltas = pdf["_chunk"].to_numpy(), pdf["d"].to_numpy()
-            for i in range(len(pdf)):
-                k = (int(items[i]), int(sups[i]), int(chunks[i]))
-                if k != key:
-                    if key is not None:
-                        emit()
-                    key, d_total, lo, hi = k, 0, 0, cap
-                d = int(deltas[i])
-                d_total += d
-                lo = min(max(lo + d, 0), cap)
-                hi = min(max(hi + d, 0), cap)
-        if key is not None:
-            emit()
-        yield pd.DataFrame(out)
-    return fold
-
-
-def _entries(batches):
-    """Per pair, sorted by chunk: each chunk's entry balance from the chunk clamps."""
-    pair, b = None, 0
-    out = {"item_id": [], "supplier_id": [], "_chunk": [], "entry": []}
-    for pdf in batches:
-        cols = [pdf[c].to_numpy() for c in ("item_id", "supplier_id", "_chunk", "D", "L", "H", "entry0")]
-        for i in range(len(pdf)):
-            p = (int(cols[0][i]), int(cols[1][i]))
-            if p != pair:
-                pair, b = p, int(cols[6][i])
-            out["item_id"].append(p[0])
-            out["supplier_id"].append(p[1])
-            out["_chunk"].append(int(cols[2][i]))
-            out["entry"].append(b)
-            b = min(max(b + int(cols[3][i]), int(cols[4][i])), int(cols[5][i]))
-    yield pd.DataFrame(out)
-
-
-def _replay(cap: int):
-    """Per sorted (pair, chunk) run: the balance after each movement from the chunk's entry."""
-    def replay(batches):
-        key, b = None, 0
-        for pdf in batches:
-            items, sups = pdf["item_id"].to_numpy(), pdf["supplier_id"].to_numpy()
-            chunks, deltas, entry = pdf["_chunk"].to_numpy(), pdf["d"].to_numpy(), pdf["entry"].to_numpy()
-            out = np.empty(len(pdf), dtype="int64")
-            for i in range(len(pdf)):
-                k = (int(items[i]), int(sups[i]), int(chunks[i]))
-                if k != key:
-                    key, b = k, int(entry[i])
-                b = min(max(b + int(deltas[i]), 0), cap)
-                out[i] = b
-            yield pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "balance_after": out})
-    return replay
+class Clamps(NamedTuple):
+    """Functions ``b -> min(max(b + add, low), high)``, one per row."""
+
+    add: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def then(self, after: Clamps) -> Clamps:
+        low, high = (np.minimum(np.maximum(edge + after.add, after.low), after.high) for edge in (self.low, self.high))
+        return Clamps(self.add + after.add, low, high)
+
+    def at(self, rows: np.ndarray | slice) -> Clamps:
+        return Clamps(*(c[rows] for c in self))
+
+
+def running_clamps(steps: Clamps, new_run: np.ndarray) -> Clamps:
+    """For each row, the composition of its run's steps up to it."""
+    found, place = Clamps(*(c.copy() for c in steps)), np.arange(len(new_run))
+    since = place - np.maximum.accumulate(np.where(new_run, place, 0))
+    reach = 1
+    while reach <= since.max(initial=0):
+        rows = np.flatnonzero(since >= reach)
+        for column, value in zip(found, found.at(rows - reach).then(found.at(rows)), strict=True):
+            column[rows] = value
+        reach *= 2
+    return found
+
+
+def _compose(keys: Sequence[str], cap: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces ``add, low, high`` of sorted rows by their composition from the start of the run of equal ``keys``.
+
+    Rows with ``returns`` get their balance in ``exact``, as long as one row's run goes on.
+    """
+    def followed(batch: pa.RecordBatch, key_of: np.ndarray, balance: int) -> tuple[pa.Array, int]:
+        rows = np.flatnonzero(batch["returns"].to_numpy(zero_copy_only=False)).tolist()
+        out: list[int | None] = [None] * batch.num_rows
+        add, demand, opening = (batch[c].to_pylist() if rows else [] for c in ("add", "demand", "entry0"))
+        for i in rows:
+            if key_of[i]:
+                balance = opening[i]
+            balance = max(0, balance + add[i]) if demand[i] else max(balance, min(cap, balance + add[i]))
+            out[i] = balance
+        return pa.array(out, pa.int64()), balance
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, before, balance = None, None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            columns = [batch[k].to_numpy() for k in keys]
+            new_run = np.ones(batch.num_rows, bool)
+            new_run[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+            steps = Clamps(*(batch[c].to_numpy().copy() for c in Clamps._fields))
+            goes_on = [c[0] for c in columns] == run
+            if goes_on:
+                for column, value in zip(steps, before.then(steps.at(slice(0, 1))), strict=True):
+                    column[0] = value[0]
+            found = running_clamps(steps, new_run)
+            run, before = [c[-1] for c in columns], found.at(slice(-1, None))
+            changed = {c: pa.array(v) for c, v in zip(Clamps._fields, found, strict=True)}
+            if "returns" in batch.schema.names:
+                new_run[0] = not goes_on
+                changed["exact"], balance = followed(batch, new_run, balance)
+            yield pa.RecordBatch.from_pydict({c: changed.get(c, batch[c]) for c in batch.schema.names})
+
+    return compose
+
+
+def _clamped(balance: Column) -> Column:
+    return F.least(F.greatest(balance + F.col("add"), F.col("low")), F.col("high"))
 
 
 def _sorted_runs(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Co-locate each key's rows and sort them, for a per-partition fold in Python."""
+    """Co-locate each key's rows and sort them, for the composition within partitions."""
     return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
@@ -133,43 +141,40 @@ def stock_ledger(movements: DataFrame, stock: DataFrame, cap: int = MAX_QUANTITY
     many movements spreads over many tasks while a quiet pair is one chunk.
     """
     moves = clean_movements(movements)
-    opening = stock.select(*PAIR, F.coalesce("quantity_on_hand", F.lit(0)).alias("_b0"))
+    demand, quantity = F.col("kind") == DEMAND, F.col("quantity").cast("long")
+    opening = stock.select(*PAIR, F.coalesce("quantity_on_hand", F.lit(0)).cast("long").alias("_b0"))
     ts_us = F.unix_micros(F.col("timestamp").cast("timestamp"))
-    spans = (moves.groupBy(*PAIR)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts_us).alias("_t0"), F.max(ts_us).alias("_t1"))
-             .withColumn("_width", F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1)
-                                                               / F.ceil(F.col("_n") / F.lit(chunk_rows))))))
-    m = (moves.join(opening, PAIR, "left").join(spans, PAIR, "inner")
-         .withColumn("_b0", F.coalesce("_b0", F.lit(0)).cast("long"))
-         .withColumn("d", F.when(F.col("kind") == DEMAND, -F.col("quantity")).otherwise(F.col("quantity"))
-                     .cast("long"))
-         .withColumn("_dem", F.when(F.col("kind") == DEMAND, F.col("quantity")).otherwise(F.lit(0)).cast("long"))
+    returns = F.max(demand & (quantity < 0))
+    pieces = F.when(returns, 1).otherwise(F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows)))
+    spans = (moves.groupBy(*PAIR).agg(returns.alias("returns"), F.min(ts_us).alias("_t0"),
+                                      F.ceil((F.max(ts_us) - F.min(ts_us) + 1) / pieces).alias("_width"))
+             .join(opening, PAIR, "left").withColumn("_b0", F.coalesce("_b0", F.lit(0))))
+    m = (moves.join(spans, PAIR)
+         .withColumn("add", F.when(demand, -quantity).otherwise(F.greatest(quantity, F.lit(0))))
          .withColumn("_chunk", F.floor((ts_us - F.col("_t0")) / F.col("_width")).cast("long")))
     # Only pairs opening above the cap need the running demand total; every other
     # pair starts inside 0..cap with its opening balance.
-    high = running_sum(m.filter(F.col("_b0") > cap), PAIR, [F.col("timestamp"), F.col("event_id")],
-                       ["_chunk"], "_dem", "_cumdem")
+    above_cap = (F.col("_b0") > cap) & ~F.col("returns")
+    taken = m.filter(above_cap).withColumn("_dem", F.when(demand, quantity).otherwise(0))
+    high = running_sum(taken, PAIR, [F.col("timestamp"), F.col("event_id")], ["_chunk"], "_dem", "_cumdem")
     before = F.col("_b0") - (F.col("_cumdem") - F.col("_dem"))
-    high = high.withColumn("_above", before > cap)
-    phase_a = high.filter(F.col("_above")).select(
-        "event_id", F.greatest(F.lit(0), F.col("_b0") - F.col("_cumdem")).alias("balance_after"))
-    high_b = high.filter(~F.col("_above")).withColumn("_entry", before)
-    low_b = m.filter(F.col("_b0") <= cap).withColumn("_entry", F.col("_b0"))
-    cols = [*PAIR, "_chunk", "timestamp", "event_id", "d", "_entry"]
-    phase_b = high_b.select(*cols).unionByName(low_b.select(*cols))
-    entry0 = phase_b.groupBy(*PAIR).agg(F.greatest(F.lit(0), F.max("_entry")).alias("entry0"))
-    run_cols = [*PAIR, "_chunk"]
-    clamps = _sorted_runs(phase_b.select(*run_cols, "timestamp", "event_id", "d"), run_cols,
-                          ["timestamp", "event_id"]).mapInPandas(
-        _fold_chunks(cap), "item_id long, supplier_id long, _chunk long, D long, L long, H long")
-    entries = _sorted_runs(clamps.join(entry0, PAIR, "inner"), PAIR, ["_chunk"]).mapInPandas(
-        _entries, "item_id long, supplier_id long, _chunk long, entry long")
-    replayed = _sorted_runs(phase_b.select(*run_cols, "timestamp", "event_id", "d").join(entries, run_cols, "inner"),
-                            run_cols, ["timestamp", "event_id"]).mapInPandas(
-        _replay(cap), "event_id long, balance_after long")
-    balances = phase_a.unionByName(replayed)
-    return (moves.join(balances, "event_id", "inner")
-            .select(*LEDGER_COLUMNS[:-1], F.col("balance_after").cast("int").alias("balance_after")))
+    still_above = high.filter(before > cap).withColumn(
+        "balance_after", F.greatest(F.lit(0), F.col("_b0") - F.col("_cumdem")).cast("int"))
+    kept, run = LEDGER_COLUMNS[:-1], [*PAIR, "_chunk"]
+    steps = [*kept, "_chunk", "returns", "add", F.when(demand, 0).otherwise(-2**40).cast("long").alias("low"), F.lit(cap).cast("long").alias("high"),
+             demand.alias("demand"), F.lit(None).cast("long").alias("exact")]
+    inside = (high.filter(before <= cap).select(*steps, F.greatest(before, F.lit(0)).alias("entry0"))
+              .unionByName(m.filter(~above_cap).select(*steps, F.col("_b0").alias("entry0"))))
+    composed = _sorted_runs(inside, run, ["timestamp", "event_id"]).mapInArrow(_compose(run, cap), inside.schema)
+    last = F.max_by(F.struct(*Clamps._fields), F.struct("timestamp", "event_id"))
+    chunks = (composed.groupBy(*run).agg(last.alias("f"), F.max("entry0").alias("entry0"))
+              .select(*run, "f.*", "entry0"))
+    in_order = Window.partitionBy(*PAIR).orderBy("_chunk")
+    start = F.max("entry0").over(Window.partitionBy(*PAIR))
+    entries = (_sorted_runs(chunks, PAIR, ["_chunk"]).mapInArrow(_compose(PAIR, cap), chunks.schema)
+               .select(*run, F.coalesce(F.lag(_clamped(start)).over(in_order), start).alias("_entry")))
+    balance = F.coalesce("exact", _clamped(F.col("_entry"))).cast("int").alias("balance_after")
+    return composed.join(entries, run).select(*kept, balance).unionByName(still_above.select(*LEDGER_COLUMNS))
 
 
 def final_balances(ledger: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -173,6 +174,19 @@ def test_ledger_small_chunks_match_brute_force(spark, small_dir):
     assert got == _brute_ledger(moves.toPandas(), stock.toPandas())
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 7, 100_000])
+def test_ledger_of_odd_movements_matches_brute_force(spark, chunk_rows):
+    # Made-up movements with equal times, returns, and opening stock above the cap, below zero, null or missing.
+    rng, t0 = np.random.default_rng(3), dt.datetime(2024, 1, 1)
+    rows = [(i, t0 + dt.timedelta(hours=int(rng.integers(0, 300))), int(rng.integers(1, 8)), 1,
+             ["demand", "restock", " Demand"][int(rng.integers(0, 3))], int(rng.integers(0 if i % 7 else -9, 12))) for i in range(900)]
+    moves = spark.createDataFrame([r for r in rows if r[2] in (6, 7) or r[5] >= 0], STOCK_MOVEMENTS)
+    stock = spark.createDataFrame([(item, 1, on_hand, 5, None) for item, on_hand in
+                                   [(1, 95), (2, -4), (3, None), (4, 41), (5, 20), (6, 60)]], STOCK_LEVELS)
+    got = {r.event_id: r.balance_after for r in LG.stock_ledger(moves, stock, chunk_rows=chunk_rows).collect()}
+    assert got == _brute_ledger(moves.toPandas(), stock.toPandas())
+
+
 def test_assign_suppliers_spreads_evenly(spark):
     # Made-up requests: 4,000 orders of one item with three eligible suppliers.
     items = spark.createDataFrame([(1, "Toys"), (2, "Food")], "item_id long, category string")
