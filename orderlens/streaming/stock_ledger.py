@@ -1,110 +1,77 @@
 """Live stock per pair from the movement stream.
 
-Movements are de-duplicated by event id within the watermark, their kinds
-normalised, and joined to the static stock table for opening balances.  A
-state function per pair buffers movements until the watermark passes them
-and then applies them in (timestamp, event_id) order with the ledger's clamps.
-Each batch's updated balances are written to their own batch folder (rewritten
-if the batch is replayed); ``current_balances`` gives each pair's latest update.
-
-A movement behind the watermark changes every balance after it, so the returned
-balances replay the durable log, which also applies movements still waiting.
+State is a table of balances per pair and day, the *checkpoints*.  A micro-batch
+takes each pair back to its balance before the pair's earliest new movement, and
+applies the stored movements from that day on in (timestamp, event_id) order.  So a
+movement counts at its own place however late it comes, movements in order replay a day
+at most, and no pair's movements are ever held together.
+
+Each batch adds the balances that it changed to the published updates;
+``current_balances`` gives each pair's latest.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.operators.inventory import MAX_QUANTITY, PAIR
-from orderlens.operators.ledger import DEMAND, RESTOCK, final_balances, stock_ledger
-from orderlens.streaming.common import append_log, event_time, finish, read_log, table_stream
-from orderlens.tables import read_table
+from orderlens.operators.ledger import stock_ledger, usable_movements
+from orderlens.streaming.common import BatchTable, each_batch, finish, months_of, table_stream, unseen
+from orderlens.tables import SCHEMAS, read_table
 
 TABLE = "stock_movements"
+BALANCE_SCHEMA = "item_id long, supplier_id long, balance int, movements long, last_event_time timestamp_ntz"
+
+
+class StockTables:
+    """The movements, balances per day and published balances under one folder."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.log = BatchTable(spark, f"{out_dir}/log", SCHEMAS[TABLE])
+        self.daily = BatchTable(spark, f"{out_dir}/daily", f"{BALANCE_SCHEMA}, day date")
+        self.updates = BatchTable(spark, f"{out_dir}/updates", BALANCE_SCHEMA)
+
+    def apply(self, batch: DataFrame, stock: DataFrame, cap: int, batch_id: int) -> None:
+        """Store the new movements of a micro-batch and all balances that they change."""
+        usable = usable_movements(batch)
+        months = months_of(usable.select(F.trunc("timestamp", "month").alias("month")))
+        new = unseen(usable, self.log.read(before=batch_id, months=months), ["event_id"])
+        self.log.write(new, F.col("timestamp"), batch_id)
+        since = (self.log.read(only=batch_id).groupBy(*PAIR).agg(F.to_date(F.min("timestamp")).alias("since")))
+        day = F.to_date("timestamp")
+        later = (self.log.read(before=batch_id + 1).filter(F.col("month") >= F.lit(min(months, default=None)))
+                 .join(since, PAIR).filter(day >= F.col("since")).select(*SCHEMAS[TABLE].names))
+        known = (self.daily.read(before=batch_id).join(since, PAIR).filter(F.col("day") < F.col("since"))
+                 .groupBy(*PAIR).agg(F.max_by(F.struct("balance", "movements"), F.struct("day", "batch")).alias("before")))
+        start = (since.join(known, PAIR, "left").join(stock.select(*PAIR, "quantity_on_hand"), PAIR, "left")
+                 .select(*PAIR, F.coalesce("before.balance", "quantity_on_hand").alias("quantity_on_hand"),
+                         F.coalesce("before.movements", F.lit(0)).alias("before")))
+        last = F.max_by("balance_after", F.struct("timestamp", "event_id"))
+        so_far = F.sum("n").over(Window.partitionBy(*PAIR).orderBy("day"))
+        daily = (stock_ledger(later, start, cap).groupBy(*PAIR, day.alias("day"))
+                 .agg(last.alias("balance"), F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("last_event_time"))
+                 .join(start.select(*PAIR, "before"), PAIR)
+                 .withColumn("movements", F.col("before") + so_far))
+        self.daily.write(daily, F.col("day"), batch_id)
+        latest = F.max_by(F.struct("balance", "movements", "last_event_time"), F.col("day")).alias("u")
+        changed = self.daily.read(only=batch_id).groupBy(*PAIR).agg(latest).select(*PAIR, "u.*")
+        self.updates.write(changed, F.col("last_event_time"), batch_id)
 
-OUTPUT_SCHEMA = "item_id long, supplier_id long, balance long, movements long, last_event_us long"
-STATE_SCHEMA = ("balance long, movements long, last_event_us long, "
-                "pending_ts array<long>, pending_id array<long>, pending_d array<long>")
-
-
-def _apply(cap: int):
-    def step(key, pdfs, state):
-        item_id, supplier_id = key
-        frames = [p for p in pdfs]
-        if item_id is None or supplier_id is None:
-            return
-        if state.exists:
-            balance, movements, last_us, p_ts, p_id, p_d = state.get
-            p_ts, p_id, p_d = list(p_ts or []), list(p_id or []), list(p_d or [])
-        else:
-            balance, movements, last_us, p_ts, p_id, p_d = None, 0, None, [], [], []
-        for pdf in frames:
-            if balance is None and len(pdf):
-                balance = int(pdf["b0"].iloc[0])
-            p_ts += [int(v) for v in pdf["ts_us"]]
-            p_id += [int(v) for v in pdf["event_id"]]
-            p_d += [int(v) for v in pdf["d"]]
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        order = sorted(range(len(p_ts)), key=lambda i: (p_ts[i], p_id[i]))
-        ready = [i for i in order if p_ts[i] <= wm_us]
-        waiting = [i for i in order if p_ts[i] > wm_us]
-        for i in ready:
-            d = p_d[i]
-            balance = max(0, balance + d) if d < 0 else max(balance, min(cap, balance + d))
-            movements += 1
-            last_us = p_ts[i]
-        p_ts, p_id, p_d = [p_ts[i] for i in waiting], [p_id[i] for i in waiting], [p_d[i] for i in waiting]
-        state.update((balance, movements, last_us, p_ts, p_id, p_d))
-        if p_ts:
-            state.setTimeoutTimestamp(max(min(p_ts) // 1000, state.getCurrentWatermarkMs() + 1))
-        if ready:
-            yield pd.DataFrame({"item_id": [item_id], "supplier_id": [supplier_id], "balance": [balance],
-                                "movements": [movements], "last_event_us": [last_us]})
-    return step
-
-
-def normalized(stream: DataFrame, stock: DataFrame, delay: str) -> DataFrame:
-    """De-duplicated, normalised movements with the pair's opening balance."""
-    moves = (stream.withColumn("event_time", event_time())
-             .withWatermark("event_time", delay)
-             .dropDuplicatesWithinWatermark(["event_id"])
-             .withColumn("kind", F.lower(F.trim(F.col("kind"))))
-             .filter(F.col("kind").isin(DEMAND, RESTOCK) & F.col("quantity").isNotNull()))
-    opening = stock.select(*PAIR, F.coalesce("quantity_on_hand", F.lit(0)).cast("long").alias("b0"))
-    return (moves.join(opening, PAIR, "left")
-            .select(*PAIR, "event_time", "event_id",
-                    F.unix_micros("event_time").alias("ts_us"),
-                    F.when(F.col("kind") == DEMAND, -F.col("quantity")).otherwise(F.col("quantity"))
-                    .cast("long").alias("d"),
-                    F.coalesce("b0", F.lit(0)).cast("long").alias("b0")))
 
+def current_balances(updates: DataFrame) -> DataFrame:
+    """Per pair: its balance after all movements so far, their number and the last one's time."""
+    latest = F.max_by(F.struct("balance", "movements", "last_event_time"), F.col("batch")).alias("u")
+    return updates.groupBy(*PAIR).agg(latest).select(*PAIR, "u.*")
 
-def track_stock(spark: SparkSession, source: str, stock_dir: str, out_dir: str, delay: str = "3 days",
-                cap: int = MAX_QUANTITY, max_files: int | None = None) -> DataFrame:
-    """Run the ledger stream over the input that is there; return the balances after all of it."""
-    stock = read_table(spark, stock_dir, "stock_levels")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:09d}")
-
-    moves = normalized(table_stream(spark, source, TABLE, max_files), stock, delay)
-    balances = (moves.groupBy(*PAIR)
-                .applyInPandasWithState(_apply(cap), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-                                        GroupStateTimeout.EventTimeTimeout)
-                .writeStream.outputMode("update").foreachBatch(write_batch)
-                .option("checkpointLocation", f"{out_dir}/checkpoints/ledger")
-                .trigger(availableNow=True).start())
-    finish(append_log(spark, source, TABLE, out_dir, max_files), balances)
-    ledger = stock_ledger(read_log(spark, TABLE, out_dir), stock, cap)
-    return final_balances(ledger).select(*PAIR, "balance", "movements", "last_event_time")
 
+def track_stock(spark: SparkSession, source: str, stock_dir: str, out_dir: str, cap: int = MAX_QUANTITY,
+                max_files: int | None = None) -> DataFrame:
+    """Run the ledger stream over the input that is there; return the published balances.
 
-def current_balances(updates: DataFrame) -> DataFrame:
-    """Latest update per pair: its balance, movements applied and last event time."""
-    latest = F.max_by(F.struct("balance", "movements", "last_event_us"), F.col("movements"))
-    return (updates.groupBy(*PAIR).agg(latest.alias("u"))
-            .select(*PAIR, F.col("u.balance").cast("int").alias("balance"), F.col("u.movements").alias("movements"),
-                    F.timestamp_micros("u.last_event_us").cast("timestamp_ntz").alias("last_event_time")))
+    A later run with the same ``out_dir`` reads only new input.
+    """
+    stock, tables = read_table(spark, stock_dir, "stock_levels"), StockTables(spark, out_dir)
+    finish(each_batch(table_stream(spark, source, TABLE, max_files),
+                      lambda batch, batch_id: tables.apply(batch, stock, cap, batch_id), f"{out_dir}/checkpoints/ledger"))
+    return current_balances(tables.updates.read())

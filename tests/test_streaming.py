@@ -6,6 +6,7 @@ micro-batch, and a rerun on the same folders must neither lose nor repeat rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from rowcheck import assert_rows_match, duck_for, rows_of_duck, rows_of_spark
 from orderlens.operators import ledger as LG
+from orderlens.operators.reviews import order_status_history
 from orderlens.plans import reports as PR
 from orderlens.plans import streams as ST
 from orderlens.streaming import attempt_windows as AW
 from orderlens.streaming import order_status as OS
 from orderlens.streaming import stock_ledger as SL
-from orderlens.tables import read_table
+from orderlens.tables import SCHEMAS, Tables, read_table
 
 
 def _split(spark, folder: str, name: str, parts: int) -> str:
@@ -54,7 +56,7 @@ def test_attempt_windows_multi_batch_and_restart(spark, small_dir):
     counts = {r.failure_reason: r.attempts for r in PR.attempt_outcome_counts(spark, small_dir).collect()}
     assert totals == counts
     assert first.count() == again.count()
-    log = spark.read.parquet(f"{out}/log")
+    log = spark.read.parquet(f"{out}/log").select(*AW.ATTEMPT_COLUMNS)
     arrived = read_table(spark, small_dir, "shipment_attempts")
     assert log.count() == arrived.count() and log.exceptAll(arrived).isEmpty()
 
@@ -71,11 +73,63 @@ def test_order_status_stream_multi_batch(spark, small_dir):
     out = tempfile.mkdtemp(prefix="orderlens-os-")
     got = rows_of_spark(OS.track_orders(spark, source, small_dir, out, max_files=1))
     assert_rows_match(got, rows_of_duck(duck_for(small_dir), ST.STREAM_ORDER_STATUS_SQL))
-    events = spark.read.parquet(f"{out}/events")
-    assert {"expired", "partial - expired"} <= {r.order_status for r in events.filter("expired").collect()}
-    with_lines = read_table(spark, small_dir, "order_lines").join(
-        read_table(spark, small_dir, "order_headers"), "order_id", "left_semi").select("order_id").distinct()
-    assert events.select("order_id").distinct().count() == with_lines.count()
+    events = OS.current_events(spark.read.parquet(f"{out}/events"))
+    t = Tables(spark, small_dir)
+    with_lines = t.distinct("order_headers").join(t.order_lines, "order_id", "left_semi")
+    history = order_status_history(with_lines, t.distinct("order_lines"), t.distinct("shipment_attempts"), t.as_of())
+    assert_rows_match(rows_of_spark(events), rows_of_spark(history))
+
+
+def test_late_shipments_correct_the_events_sent(spark):
+    # Made-up orders: one line of 4 units each; the attempts come in three runs, out of order.
+    day, root = dt.datetime(2024, 1, 1), tempfile.mkdtemp(prefix="orderlens-late-")
+    orders = [(i, 1, (day + dt.timedelta(days=d)).date(), None) for i, d in ((1, 0), (2, 0), (3, 5), (4, 40), (5, 41))]
+    spark.createDataFrame([*orders, (6, 1, None, None)], SCHEMAS["order_headers"]).write.parquet(f"{root}/order_headers.parquet")
+    spark.createDataFrame([(i, i, 1, 1, 4, 0, None) for i in range(1, 7)],
+                          SCHEMAS["order_lines"]).write.parquet(f"{root}/order_lines.parquet")
+
+    def attempt(order, hours, units):
+        return (order, 1, 1, 4, 0, units, True, None, day + dt.timedelta(hours=hours))
+
+    runs = [[attempt(1, 50, 2), attempt(2, 60, 4), attempt(4, 970, 1)], [attempt(1, 20, 2), attempt(2, 30, 1), attempt(1, 50, 2)],
+            [attempt(3, 130, 4), attempt(3, 900, 4), attempt(2, 30, -1), attempt(9, 1, 1)]]
+    seen, sent = [], 0
+    for run in runs:
+        seen += run
+        spark.createDataFrame(run, SCHEMAS["shipment_attempts"]).coalesce(1).write.mode("append").parquet(f"{root}/shipment_attempts.parquet")
+        got = OS.track_orders(spark, root, root, f"{root}/out")
+        events = spark.read.parquet(f"{root}/out/events")
+        assert events.count() > sent
+        sent = events.count()
+        t = Tables(spark, root)
+        log = spark.createDataFrame(seen, SCHEMAS["shipment_attempts"]).distinct()
+        history = order_status_history(t.order_headers, t.order_lines, log, t.as_of())
+        assert_rows_match(rows_of_spark(OS.current_events(events)), rows_of_spark(history))
+        latest = events.groupBy("order_id").agg(F.max_by("order_status", F.struct("batch", "changed_at")))
+        assert_rows_match(rows_of_spark(latest), rows_of_spark(got.filter("order_id < 6").select("order_id", "order_status")))
+    assert {r.order_id: (r.units_shipped, r.order_status) for r in got.collect()} == {
+        1: (4, "fulfilled"), 2: (4, "fulfilled"), 3: (4, "fulfilled"), 4: (1, "unfulfilled"), 5: (0, "unfulfilled"), 6: (0, "unfulfilled")}
+
+
+def test_late_movements_correct_the_published_balances(spark):
+    # Made-up movements of two pairs; those of later runs belong before the earlier ones.
+    day, root = dt.datetime(2024, 3, 30), tempfile.mkdtemp(prefix="orderlens-late-")
+    stock = spark.createDataFrame([(1, 1, 14, 5, None), (2, 1, 60, 5, None)], SCHEMAS["stock_levels"])
+    stock.write.parquet(f"{root}/stock_levels.parquet")
+    runs = [[(1, 48, 1, "demand", 3), (2, 50, 1, "restock", 40), (3, 10, 2, "demand", 5)], [(4, 1, 1, "demand", 10), (2, 50, 1, "restock", 40)],
+            [(5, 49, 1, "demand", 9), (6, 2, 2, "restock", 9), (7, 90, 1, "demand", 6)], [(8, 60, 1, "lost", 1)]]
+    seen = []
+    for run in runs:
+        rows = [(e, day + dt.timedelta(hours=h), item, 1, kind, n) for e, h, item, kind, n in run]
+        seen += rows
+        new = spark.createDataFrame(rows, SCHEMAS["stock_movements"]).coalesce(1)
+        new.write.mode("append").parquet(f"{root}/stock_movements.parquet")
+        got = SL.track_stock(spark, root, root, f"{root}/out")
+        want = LG.final_balances(LG.stock_ledger(spark.createDataFrame(seen, SCHEMAS["stock_movements"]), stock))
+        assert_rows_match(rows_of_spark(got), rows_of_spark(want.select(*got.columns)))
+        assert_rows_match(rows_of_spark(SL.current_balances(spark.read.parquet(f"{root}/out/updates"))), rows_of_spark(got))
+    last = spark.read.parquet(f"{root}/out/updates").filter("batch = 2 and item_id = 1")
+    assert last.count() == 1
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
