@@ -1,8 +1,13 @@
 """Random forests with impurity and permutation importances on a hashed holdout.
 
-The holdout is chosen by a hash of the seed and the row key, so it does not
-depend on partitioning.  Training input is hash-partitioned by the key and
-sorted within partitions, which fixes the bootstrap draws for a given seed
+Training rows are dealt by hash to disjoint shards.  Each shard grows its share of
+the trees, so every row is used at any size, and the driver only holds the trees
+of one shard at a time.  The shards' predictions of the holdout are written and summed.
+
+A row stands for one key.  Classifiers take how many cases of the key have each
+label, so cases that share all features need one row together.  The holdout is chosen by a hash of the
+seed and the key, so it does not depend on partitioning.  Training input is hash-partitioned by
+the key and sorted within partitions, which fixes the bootstrap draws for a given seed
 and partition count.  Permuting a feature shifts its values by one place
 along a hash order inside hash buckets (a random cyclic shift per bucket),
 so no task holds the whole holdout.
@@ -11,19 +16,23 @@ so no task holds the whole holdout.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.hashing import uniform
+from orderlens.session import scratch_path
 
 HOLDOUT_SHARE = 0.2
 # Deep trees grow with the rows they are fitted on and are held by the Spark driver.
-MAX_FIT_ROWS = 50_000
+SHARD_ROWS = 50_000
 
 
 def split_holdout(df: DataFrame, key: str, seed: int, share: float = HOLDOUT_SHARE):
@@ -73,14 +82,23 @@ IMPORTANCE_SCHEMA = {
 }
 
 
-def forest_importance(df: DataFrame, label: str, features: Sequence[str], key: str, kind: str,
-                      seed: int = 42, num_trees: int = 500, max_depth: int = 30,
-                      features_per_split: str = "2", partitions: int | None = None,
-                      max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+def _training_rows(df: DataFrame, kind: str, target: str | tuple[str, str]) -> DataFrame:
+    """One row per key with its label, or for classifiers one for each label that occurs, weighted by its cases."""
+    if kind == "regressor":
+        return df.withColumn("_label", F.col(target)).withColumn("_weight", F.lit(1.0))
+    labels = F.array(*[F.struct(F.lit(float(label)).alias("_label"), F.col(c).cast("double").alias("_weight"))
+                       for label, c in enumerate(target)])
+    return df.select("*", F.inline(labels)).filter("_weight > 0")
+
+
+def forest_importance(df: DataFrame, target: str | tuple[str, str], features: Sequence[str], key: str, kind: str,
+                      seed: int = 42, num_trees: int = 500, max_depth: int = 30, features_per_split: str = "2",
+                      partitions: int | None = None, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Fit a forest on the training share and rank the features.
 
-    The trees are fitted on about ``max_fit_rows`` training rows at most, chosen
-    by a hash of the key; the whole holdout is scored.
+    ``target`` is the regressor's label column, or the classifier's columns of cases
+    with label 0 and 1.  There are as many shards as keep each to about ``shard_rows`` rows, but no
+    more than trees.
 
     Classifier: importance by impurity, permutation loss in held-out
     accuracy.  Regressor: impurity importance and the relative rise in
@@ -88,35 +106,47 @@ def forest_importance(df: DataFrame, label: str, features: Sequence[str], key: s
     """
     spark = df.sparkSession
     train, hold = split_holdout(df, key, seed)
-    share = max_fit_rows / max(1, train.count())
-    train = train.filter(uniform(seed, key, salt="fit") < share)
-    est_cls = RandomForestClassifier if kind == "classifier" else RandomForestRegressor
-    est = est_cls(labelCol=label, featuresCol="features", numTrees=num_trees, maxDepth=max_depth,
-                  featureSubsetStrategy=features_per_split, seed=seed, subsamplingRate=1.0,
-                  bootstrap=True, minInstancesPerNode=1, maxBins=64, cacheNodeIds=True)
-    model = est.fit(_prepared(train, features, key, partitions))
+    shards = min(num_trees, max(1, -(-train.count() // shard_rows)))
+    shard = F.floor(uniform(seed, key, salt="shard") * shards)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-
-    def score(frame: DataFrame) -> float:
-        pred = model.transform(assembler.transform(frame))
-        if kind == "classifier":
-            return float(pred.agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0])
-        return float(pred.agg(F.avg(F.pow(F.col("prediction") - F.col(label), 2))).first()[0])
-
-    base = score(hold)
-    imp = model.featureImportances.toArray()
-    rows = []
-    for i, f in enumerate(features):
-        perm = score(permute(hold, f, key, seed))
-        change = base - perm if kind == "classifier" else (perm - base) / base if base else None
-        rows.append([f, float(imp[i]), change])
+    forms = {"": hold} | {f: permute(hold, f, key, seed) for f in features}
+    scored = reduce(DataFrame.unionByName, [assembler.transform(rows).select(
+        F.lit(name).alias("form"), F.col(key).alias("_key"), "features") for name, rows in forms.items()])
+    scored_path = scratch_path(spark, "forest-holdout")
+    scored.write.parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    impurity, votes_path = np.zeros(len(features)), scratch_path(spark, "forest-votes")
+    for i in range(shards):
+        trees = (i + 1) * num_trees // shards - i * num_trees // shards
+        kind_of = RandomForestClassifier if kind == "classifier" else RandomForestRegressor
+        model = kind_of(labelCol="_label", weightCol="_weight", featuresCol="features", numTrees=trees, maxDepth=max_depth,
+                        featureSubsetStrategy=features_per_split, seed=seed + i, subsamplingRate=1.0, bootstrap=True,
+                        minInstancesPerNode=1, maxBins=64, cacheNodeIds=True).fit(
+            _prepared(_training_rows(train.filter(shard == i), kind, target), features, key, partitions))
+        impurity += trees * model.featureImportances.toArray()
+        raw = vector_to_array("rawPrediction")
+        vote = raw[1] - raw[0] if kind == "classifier" else F.col("prediction") * trees / num_trees
+        model.transform(scored).select("form", "_key", vote.alias("vote")).write.mode("append").parquet(votes_path)
+    votes = spark.read.parquet(votes_path).groupBy("form", "_key").agg(F.sum("vote").alias("vote"))
+    cases = hold.select(F.col(key).alias("_key"), *([target] if kind == "regressor" else target))
+    if kind == "classifier":
+        zeros, ones = (F.col(c) for c in target)
+        score = F.sum(F.when(F.col("vote") > 0, ones).otherwise(zeros)) / F.sum(zeros + ones)
+    else:
+        score = F.avg(F.pow(F.col("vote") - F.col(target), 2))
+    scores = {r.form: float(r.score) for r in votes.join(cases, "_key").groupBy("form").agg(score.alias("score")).collect()}
+    base = scores.get("")
+    if base is None:
+        raise ValueError("no rows are held out; the forest needs more keys")
+    shares = impurity / impurity.sum() if impurity.any() else impurity
     if kind == "classifier":
-        order = sorted(range(len(rows)), key=lambda i: -rows[i][1])
-        extra = base
+        change = [base - scores[f] for f in features]
+        order, extra = sorted(range(len(features)), key=lambda i: -shares[i]), base
     else:
-        order = sorted(range(len(rows)), key=lambda i: -(rows[i][2] or 0.0))
-        var = float(hold.agg(F.var_pop(label)).first()[0] or 0.0)
+        change = [(scores[f] - base) / base if base else None for f in features]
+        order = sorted(range(len(features)), key=lambda i: -(change[i] or 0.0))
+        var = float(hold.agg(F.var_pop(target)).first()[0] or 0.0)
         extra = 1.0 - base / var if var > 0 else None
-    ranks = {idx: r + 1 for r, idx in enumerate(order)}
-    out = [(r[0], r[1], r[2], ranks[i], extra) for i, r in enumerate(rows)]
+    ranks = {index: rank + 1 for rank, index in enumerate(order)}
+    out = [(f, float(shares[i]), change[i], ranks[i], extra) for i, f in enumerate(features)]
     return spark.createDataFrame(out, IMPORTANCE_SCHEMA[kind])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,37 +44,83 @@ LOESS_SCHEMA = T.StructType([T.StructField("point_no", T.IntegerType()), T.Struc
                              T.StructField("fitted", T.DoubleType())])
 
 
-def loess_curve(df: DataFrame, x: str, y: str, span: float = 0.75, n_points: int = 80,
-                n_bins: int = 8192) -> DataFrame:
+#: Bandwidths tried for each curve point in one pass over the data.
+BANDWIDTHS = 256
+
+
+def _summed(df: DataFrame, width: int, values: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over all rows (x, y) of ``values``, which gives ``width`` numbers for each curve point."""
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(values(b["x"].to_numpy(), b["y"].to_numpy()) for b in batches if b.num_rows)
+        if np.ndim(total):
+            flat = total.ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(float))], names=["place", "v"])
+
+    rows = df.mapInArrow(partial, "place long, v double").groupBy("place").agg(F.sum("v").alias("v")).toPandas()
+    return rows.sort_values("place")["v"].to_numpy().reshape(-1, width)
+
+
+def _reaches(points: DataFrame, at: np.ndarray, nearest: int, far: float) -> np.ndarray:
+    """Distance from each of ``at`` to its ``nearest``-th point, found by narrowing an interval until it is tight."""
+    low, high = np.zeros(len(at)), np.full(len(at), far)
+    share = np.arange(BANDWIDTHS) / (BANDWIDTHS - 1)
+    while True:
+        tried = low[:, None] + (high - low)[:, None] * share
+
+        def within(x: np.ndarray, y: np.ndarray, tried: np.ndarray = tried) -> np.ndarray:
+            x = np.sort(x)
+            return np.searchsorted(x, at[:, None] + tried, "right") - np.searchsorted(x, at[:, None] - tried, "left")
+
+        enough = _summed(points, BANDWIDTHS, within) >= nearest
+        enough[:, -1] = True
+        first = enough.argmax(axis=1)
+        rows = np.arange(len(at))
+        low, high = tried[rows, np.maximum(first - 1, 0)], tried[rows, first]
+        if np.all(high - low <= 1e-9 * high):
+            return high
+
+
+def loess_curve(df: DataFrame, x: str, y: str, span: float = 0.75, n_points: int = 80) -> DataFrame:
     """Local quadratic smooth with tricube weights at evenly spaced x values.
 
-    The points are first summed into ``n_bins`` equal bins of x, each standing
-    at its mean x, so a bin's points move by less than its width.  The
-    bandwidth at a grid value reaches its floor(span * n)-th nearest point.
-    ``fitted`` is null where no point lies within the bandwidth, as when
-    most of them have the grid value itself.
+    The bandwidth at a curve point reaches its floor(span * n)-th nearest point.  Every
+    pass sums over all points at once for all curve points, so the fits are exact and the driver
+    holds a few numbers for each.  ``fitted`` is null where no point lies within
+    the bandwidth, as when most of them have the curve point's own x.
     """
     spark = df.sparkSession
-    pts = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+    points = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    lo, hi = pts.agg(F.min("x"), F.max("x")).first()
-    if lo is None:
+    lo, hi, n = points.agg(F.min("x"), F.max("x"), F.count(F.lit(1))).first()
+    if not n:
         return spark.createDataFrame([], LOESS_SCHEMA)
-    width = (hi - lo) / n_bins or 1.0
-    bins = (pts.groupBy(F.floor((F.col("x") - lo) / width).alias("bin"))
-            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("n")).toPandas())
-    at, mean_y, count = (bins[c].to_numpy(float) for c in ("x", "y", "n"))
-    nearest = max(1, math.floor(span * count.sum()))
+    at = np.linspace(lo, hi, n_points)
+    reach = _reaches(points, at, max(1, math.floor(span * n)), hi - lo)[:, None]
+
+    def weights(x: np.ndarray) -> np.ndarray:
+        near = np.abs(x - at[:, None]) / np.where(reach > 0, reach, 1)
+        return np.where((near < 1) & (reach > 0), (1 - np.minimum(near, 1) ** 3) ** 3, 0)
+
+    def spread(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        w, u = weights(x), x - at[:, None]
+        return np.column_stack([w.sum(axis=1), (w * u).sum(axis=1), (w * u * u).sum(axis=1)])
+
+    total, first, second = _summed(points, 3, spread).T
+    there = total > 0
+    mean = first / np.where(there, total, 1)
+    scale = np.sqrt(np.maximum(second / np.where(there, total, 1) - mean ** 2, 0))
+    scale[scale == 0] = 1
+
+    def moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        w, z = weights(x), (x - at[:, None] - mean[:, None]) / scale[:, None]
+        powers = [w * z ** k for k in range(5)]
+        return np.column_stack([p.sum(axis=1) for p in (*powers, *(p * y for p in powers[:3]))])
+
     rows = []
-    for i, x0 in enumerate(np.linspace(lo, hi, n_points)):
-        distance = np.abs(at - x0)
-        order = np.argsort(distance)
-        reach = distance[order][np.searchsorted(np.cumsum(count[order]), nearest)]
-        near = distance < reach
+    for i, m in enumerate(_summed(points, 8, moments)):
         fitted = None
-        if near.any():
-            root = np.sqrt(count[near] * (1 - (distance[near] / reach) ** 3) ** 3)
-            terms = np.vander(at[near] - x0, 3, increasing=True)
-            fitted = float(np.linalg.lstsq(terms * root[:, None], mean_y[near] * root, rcond=None)[0][0])
-        rows.append((i + 1, float(x0), fitted))
+        if there[i]:
+            terms = np.linalg.lstsq(m[np.add.outer(range(3), range(3))], m[5:], rcond=None)[0]
+            fitted = float(terms @ (-mean[i] / scale[i]) ** np.arange(3))
+        rows.append((i + 1, float(at[i]), fitted))
     return spark.createDataFrame(rows, LOESS_SCHEMA)

@@ -22,10 +22,6 @@ from orderlens.plans.features import ORDER_FEATURES_CTE, line_feature_frame, set
 ORDER_TERMS = ["total_stockouts", "avg_quantity_on_hand", "avg_backlog"]
 
 
-def _line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(line_feature_frame(open_tables(spark, tables_dir)), "line-features")
-
-
 def _order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(FE.order_features(line_feature_frame(open_tables(spark, tables_dir))), "order-features")
 
@@ -221,11 +217,17 @@ def loess_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_forest_importance(spark: SparkSession, tables_dir: str, seed: int = 42, num_trees: int = 500,
                            max_depth: int = 30) -> DataFrame:
-    """Random-forest classifier of the line label on the seven features, with importances."""
-    lines = _line_table(spark, tables_dir)
-    rows = M.complete_rows(lines, ["fulfilled_binary", *FE.SEVEN_FEATURES], keep=["order_item_id"])
-    return RF.forest_importance(rows, "fulfilled_binary", FE.SEVEN_FEATURES, "order_item_id", "classifier",
-                                seed=seed, num_trees=num_trees, max_depth=max_depth)
+    """Random-forest classifier of the line label on the seven features, with importances.
+
+    All features are those of the line's pair, so it is fitted on each pair's lines by label.
+    """
+    lines = M.complete_rows(settled_pair_frame(open_tables(spark, tables_dir)), ["fulfilled_binary", *FE.SEVEN_FEATURES],
+                            keep=["item_id", "supplier_id", "n_lines"])
+    pairs = lines.groupBy(F.xxhash64("item_id", "supplier_id").alias("_pair_key"), *FE.SEVEN_FEATURES).agg(
+        *[F.sum(F.when(F.col("fulfilled_binary") == label, F.col("n_lines")).otherwise(0)).alias(name)
+          for label, name in enumerate(("short", "fulfilled"))])
+    return RF.forest_importance(materialize(pairs, "pair-labels"), ("short", "fulfilled"), FE.SEVEN_FEATURES, "_pair_key",
+                                "classifier", seed=seed, num_trees=num_trees, max_depth=max_depth)
 
 
 def stock_forest_importance(spark: SparkSession, tables_dir: str, seed: int = 42, num_trees: int = 500,

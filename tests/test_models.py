@@ -116,10 +116,12 @@ def _exact_loess(x, y, x0, span):
     d = np.abs(x - x0)
     h = np.sort(d)[q - 1]
     w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0)
-    u = x - x0
+    mean = np.average(x, weights=w)
+    scale = np.sqrt(np.average((x - mean) ** 2, weights=w))
+    u, u0 = (x - mean) / scale, (x0 - mean) / scale  # far from the points, powers of the distance are too alike
     a = np.column_stack([np.ones(n), u, u * u])
     beta = np.linalg.lstsq(a * np.sqrt(w)[:, None], y * np.sqrt(w), rcond=None)[0]
-    return beta[0]
+    return beta @ [1, u0, u0 * u0]
 
 
 def test_loess_close_to_exact_local_fit(spark, small_dir):
@@ -132,6 +134,25 @@ def test_loess_close_to_exact_local_fit(spark, small_dir):
         assert abs(r.fitted - _exact_loess(x, y, r.x, 0.75)) <= 0.01
 
 
+@pytest.mark.parametrize("far", [1e6, 41.0])
+def test_loess_with_one_far_value(spark, far):
+    rng = np.random.default_rng(11)  # made-up points
+    x = np.append(rng.uniform(0, 40, 2000), far)
+    y = np.append((rng.uniform(size=2000) < 0.3 + x[:-1] / 80).astype(float), 1.0)
+    rows = spark.createDataFrame(list(zip(x.tolist(), y.tolist(), strict=True)), "a double, b double")
+    for r in SM.loess_curve(rows, "a", "b").collect():
+        if r.x <= 41:  # no data determine the curve in the gap
+            assert abs(r.fitted - _exact_loess(x, y, r.x, 0.75)) <= 0.001
+        assert r.fitted is not None
+
+
+def test_loess_of_equal_values_is_null(spark):
+    rows = spark.createDataFrame([(1.0, 1.0)] * 9 + [(2.0, 0.0)], "a double, b double")
+    got = SM.loess_curve(rows, "a", "b", n_points=3).collect()
+    assert got[0].fitted is None and got[2].fitted is not None
+    assert SM.loess_curve(rows.limit(0), "a", "b").count() == 0
+
+
 def test_rate_on_stock_matches_numpy(spark, small_dir):
     got = PM.rate_on_stock(spark, small_dir).first()
     pdf = (FE.pair_features(line_feature_frame(Tables(spark, small_dir)))
@@ -159,22 +180,30 @@ def test_t_distribution_values():
     assert math.isclose(t_two_sided_p(1.959963984540, 1e7), 0.05, rel_tol=1e-4)
 
 
-def test_forest_recovers_planted_signal(spark):
-    # Made-up rows: the label depends on feature a only.
+def _planted(spark):
+    """Made-up keys whose label depends on feature a only, with 1 to 3 cases each."""
     rng = np.random.default_rng(3)
-    n = 1500
-    a, b, c = rng.uniform(size=n), rng.uniform(size=n), rng.uniform(size=n)
-    y = (a > 0.5).astype(float)
-    df = spark.createDataFrame([(i, float(a[i]), float(b[i]), float(c[i]), float(y[i])) for i in range(n)],
-                               "k long, a double, b double, c double, y double")
-    out = {r.feature: r for r in RF.forest_importance(df, "y", ["a", "b", "c"], "k", "classifier",
-                                                     seed=1, num_trees=20, max_depth=6).collect()}
-    assert out["a"].rank == 1
-    assert out["a"].permutation_loss > out["b"].permutation_loss
-    assert out["a"].holdout_accuracy > 0.9
-    again = {r.feature: r.impurity_importance for r in RF.forest_importance(
-        df, "y", ["a", "b", "c"], "k", "classifier", seed=1, num_trees=20, max_depth=6).collect()}
-    assert again == {f: r.impurity_importance for f, r in out.items()}
+    a, b, c = rng.uniform(size=(3, 1500))
+    cases = rng.integers(1, 4, 1500)
+    rows = [(k, float(a[k]), float(b[k]), float(c[k]), int(cases[k] * (a[k] <= 0.5)), int(cases[k] * (a[k] > 0.5)), 30 * float(a[k]))
+            for k in range(1500)]
+    return spark.createDataFrame(rows, "k long, a double, b double, c double, zeros long, ones long, y double")
+
+
+@pytest.mark.parametrize("shard_rows", [50_000, 300])
+def test_forests_recover_planted_signal(spark, shard_rows):
+    def ranked(kind, target, change):
+        rows = RF.forest_importance(_planted(spark), target, ["a", "b", "c"], "k", kind, seed=1, num_trees=12, max_depth=8,
+                                    shard_rows=shard_rows).collect()
+        out = {r.feature: r for r in rows}
+        assert out["a"].rank == 1 and out["a"][change] > 5 * abs(out["b"][change])
+        assert math.isclose(sum(r.impurity_importance for r in rows), 1)
+        return out
+
+    first = ranked("classifier", ("zeros", "ones"), "permutation_loss")
+    assert first["a"].holdout_accuracy > 0.9
+    assert ranked("classifier", ("zeros", "ones"), "permutation_loss") == first
+    assert ranked("regressor", "y", "permutation_increase")["a"].holdout_r_squared > 0.9
 
 
 def test_permutation_keeps_values(spark):
