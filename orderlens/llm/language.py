@@ -7,13 +7,17 @@ every dictionary, and the language whose dictionary makes it smallest wins.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Numerals other than digits, such as fractions and Roman ones, which patterns take for letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
+NO_LETTERS = re.compile(rf"[\W\d_{NUMERALS}]+")
 #: Texts are compressed in blocks of so many bytes, so that all of a long text meets the dictionary.
 BLOCK_BYTES = 512
 UNDETERMINED = "und"
@@ -24,23 +28,23 @@ def letters_of(text: str | None) -> str:
     return NO_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
-def fit_languages(docs: DataFrame, sample_texts: int = 1000, sample_chars: int = 300, id_col: str = "doc_id",
+def fit_languages(docs: DataFrame, sample_texts: int = 150, most_chars: int = 20_000, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """Raw dictionary content per language, the most frequent language first, from a bounded sample.
 
-    About ``sample_texts`` labelled texts of each language are taken by the hash of
-    their id, and ``sample_chars`` characters of each; this is all that reaches the
+    About ``sample_texts`` labelled texts of each language are taken whole by the hash of
+    their id, from those of up to ``most_chars`` characters; this is all that reaches the
     driver.  Rows without text or language don't count.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
-        .filter("lang is not null and length(text) > 0")
+        .filter(F.col("lang").isNotNull() & F.length("text").between(1, most_chars))
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_texts / n))])
     drawn = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
     texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
-    for row in drawn.select("id", "lang", F.substring("text", 1, sample_chars).alias("text")).orderBy("id", "text").collect():
+    for row in drawn.select("id", "lang", "text").orderBy("id", "text").collect():
         texts[row.lang].append(letters_of(row.text))
     return {lang: " ".join(own).encode() for lang, own in texts.items() if any(own)}
 

@@ -20,13 +20,14 @@ words themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import stored
@@ -34,8 +35,8 @@ from orderlens.llm.words import Words, gather_runs, split_words, starts_of
 
 #: Odd multiplier of the phrase hash, a polynomial in the hashes of its words modulo 2**64.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-#: An id counts once for every so many characters of its text when blocks are cut.
-WEIGHED_CHARS = 1000
+#: Ranges of ids whose text is summed up, for each block that is cut from them.
+RANGES_PER_BLOCK = 20
 #: Source of phrases that no earlier block holds.
 FIRST = -1
 SPANS_SCHEMA = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, kept binary"
@@ -191,30 +192,21 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
 
     A word goes if a run of ``window`` words that covers it also starts in a
     document with a smaller id.  Repeats within one document stay, and so do
-    rows that repeat an id: neither has a smaller id.  Null text has no words;
-    null ids are refused.  Phrases are equal when their words are; ``word_hash``
+    rows that repeat an id: neither has a smaller id.  Null text has no words.
+    Documents with a null id keep all their words and are no source of repeats.  Phrases are equal when their words are; ``word_hash``
     (64 bits) only finds them.
 
     A task holds one block: about ``block_chars`` characters, or one longer text.
     Blocks are cut by text length, so a range of ids with long texts spreads over
-    more of them.  The driver holds one id per block, and the hashes that stand for
+    more of them.  The driver holds one id and some text lengths per block, and the hashes that stand for
     different words.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    size, nulls = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count_if(F.col("doc_id").isNull())).first()
-    if nulls:
-        raise ValueError(f"{nulls} documents have no id")
-    count = max(1, -(-size // block_chars))
-    weighted = texts.select("doc_id", F.explode(F.sequence(F.lit(0), F.floor(F.length("text") / WEIGHED_CHARS))))
-    edges = weighted.agg(F.percentile_approx("doc_id", [k / count for k in range(1, count)], 100 * count)).first()[0] \
-        if count > 1 else []
+    all_texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = all_texts.filter("doc_id is not null")
+    low, high, size = texts.agg(F.min("doc_id"), F.max("doc_id"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    edges = _block_edges(texts, low, high, block_chars) if size > block_chars else np.array([], np.int64)
     parts = max(1, -(-size // (5 * part_phrases)))  # a word and its space take five characters or more, mostly
 
-    @F.pandas_udf("int")
-    def block_of(ids):
-        import pandas as pd
-        return pd.Series(np.searchsorted(np.array(edges, np.int64), ids.to_numpy(), "left").astype(np.int32))
-
     def parser(ambiguous: np.ndarray | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
         """Without ``ambiguous`` hashes, equal hashes count as equal words, and the runs to compare are returned too."""
 
@@ -240,9 +232,11 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
                 first = np.concatenate((first, np.array([i for _, i in own.values()], np.int64)))
                 known = np.concatenate((known, np.array([run in earlier for run in own], bool)))
             indexed = known[codes] | (owner[first][codes] < owner)
+            copied_from = np.where(known, np.append(source, np.zeros(len(known) - len(source), np.int32)), table["block"][0].as_py())
+            begin, end, _ = _factors(at[indexed], copied_from[codes][indexed], window)
             change = np.zeros(len(words.codes) + 1, np.int32)
-            np.add.at(change, at[indexed], 1)
-            np.add.at(change, at[indexed] + window, -1)
+            np.add.at(change, begin, 1)
+            np.add.at(change, end, -1)
             covered = np.cumsum(change[:-1]) > 0
             found = _spans(ids, words, covered)
             found = found.append_column("source", pa.nulls(len(found), pa.int32())).append_column("run", pa.nulls(len(found), pa.string()))
@@ -253,13 +247,57 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     def parsed(shared: DataFrame, ambiguous: np.ndarray | None = None) -> DataFrame:
         return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(parser(ambiguous), PARSED_SCHEMA)
 
-    blocks = texts.select(block_of("doc_id").alias("block"), "doc_id", "text")
+    blocks = texts.select(_place_in(edges)("doc_id").alias("block"), "doc_id", "text")
     shared = _shared_phrases(blocks, window, parts, word_hash)
     found = stored(parsed(shared), "parsed-blocks")
     ambiguous = _ambiguous_phrases(found.filter("source is not null"), window, word_hash)
     if len(ambiguous):
         found = parsed(shared.unionByName(_shared_words(blocks, window, ambiguous, word_hash)), ambiguous)
-    return found.filter("source is null").select("doc_id", "n_words", "spans", "kept")
+    unnamed = all_texts.filter("doc_id is null").mapInArrow(_untouched, SPANS_SCHEMA)
+    return found.filter("source is null").select("doc_id", "n_words", "spans", "kept").unionByName(unnamed)
+
+
+def _place_in(edges: np.ndarray) -> Callable[[str], Column]:
+    """Number of the range that an id lies in; ``edges`` are the last ids of all ranges but the last."""
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, ids.to_numpy(), "left").astype(np.int32))
+
+    return F.pandas_udf(place, "int")
+
+
+def _block_edges(texts: DataFrame, low: int, high: int, block_chars: int) -> np.ndarray:
+    """The last id of each block but the last, from the text lengths of ranges of ids.
+
+    Ranges start out equally wide.  Those with much text and several ids are cut
+    further, so that blocks come out even however the ids are spread.
+    """
+    size = F.sum(F.length("text")).alias("size")
+    cuts, pieces = np.array([], np.int64), [(low, high)]
+    while pieces:
+        own = [np.array([a + (b - a) * k // RANGES_PER_BLOCK for k in range(1, RANGES_PER_BLOCK)], np.int64) for a, b in pieces]
+        cuts = np.unique(np.concatenate([cuts, *own]))
+        sums = {r.place: r.size for r in texts.groupBy(_place_in(cuts)("doc_id").alias("place")).agg(size).collect()}
+        bounds = [low - 1, *cuts.tolist(), high]
+        pieces = [(bounds[k] + 1, bounds[k + 1]) for k, n in sums.items()
+                  if RANGES_PER_BLOCK * n > 4 * block_chars and bounds[k + 1] - bounds[k] > 1]
+        if all(b - a < RANGES_PER_BLOCK for a, b in pieces):
+            break
+    edges, held = [], 0
+    for place in sorted(sums):
+        if held and held + sums[place] > block_chars:
+            edges.append(bounds[place])
+            held = 0
+        held += sums[place]
+    return np.array(edges, np.int64)
+
+
+def _untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents without an id: nothing is earlier or later than they are, so all their words stay."""
+    for batch in batches:
+        words = split_words(batch["text"])
+        found = _spans(np.zeros(batch.num_rows, np.int64), words, np.zeros(len(words.codes), bool))
+        found = found.set_column(0, "doc_id", pa.nulls(batch.num_rows, pa.int64()))
+        yield from found.to_batches()
 
 
 def _to_compare(words: Words, at: np.ndarray, first: np.ndarray, codes: np.ndarray, source: np.ndarray,

@@ -29,11 +29,15 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 HEX_BITS, MIXED_CASE_BITS, ONE_CASE_BITS = 3.0, 3.7, 3.8
 #: Words in one case or capitalized, numbers and the signs between them.
 PLAIN = re.compile(r"[/_=+-]*+((?>[A-Za-z][a-z]*+|[A-Z]++|[0-9]++)([/_=+-]++|\Z))*+")
-#: Candidates that are no secrets: UUIDs, plain words, paths and compound names, placeholders.  Letters in mixed case
-#: count as a word if they are too few for a window.
+#: Candidates that are no secrets: UUIDs, plain words, paths and compound names.  Letters in mixed case count as a word
+#: if they are too few for a window.
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-                     r"|(?>WORD)?+([/_=-]++(?>WORD|[0-9]++))*+[/_=-]*+|(?i:.*(example|placeholder|changeme|xxxx).*)"
+                     r"|(?>WORD)?+([/_=-]++(?>WORD|[0-9]++))*+[/_=-]*+"
                      .replace("WORD", r"(?:[A-Za-z]{1,%d}+|[A-Za-z][a-z]*+|[A-Z]++)(?![A-Za-z])" % (WINDOW - 1)))
+#: Words that mark a string as a sample.  They excuse the part between two signs that they stand in, and neighbouring parts
+#: that are too short for a window of their own.
+PLACEHOLDER = re.compile(r"(?i)example|placeholder|changeme|xxxx")
+PART = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
 #: By count of a character; one more than the window holds, as a character enters before another leaves.
 _WEIGHTS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
 
@@ -89,6 +93,15 @@ def _outside(start: int, end: int, covered: list[tuple[int, int]]) -> list[tuple
     return [*out, (start, end)] if start < end else out
 
 
+def _judged_parts(candidate: str) -> list[tuple[int, str]]:
+    """The stretches of a candidate that can be secret, with their start: all of it, or its long parts beside a placeholder."""
+    if ALLOWED.fullmatch(candidate):
+        return []
+    if not PLACEHOLDER.search(candidate):
+        return [(0, candidate)]
+    return [(m.start(), m[0]) for m in PART.finditer(candidate) if not PLACEHOLDER.search(m[0]) and not ALLOWED.fullmatch(m[0])]
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret in code points, by start and then kind; null has none.
 
@@ -103,12 +116,11 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     found = list(known)
     covered = _merged(known)
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]):
-            continue
-        for a, b in random_spans(m[0], random_from(m[0])):
-            a, b = m.start() + a, m.start() + b
-            rest = _outside(a, b, covered)
-            found += [(c, d, "entropy") for c, d in rest if (c, d) == (a, b) or not PLAIN.fullmatch(text[c:d])]
+        for at, part in _judged_parts(m[0]):
+            for a, b in random_spans(part, random_from(part)):
+                a, b = m.start() + at + a, m.start() + at + b
+                rest = _outside(a, b, covered)
+                found += [(c, d, "entropy") for c, d in rest if (c, d) == (a, b) or not PLAIN.fullmatch(text[c:d])]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

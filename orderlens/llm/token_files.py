@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.encoding import piece_encoder
 from orderlens.llm.words import split_words, starts_of
 
+#: Stands for a null document id in the files.
+NO_ID = -2**63
 DOCUMENTS_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -36,7 +38,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     A task writes under names of its own and renames at its end, so a repeated
     or speculative task leaves complete shards.  The driver holds one row per
     shard; the prefix sums of their token counts are the shards' bases.  Null
-    text counts as empty (the end id alone), null ids are refused, rows that
+    text counts as empty (the end id alone), null ids come first, rows that
     repeat an id stay beside each other.
     """
 
@@ -48,9 +50,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         counts, ids = [], []
         with files.open_output_stream(f"{own}.tokens") as out:
             for batch in batches:
-                if batch["doc_id"].null_count:
-                    raise ValueError("a document has no id")
-                ids.append(batch["doc_id"].to_numpy())
+                ids.append(batch["doc_id"].fill_null(NO_ID).to_numpy())
                 for part in encoder.encode(batch["text"], end_id):
                     counts.append(np.diff(part.starts))
                     out.write(part.ids.astype(width).tobytes())
@@ -112,7 +112,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     ends = offsets[at:at + 1001]
                     runs = [tokens[a:b].astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.array(ids[at:at + 1000])), pa.array(base + ends[:-1]), pa.array(np.diff(ends)),
+                        [pa.array(np.array(ids[at:at + 1000]), mask=ids[at:at + 1000] == NO_ID), pa.array(base + ends[:-1]), pa.array(np.diff(ends)),
                          pa.array(runs, pa.binary())],
                         names=["doc_id", "start", "n_tokens", "ids"])
 

@@ -8,6 +8,7 @@ forms match too.  Exception phrases cancel the entries that they contain.
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.storage import stored
+
 #: Digits and signs used in place of letters; i, l and 1 can't be told apart and become one letter.
 SUBSTITUTES = {"0": "o", "1": "i", "l": "i", "!": "i", "|": "i", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s", "7": "t"}
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -27,7 +30,9 @@ HOMOGLYPHS = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y",
               "м": "m", "т": "t", "в": "b", "н": "h", "α": "a", "ε": "e", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "ι": "i",
               "κ": "k", "ν": "v", "χ": "x"}
 FOLDS = str.maketrans({c: " " for c in string.punctuation + string.whitespace} | SUBSTITUTES | HOMOGLYPHS)
-#: Lengths of the word beginnings that can enter the lexicon.
+#: Signs at the end of a word are punctuation, not letters in disguise.
+FINAL_SIGNS = re.compile(r"[!|$@]+(?!\w)")
+#: Lengths of the word beginnings that can enter the lexicon; shorter words enter whole.
 PREFIX = range(4, 9)
 
 
@@ -40,14 +45,14 @@ class Lexicon(NamedTuple):
 
 
 def fold(text: str) -> str:
-    """Lower-case, undo disguises, and turn punctuation into spaces; one space leads and ends the result."""
-    return f" {text.lower().translate(FOLDS)} "
+    """Lower-case, undo disguises, and turn punctuation into spaces; single spaces lead, part and end the words."""
+    return f" {' '.join(FINAL_SIGNS.sub(' ', text).lower().translate(FOLDS).split())} "
 
 
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     weights = Counter({f" {term}": weight for term, weight in lexicon.terms.items()})
     for phrase in lexicon.exceptions:
-        folded = " " + " ".join(fold(phrase).split()) + " "
+        folded = fold(phrase)
         weights[folded] -= sum(w for term, w in lexicon.terms.items() for _ in range(folded.count(f" {term}")))
     automaton = ahocorasick.Automaton()
     for pattern, weight in weights.items():
@@ -69,7 +74,7 @@ def fit_lexicon(labelled: DataFrame, sample_texts: int = 10_000, min_texts: int
     """Learn the lexicon from labelled texts (label 1 is toxic).
 
     About ``sample_texts`` rows are used, taken by the hash of their id.  A word
-    beginning enters if at least ``min_texts`` of them have it and a share of
+    beginning, or a whole word of up to three letters, enters if at least ``min_texts`` of them have it and a share of
     ``min_rate`` of those are toxic, unless a shorter entry covers it.  Whole words
     that an entry covers but that stand in clean texts become exceptions, beside the
     given phrases.  Rows without text or label don't count.
@@ -90,10 +95,11 @@ def fit_lexicon(labelled: DataFrame, sample_texts: int = 10_000, min_texts: int
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64())
                                                                          for c in seen)], names=["term", "clean", "toxic"])
 
-    counts = drawn.mapInArrow(count, "term string, clean long, toxic long").groupBy("term") \
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = stored(drawn.mapInArrow(count, "term string, clean long, toxic long").groupBy("term") \
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "term-counts")
     rate = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    entries = counts.filter(~F.col("term").endswith(" ") & (F.col("toxic") >= min_texts) & (rate >= min_rate)).collect()
+    enters = ~F.col("term").endswith(" ") | (F.length("term") <= PREFIX[0])
+    entries = counts.filter(enters & (F.col("toxic") >= min_texts) & (rate >= min_rate)).collect()
     terms: dict[str, float] = {}
     for row in sorted(entries, key=lambda r: (len(r.term), r.term)):
         if not any(row.term[:n] in terms for n in PREFIX):
