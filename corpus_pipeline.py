@@ -21,19 +21,30 @@ from orderlens.llm.storage import stored
 
 #: A document is rejected if its best language saves less than this share of bytes over the second best.
 LEAST_MARGIN = 0.002
-#: Shorter texts are too small for compressed sizes to differ much, and are never rejected for a narrow margin.
-JUDGED_CHARS = 500
+#: One byte more or less says nothing about the language of a shorter text, so it is not rejected for a narrow margin.
+JUDGED_CHARS = 40
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language fits clearly better than another."""
-    found = language_of(F.col("text"), fit_languages(docs))
-    kept = (found.lang != UNDETERMINED) & ((found.margin >= LEAST_MARGIN) | (F.length("text") < JUDGED_CHARS))
-    return docs.filter(kept)
+    """Drop documents without letters and those that no language fits clearly better than another.
+
+    Null and empty texts have no letters.  Documents are judged in two halves, each by dictionaries
+    learned from the other; equal texts are in the same half.  Repeated rows and null ids are
+    judged like any other; an empty table stays empty.
+    """
+    half, kept = F.pmod(F.xxhash64("text"), F.lit(2)), []
+    for own in (0, 1):
+        found = language_of(F.col("text"), fit_languages(docs.filter(half != own)))
+        clear = (found.lang != UNDETERMINED) & ((found.margin >= LEAST_MARGIN) | (F.length("text") < JUDGED_CHARS))
+        kept.append(docs.filter(half == own).filter(clear))
+    return kept[0].unionByName(kept[1])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, the one with the smallest id."""
+    """Keep one document of each group of equal texts, the one with the smallest id.
+
+    Null texts count as empty ones.  Of rows that repeat both id and text, one stays.
+    """
     groups = stored(exact_duplicates(docs), "copies")
     dropped = groups.filter("not kept").select("id", "text_sha256").distinct()
     sha256 = F.sha2(fold_ascii_case(F.coalesce("text", F.lit(""))).cast("binary"), 256)
@@ -43,7 +54,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate component, the one with the smallest id."""
+    """Keep one document of each near-duplicate component, the one with the smallest id.
+
+    Documents are dropped by id, so ids should be unique; those without an id stay.
+    """
     found = near_duplicates(docs, shingle_words=4, max_bits=4)
     dropped = stored(found.filter("doc_id > component_id").select("doc_id").distinct(), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
