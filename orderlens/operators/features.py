@@ -97,7 +97,7 @@ def settled_pair_counts(lines: DataFrame, orders: DataFrame, items: DataFrame, s
               .agg(F.count(F.lit(1)).alias("n_lines")))
     return (attach_levers(counts, items, suppliers)
             .join(inventory_summary(history), ["item_id", "supplier_id"], "left")
-            .select("item_id", "supplier_id", "item_status", "fulfilled_binary", "n_lines", *SEVEN_FEATURES))
+            .select("item_id", "supplier_id", "item_status", "fulfilled_binary", "n_lines", "unit_price", *SEVEN_FEATURES))
 
 
 def order_features(final: DataFrame) -> DataFrame:
@@ -122,9 +122,13 @@ def order_features(final: DataFrame) -> DataFrame:
 PAIR_FEATURE_COLUMNS = ["supplier_id", "item_id", "unit_price", *LEVERS, *STOCK_FEATURES, "avg_fulfilled_rate"]
 
 
-def pair_features(final: DataFrame) -> DataFrame:
-    """Per pair with a settled line: plain means of price, levers, stock features and label."""
-    means = [F.avg(F.col(c).cast("double")).alias(c) for c in ["unit_price", *LEVERS, *STOCK_FEATURES]]
-    return (final.groupBy("supplier_id", "item_id")
-            .agg(*means, F.avg(F.col("fulfilled_binary").cast("double")).alias("avg_fulfilled_rate"))
+def pair_features(counts: DataFrame) -> DataFrame:
+    """Per pair with a settled line: price, levers, stock features and the share of its lines with a label that shipped whole.
+
+    ``counts`` comes from ``settled_pair_counts``, in which a pair's rows all have the same features.
+    """
+    same = [F.max(F.col(c).cast("double")).alias(c) for c in ["unit_price", *LEVERS, *STOCK_FEATURES]]
+    labelled = F.sum(F.when(F.col("fulfilled_binary").isNotNull(), F.col("n_lines")))
+    rate = F.sum(F.col("fulfilled_binary") * F.col("n_lines")) / labelled
+    return (counts.groupBy("supplier_id", "item_id").agg(*same, rate.alias("avg_fulfilled_rate"))
             .select(*PAIR_FEATURE_COLUMNS))

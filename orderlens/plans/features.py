@@ -20,11 +20,15 @@ def line_feature_frame(t: Tables, columns=tuple(FE.LINE_FEATURE_COLUMNS)) -> Dat
                             columns=columns)
 
 
+def settled_counts(t: Tables) -> DataFrame:
+    """Settled lines counted per pair, outcome and label, with the pair's features."""
+    return FE.settled_pair_counts(t.distinct("order_lines"), t.distinct("order_headers"), t.distinct("products"),
+                                  t.distinct("supplier_master"), t.distinct("stock_snapshots"), as_of=t.as_of())
+
+
 def settled_pair_frame(t: Tables) -> DataFrame:
-    """Settled lines counted per pair, outcome and label, with the pair's features (written once)."""
-    counts = FE.settled_pair_counts(t.distinct("order_lines"), t.distinct("order_headers"), t.distinct("products"),
-                                    t.distinct("supplier_master"), t.distinct("stock_snapshots"), as_of=t.as_of())
-    return materialize(counts, "settled-pairs")
+    """The same counts, written once."""
+    return materialize(settled_counts(t), "settled-pairs")
 
 
 def inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +148,7 @@ ORDER_FEATURE_TABLE_SQL = f"WITH {ORDER_FEATURES_CTE} SELECT * FROM ofe"
 
 
 def pair_feature_frame(t: Tables) -> DataFrame:
-    return FE.pair_features(line_feature_frame(t))
+    return FE.pair_features(settled_counts(t))
 
 
 def pair_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from orderlens.models import forest as RF
 from orderlens.models import smooth as SM
 from orderlens.operators import features as FE
 from orderlens.plans.common import materialize, open_tables
-from orderlens.plans.features import ORDER_FEATURES_CTE, line_feature_frame, settled_pair_frame
+from orderlens.plans.features import ORDER_FEATURES_CTE, line_feature_frame, pair_feature_frame, settled_pair_frame
 
 ORDER_TERMS = ["total_stockouts", "avg_quantity_on_hand", "avg_backlog"]
 
@@ -27,7 +27,7 @@ def _order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pair_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(FE.pair_features(line_feature_frame(open_tables(spark, tables_dir))), "pair-features")
+    return materialize(pair_feature_frame(open_tables(spark, tables_dir)), "pair-features")
 
 
 def line_logit_fit(pairs: DataFrame) -> M.Fit:

@@ -162,3 +162,51 @@ s AS (SELECT order_id, ts, CASE WHEN n > 0 AND done = n THEN 'fulfilled'
 SELECT order_id, ts AS changed_at, status AS order_status FROM s
 QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY ts)
 """
+
+
+def order_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs that keep orders from shipping whole, those that do so alone in most orders first."""
+    t = open_tables(spark, tables_dir)
+    return RV.order_blockers(t.distinct("order_lines"), t.distinct("order_headers"), t.as_of())
+
+
+ORDER_BLOCKERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_headers), x AS (SELECT max(order_date) - 14 AS cutoff FROM o),
+d AS (SELECT l.order_id, item_id, supplier_id, quantity, fulfilled_quantity = quantity AS whole,
+             fulfilled_quantity <> quantity AND order_date <= cutoff AS failed
+      FROM (SELECT DISTINCT * FROM order_lines) l LEFT JOIN o USING (order_id) CROSS JOIN x),
+f AS (SELECT DISTINCT order_id, item_id, supplier_id FROM d WHERE failed),
+n AS (SELECT order_id, count(*) = 1 AS alone FROM f GROUP BY order_id),
+h AS (SELECT order_id, sum(quantity) FILTER (WHERE whole) AS held FROM d GROUP BY order_id),
+p AS (SELECT item_id, supplier_id, count(*) AS blocked_orders, count(*) FILTER (WHERE alone) AS sole_blocks,
+             CAST(coalesce(sum(held) FILTER (WHERE alone), 0) AS BIGINT) AS held_units
+      FROM f JOIN n USING (order_id) JOIN h USING (order_id) GROUP BY item_id, supplier_id)
+SELECT *, sum(sole_blocks) OVER (ORDER BY sole_blocks DESC, blocked_orders DESC, item_id, supplier_id NULLS LAST
+                                 ROWS UNBOUNDED PRECEDING) / nullif(sum(sole_blocks) OVER (), 0) AS cumulative_share
+FROM p
+"""
+
+
+def customer_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which customers failed orders hit, how hard, and how often in a row."""
+    t = open_tables(spark, tables_dir)
+    return RV.customer_impact(t.distinct("order_headers"), t.distinct("order_lines"), t.products, t.buyers)
+
+
+CUSTOMER_IMPACT_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date, order_status IN ('expired', 'partial - expired') AS failed,
+                  order_status = 'fulfilled' AS whole, (coalesce(order_date, DATE '0001-01-01'), order_id) AS place
+           FROM order_headers WHERE customer_id IS NOT NULL),
+w AS (SELECT customer_id, max(place) AS last FROM o WHERE whole GROUP BY customer_id),
+c AS (SELECT customer_id, count(*) AS orders, count(*) FILTER (WHERE failed) AS failed_orders,
+             max(order_date) FILTER (WHERE failed) AS last_failed_date,
+             count(*) FILTER (WHERE failed AND (last IS NULL OR place > last)) AS failed_in_a_row
+      FROM o LEFT JOIN w USING (customer_id) GROUP BY customer_id),
+l AS (SELECT customer_id, sum(greatest(quantity - fulfilled_quantity, 0)) AS units,
+             sum(greatest(quantity - fulfilled_quantity, 0) * greatest(coalesce(unit_price, 0), 0)) AS value
+      FROM (SELECT DISTINCT * FROM order_lines) JOIN o USING (order_id) LEFT JOIN products USING (item_id)
+      WHERE failed GROUP BY customer_id)
+SELECT customer_id, name, region, orders, failed_orders, CAST(coalesce(units, 0) AS BIGINT) AS lost_units,
+       CAST(coalesce(value, 0) AS DECIMAL(38, 2)) AS lost_value, last_failed_date, failed_in_a_row
+FROM c LEFT JOIN l USING (customer_id) LEFT JOIN buyers USING (customer_id)
+"""

@@ -16,7 +16,7 @@ from orderlens.models import forest as RF
 from orderlens.models import smooth as SM
 from orderlens.operators import features as FE
 from orderlens.plans import models as PM
-from orderlens.plans.features import line_feature_frame, settled_pair_frame
+from orderlens.plans.features import line_feature_frame, pair_feature_frame, settled_pair_frame
 from orderlens.tables import Tables
 
 
@@ -50,7 +50,7 @@ def test_line_logit_matches_numpy(spark, small_dir):
 
 
 def test_stock_linear_matches_numpy(spark, small_dir):
-    pairs = FE.pair_features(line_feature_frame(Tables(spark, small_dir)))
+    pairs = pair_feature_frame(Tables(spark, small_dir))
     fit = PM.stock_linear_fit(pairs)
     pdf = M.complete_rows(pairs, ["avg_quantity_on_hand", *FE.SIX_DRIVERS]).toPandas()
     x = np.column_stack([np.ones(len(pdf)), pdf[FE.SIX_DRIVERS].to_numpy(float)])
@@ -155,7 +155,7 @@ def test_loess_of_equal_values_is_null(spark):
 
 def test_rate_on_stock_matches_numpy(spark, small_dir):
     got = PM.rate_on_stock(spark, small_dir).first()
-    pdf = (FE.pair_features(line_feature_frame(Tables(spark, small_dir)))
+    pdf = (pair_feature_frame(Tables(spark, small_dir))
            .select("avg_quantity_on_hand", "avg_fulfilled_rate").dropna().toPandas())
     x, y = pdf["avg_quantity_on_hand"].to_numpy(float), pdf["avg_fulfilled_rate"].to_numpy(float)
     slope, intercept = np.polyfit(x, y, 1)
@@ -262,7 +262,7 @@ def test_effect_grid_follows_the_fit(spark, small_dir):
 
 
 def test_stock_quadratic_matches_numpy(spark, small_dir):
-    pairs = FE.pair_features(line_feature_frame(Tables(spark, small_dir)))
+    pairs = pair_feature_frame(Tables(spark, small_dir))
     fit = PM.stock_quadratic_fit(pairs)
     pdf = M.complete_rows(pairs, ["avg_quantity_on_hand", *FE.SIX_DRIVERS]).toPandas()
     cols = []
@@ -286,7 +286,7 @@ def test_model_comparison_is_consistent(spark, small_dir):
         assert math.isclose(r.aic, r.residual_deviance + 2 * r.n_params)
         assert r.residual_deviance <= r.null_deviance and r.r_squared is None
     assert rows["spline_order_logit"].n_params == 7 and rows["quadratic_order_logit"].n_params == 5
-    lin = PM.stock_linear_fit(FE.pair_features(line_feature_frame(Tables(spark, small_dir))))
+    lin = PM.stock_linear_fit(pair_feature_frame(Tables(spark, small_dir)))
     assert math.isclose(rows["stock_linear"].r_squared, lin.metrics["r_squared"], rel_tol=1e-9)
     r = rows["stock_linear"]
     assert math.isclose(r.adj_r_squared, 1 - (1 - r.r_squared) * (r.n_rows - 1) / (r.n_rows - r.n_params))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from orderlens.plans import features as PF
+from orderlens.plans.common import open_tables
 from orderlens.plans import quality as PQ
 from orderlens.plans import status as PS
 
@@ -39,3 +40,10 @@ def test_pair_backlog_reads_no_dates(spark, small_dir):
 def test_negative_prices_pushes_its_filter(spark, small_dir):
     filters = _scan_lines(PQ.negative_prices(spark, small_dir), "PushedFilters")
     assert any("LessThan(unit_price" in line for line in filters), filters
+
+
+def test_pair_features_count_lines_before_joining_features(spark, small_dir):
+    plan = PF.pair_feature_frame(open_tables(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    above, counted = plan.split("Aggregate [item_id", 1)
+    assert above.count("Join LeftOuter") == 3 and "order_item_id" not in above
+    assert "count(1) AS n_lines" in counted.splitlines()[0] and "order_item_id" in counted
