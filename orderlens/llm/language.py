@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Numerals other than digits, such as fractions and Roman ones, which patterns take for letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
-NO_LETTERS = re.compile(rf"[\W\d_{NUMERALS}]+")
+NUMERALS = {chr(c): " " for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) in ("No", "Nl")}
+NO_LETTERS = re.compile(r"[\W\d_]+")
 #: Texts are compressed in blocks of so many bytes, so that all of a long text meets the dictionary.
 BLOCK_BYTES = 512
 UNDETERMINED = "und"
@@ -25,7 +26,10 @@ UNDETERMINED = "und"
 
 def letters_of(text: str | None) -> str:
     """The words in lower case with single spaces; digits, signs and layout say little about a language."""
-    return NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    lowered = (text or "").lower()
+    if not NUMERALS.keys().isdisjoint(lowered):
+        lowered = lowered.translate(str.maketrans(NUMERALS))
+    return NO_LETTERS.sub(" ", lowered).strip()
 
 
 def fit_languages(docs: DataFrame, sample_texts: int = 150, most_chars: int = 20_000, id_col: str = "doc_id",
@@ -57,23 +61,23 @@ def language_of(text: Column, dictionaries: dict[str, bytes], level: int = 6) ->
     letter are ``und`` with margin 0; so is every text if there are no dictionaries.
     """
 
-    @F.pandas_udf("lang string, margin double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coders = []
         for lang, content in dictionaries.items():
             raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             raw.precompute_compress(level=level)
             coders.append((lang, zstandard.ZstdCompressor(level=level, dict_data=raw, write_content_size=False)))
-        found = []
-        for t in texts:
-            data = letters_of(t).encode()
-            if not coders or not data:
-                found.append((UNDETERMINED, 0.0))
-                continue
-            blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
-            sizes = [sum(len(c.compress(b)) for b in blocks) for _, c in coders]
-            least, *others = sorted(sizes)
-            found.append((coders[sizes.index(least)][0], 1 - least / others[0] if others else 1.0))
-        return pd.DataFrame(found, columns=["lang", "margin"])
-
-    return identify(text)
+        for texts in batches:
+            yield pd.DataFrame([_smallest(t, coders) for t in texts], columns=["lang", "margin"])
+
+    return F.pandas_udf(identify, "lang string, margin double")(text)
+
+
+def _smallest(text: str | None, coders: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float]:
+    data = letters_of(text).encode()
+    if not coders or not data:
+        return UNDETERMINED, 0.0
+    blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+    sizes = [sum(len(c.compress(b)) for b in blocks) for _, c in coders]
+    least, *others = sorted(sizes)
+    return coders[sizes.index(least)][0], 1 - least / others[0] if others else 1.0
