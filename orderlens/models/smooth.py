@@ -76,7 +76,7 @@ def _reaches(points: DataFrame, at: np.ndarray, nearest: int, far: float) -> np.
         first = enough.argmax(axis=1)
         rows = np.arange(len(at))
         low, high = tried[rows, np.maximum(first - 1, 0)], tried[rows, first]
-        if np.all(high - low <= 1e-9 * high):
+        if np.all(high - low <= 1e-6 * high):
             return high
 
 
