@@ -1 +1 @@
-"""Statistical models on MLlib: logits, least squares, bases, smooths and forests."""
+"""Statistical models: logits and least squares on MLlib, bases, smooths and forests."""

@@ -1,14 +1,14 @@
 """Random forests with impurity and permutation importances on a hashed holdout.
 
 Training rows are dealt by hash to disjoint shards.  Each shard grows its share of
-the trees, so every row is used at any size, and the driver only holds the trees
-of one shard at a time.  The shards' predictions of the holdout are written and summed.
+the trees, so every row is used at any size.  A task grows a few trees of one shard, level
+by level; the trees are written as rows and meet the holdout in blocks, so neither
+the Spark driver nor a task holds the whole forest or the whole holdout.
 
 A row stands for one key.  Classifiers take how many cases of the key have each
 label, so cases that share all features need one row together.  The holdout is chosen by a hash of the
-seed and the key, so it does not depend on partitioning.  Training input is hash-partitioned by
-the key and sorted within partitions, which fixes the bootstrap draws for a given seed
-and partition count.  Permuting a feature shifts its values by one place
+seed and the key, and a tree draws its bootstrap from the seed, its number and its shard's rows in
+sorted order, so nothing depends on partitioning.  Permuting a feature shifts its values by one place
 along a hash order inside hash buckets (a random cyclic shift per bucket),
 so no task holds the whole holdout.
 """
@@ -16,13 +16,9 @@ so no task holds the whole holdout.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +27,15 @@ from orderlens.functions.hashing import uniform
 from orderlens.session import scratch_path
 
 HOLDOUT_SHARE = 0.2
-# Deep trees grow with the rows they are fitted on and are held by the Spark driver.
+# Deep trees grow with the rows they are fitted on.
 SHARD_ROWS = 50_000
+MAX_BINS = 64
+# Trees that one task grows, parts in which the forest votes, and held-out rows that one task scores.
+TREES_AT_ONCE = 5
+VOTING_PARTS = 25
+BLOCK_ROWS = 200_000
+
+TREE_SCHEMA = "tree int, feature array<int>, at array<double>, left array<int>, decrease array<double>"
 
 
 def split_holdout(df: DataFrame, key: str, seed: int, share: float = HOLDOUT_SHARE):
@@ -58,16 +61,127 @@ def permute(df: DataFrame, feature: str, key: str, seed: int, buckets: int | Non
     return shifted.withColumn(feature, F.coalesce("_next", "_first")).drop("_pb", "_po", "_next", "_first")
 
 
-def _prepared(df: DataFrame, features: Sequence[str], key: str, partitions: int | None) -> DataFrame:
-    """Assemble features and fix the row layout: hash partitions by key, sorted by key.
+def _binned(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``MAX_BINS`` - 1 cuts between the values of a feature, and each row's number of cuts below it."""
+    values, counts = np.unique(x, return_counts=True)
+    last = np.arange(len(values) - 1)
+    if len(values) > MAX_BINS:
+        last = np.unique(np.searchsorted(np.cumsum(counts), len(x) * np.arange(1, MAX_BINS) / MAX_BINS))
+        last = last[last < len(values) - 1]
+    cuts = (values[last] + values[last + 1]) / 2
+    return cuts, np.searchsorted(cuts, x)
+
+
+def _best_cuts(node: np.ndarray, bins: np.ndarray, weight: np.ndarray, label: np.ndarray, nodes: int):
+    """Per node, the largest decrease of the labels' squared error by one cut, and the last bin left of it."""
+    order = np.argsort(node * MAX_BINS + bins)
+    node, bins, weight, total = node[order], bins[order], weight[order], (weight * label)[order]
+    ends = np.searchsorted(node, np.arange(nodes + 1))
+    w, s = (np.concatenate(([0.0], np.cumsum(v))) for v in (weight, total))
+    cut = np.flatnonzero((node[1:] == node[:-1]) & (bins[1:] != bins[:-1]))
+    at = node[cut]
+    start, end = ends[at], ends[at + 1]
+    left_w, left_s, all_w, all_s = w[cut + 1] - w[start], s[cut + 1] - s[start], w[end] - w[start], s[end] - s[start]
+    gain = left_s ** 2 / left_w + (all_s - left_s) ** 2 / (all_w - left_w) - all_s ** 2 / all_w
+    best, where = np.zeros(nodes), np.zeros(nodes, int)
+    np.maximum.at(best, at, gain)
+    top = gain == best[at]
+    where[at[top]] = bins[cut[top]]
+    return best, where
+
 
-    The partition count defaults to the session's shuffle partition count, so
-    it scales with the cluster while staying fixed for a given configuration.
+def grow_tree(bins: np.ndarray, cuts: Sequence[np.ndarray], label: np.ndarray, weight: np.ndarray,
+              rng: np.random.Generator, max_depth: int, features_per_split: int):
+    """One tree on the rows, as arrays over its nodes, and each feature's decrease of squared error.
+
+    A node has its feature (-1: leaf), the cut (in a leaf the mean label) and its left
+    child, which the right one follows.  For labels 0 and 1 the squared error is half the Gini impurity.
     """
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
-    return assembled.repartition(partitions, key).sortWithinPartitions(key)
+    middle = np.average(label, weights=weight)
+    label = label - middle
+    least = 1e-8 * np.average(label ** 2, weights=weight)
+    node, nodes, grown, levels, decrease = np.zeros(len(label), int), 1, 0, [], np.zeros(len(cuts))
+    for depth in range(max_depth + 1):
+        feature, where, gain = np.full(nodes, -1), np.zeros(nodes, int), np.full(nodes, least)
+        at = np.bincount(node, weight * label, nodes) / np.bincount(node, weight, nodes) + middle
+        left = np.full(nodes, -1)
+        if depth < max_depth:
+            for tried in rng.random((nodes, len(cuts))).argsort(axis=1)[:, :features_per_split].T:
+                found, last = _best_cuts(node, bins[np.arange(len(node)), tried[node]], weight, label, nodes)
+                better = found > gain
+                feature[better], where[better], gain[better] = tried[better], last[better], found[better]
+        split = feature >= 0
+        grown += nodes
+        left[split] = grown + 2 * np.arange(split.sum())
+        for f in np.unique(feature[split]):
+            at[feature == f] = cuts[f][where[feature == f]]
+        decrease += np.bincount(feature[split], gain[split], len(cuts))
+        levels.append((feature, at, left))
+        if not split.any():
+            break
+        goes_on = split[node]
+        node, bins, label, weight = node[goes_on], bins[goes_on], label[goes_on], weight[goes_on]
+        right = bins[np.arange(len(node)), feature[node]] > where[node]
+        node, nodes = left[node] - grown + right, 2 * int(split.sum())
+    return *[np.concatenate(column) for column in zip(*levels)], decrease
+
+
+def predict_tree(feature: np.ndarray, at: np.ndarray, left: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The mean label of the leaf that each row of ``x`` reaches."""
+    node = np.zeros(len(x), np.int64)
+    rows = np.arange(len(x)) if feature[0] >= 0 else np.arange(0)
+    while len(rows):
+        here = node[rows]
+        here = left[here] + (x[rows, feature[here]] > at[here])
+        node[rows] = here
+        rows = rows[feature[here] >= 0]
+    return at[node]
+
+
+def _trees(rows: DataFrame, features: Sequence[str], shards: int, num_trees: int, max_depth: int, features_per_split: int,
+           seed: int) -> DataFrame:
+    """The trees of all shards; ``rows`` have their ``_shard``, ``_label`` and ``_weight``."""
+    def grow(group: tuple, shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values([*features, "_label", "_weight"])
+        cuts, bins = zip(*[_binned(shard[f].to_numpy(float)) for f in features])
+        bins, label, weight = np.column_stack(bins), shard["_label"].to_numpy(float), shard["_weight"].to_numpy(float)
+        out = []
+        for tree in range(group[1], min(group[1] + TREES_AT_ONCE, (group[0] + 1) * num_trees // shards)):
+            rng = np.random.default_rng([seed, tree])
+            drawn = weight * rng.poisson(1.0, len(weight))
+            kept = drawn > 0 if drawn.any() else weight > 0
+            drawn = drawn if drawn.any() else weight
+            out.append((tree, *grow_tree(bins[kept], cuts, label[kept], drawn[kept], rng, max_depth, features_per_split)))
+        return pd.DataFrame(out, columns=["tree", "feature", "at", "left", "decrease"])
+
+    first, after = (F.floor((F.col("_shard") + i) * num_trees / shards).cast("int") for i in (0, 1))
+    return (rows.select("_shard", "_label", "_weight", *features, F.explode(F.sequence(first, after - 1, F.lit(TREES_AT_ONCE))).alias("_first"))
+            .groupBy("_shard", "_first").applyInPandas(grow, TREE_SCHEMA))
+
+
+def _votes(hold: DataFrame, trees: DataFrame, features: Sequence[str], blocks: int) -> DataFrame:
+    """Per ``_row`` of the holdout, the sum of all trees' predictions as ``votes``: first as it is, then with each feature permuted."""
+    def vote(group: tuple, rows: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+        x = rows[list(features)].to_numpy(float)
+        forms = np.tile(x, (len(features) + 1, 1))
+        for i, f in enumerate(features):
+            forms[(i + 1) * len(x):(i + 2) * len(x), i] = rows[f"_moved_{f}"]
+        votes = np.zeros(len(forms))
+        for tree in part.sort_values("tree").itertuples():
+            votes += predict_tree(tree.feature, tree.at, tree.left, forms)
+        return pd.DataFrame({"_row": rows["_row"], "part": group[1], "votes": list(votes.reshape(-1, len(x)).T)})
+
+    block = F.pmod(F.xxhash64("_row"), F.lit(blocks)).cast("int")
+    asked = hold.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(VOTING_PARTS - 1))).alias("part"))
+    voting = trees.select("tree", "feature", "at", "left", (F.col("tree") % VOTING_PARTS).alias("part"),
+                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    parts = (asked.groupBy("block", "part").cogroup(voting.groupBy("block", "part"))
+             .applyInPandas(vote, "_row long, part int, votes array<double>"))
+    # The parts are added in their order, as sums of doubles depend on it.
+    in_order = F.array_sort(F.collect_list(F.struct("part", "votes")))
+    none = F.array_repeat(F.lit(0.0), len(features) + 1)
+    return parts.groupBy("_row").agg(F.aggregate(in_order, none, lambda total, p: F.zip_with(
+        total, p["votes"], lambda a, b: a + b)).alias("votes"))
 
 
 IMPORTANCE_SCHEMA = {
@@ -92,8 +206,8 @@ def _training_rows(df: DataFrame, kind: str, target: str | tuple[str, str]) -> D
 
 
 def forest_importance(df: DataFrame, target: str | tuple[str, str], features: Sequence[str], key: str, kind: str,
-                      seed: int = 42, num_trees: int = 500, max_depth: int = 30, features_per_split: str = "2",
-                      partitions: int | None = None, shard_rows: int = SHARD_ROWS) -> DataFrame:
+                      seed: int = 42, num_trees: int = 500, max_depth: int = 30, features_per_split: int = 2,
+                      shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Fit a forest on the training share and rank the features.
 
     ``target`` is the regressor's label column, or the classifier's columns of cases
@@ -107,43 +221,38 @@ def forest_importance(df: DataFrame, target: str | tuple[str, str], features: Se
     spark = df.sparkSession
     train, hold = split_holdout(df, key, seed)
     shards = min(num_trees, max(1, -(-train.count() // shard_rows)))
-    shard = F.floor(uniform(seed, key, salt="shard") * shards)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    forms = {"": hold} | {f: permute(hold, f, key, seed) for f in features}
-    scored = reduce(DataFrame.unionByName, [assembler.transform(rows).select(
-        F.lit(name).alias("form"), F.col(key).alias("_key"), "features") for name, rows in forms.items()])
-    scored_path = scratch_path(spark, "forest-holdout")
-    scored.write.parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    impurity, votes_path = np.zeros(len(features)), scratch_path(spark, "forest-votes")
-    for i in range(shards):
-        trees = (i + 1) * num_trees // shards - i * num_trees // shards
-        kind_of = RandomForestClassifier if kind == "classifier" else RandomForestRegressor
-        model = kind_of(labelCol="_label", weightCol="_weight", featuresCol="features", numTrees=trees, maxDepth=max_depth,
-                        featureSubsetStrategy=features_per_split, seed=seed + i, subsamplingRate=1.0, bootstrap=True,
-                        minInstancesPerNode=1, maxBins=64, cacheNodeIds=True).fit(
-            _prepared(_training_rows(train.filter(shard == i), kind, target), features, key, partitions))
-        impurity += trees * model.featureImportances.toArray()
-        raw = vector_to_array("rawPrediction")
-        vote = raw[1] - raw[0] if kind == "classifier" else F.col("prediction") * trees / num_trees
-        model.transform(scored).select("form", "_key", vote.alias("vote")).write.mode("append").parquet(votes_path)
-    votes = spark.read.parquet(votes_path).groupBy("form", "_key").agg(F.sum("vote").alias("vote"))
-    cases = hold.select(F.col(key).alias("_key"), *([target] if kind == "regressor" else target))
+    shard = F.floor(uniform(seed, key, salt="shard") * shards).cast("int")
+    trees_path, hold_path = scratch_path(spark, "forest-trees"), scratch_path(spark, "forest-holdout")
+    rows = _training_rows(train.withColumn("_shard", shard), kind, target)
+    _trees(rows, features, shards, num_trees, max_depth, features_per_split, seed).write.parquet(trees_path)
+    trees = spark.read.parquet(trees_path)
+
+    moved = hold
+    for f in features:
+        moved = permute(moved.withColumn(f"_moved_{f}", F.col(f)), f"_moved_{f}", key, seed)
+    moved.withColumn("_row", F.monotonically_increasing_id()).write.parquet(hold_path)
+    hold = spark.read.parquet(hold_path)
+    held_out = hold.count()
+    if not held_out:
+        raise ValueError("no rows are held out; the forest needs more keys")
+    wanted = hold.select("_row", *features, *[f"_moved_{f}" for f in features])
+    scored = hold.join(_votes(wanted, trees, features, -(-held_out // BLOCK_ROWS)), "_row")
+    mean = [F.col("votes")[i] / num_trees for i in range(len(features) + 1)]
     if kind == "classifier":
         zeros, ones = (F.col(c) for c in target)
-        score = F.sum(F.when(F.col("vote") > 0, ones).otherwise(zeros)) / F.sum(zeros + ones)
+        score = [F.sum(F.when(m > 0.5, ones).otherwise(zeros)) / F.sum(zeros + ones) for m in mean]
     else:
-        score = F.avg(F.pow(F.col("vote") - F.col(target), 2))
-    scores = {r.form: float(r.score) for r in votes.join(cases, "_key").groupBy("form").agg(score.alias("score")).collect()}
-    base = scores.get("")
-    if base is None:
-        raise ValueError("no rows are held out; the forest needs more keys")
+        score = [F.avg(F.pow(m - F.col(target), 2)) for m in mean]
+    base, *scores = (float(s) for s in scored.agg(*score).first())
+    share = F.transform("decrease", lambda d: d / F.aggregate("decrease", F.lit(0.0), lambda a, b: a + b))
+    split = trees.filter(F.exists("decrease", lambda d: d > 0)).select("tree", share.alias("share"))
+    impurity = np.array([r.share for r in split.orderBy("tree").collect()]).reshape(-1, len(features)).sum(axis=0)
     shares = impurity / impurity.sum() if impurity.any() else impurity
     if kind == "classifier":
-        change = [base - scores[f] for f in features]
+        change = [base - s for s in scores]
         order, extra = sorted(range(len(features)), key=lambda i: -shares[i]), base
     else:
-        change = [(scores[f] - base) / base if base else None for f in features]
+        change = [(s - base) / base if base else None for s in scores]
         order = sorted(range(len(features)), key=lambda i: -(change[i] or 0.0))
         var = float(hold.agg(F.var_pop(target)).first()[0] or 0.0)
         extra = 1.0 - base / var if var > 0 else None

@@ -206,6 +206,15 @@ def test_forests_recover_planted_signal(spark, shard_rows):
     assert ranked("regressor", "y", "permutation_increase")["a"].holdout_r_squared > 0.9
 
 
+def test_forest_needs_no_more_jobs_for_deeper_trees(spark):
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(f"depth-{depth}", "forest")
+        RF.forest_importance(_planted(spark), ("zeros", "ones"), ["b", "c"], "k", "classifier", num_trees=5, max_depth=depth).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth-{depth}"))
+
+    assert jobs(15) == jobs(1)
+
+
 def test_permutation_keeps_values(spark):
     df = spark.range(500).select(F.col("id").alias("k"), (F.col("id") * 3).cast("double").alias("v"))
     perm = RF.permute(df, "v", "k", seed=5)
