@@ -8,6 +8,7 @@ from orderlens.plans import features as PF
 from orderlens.plans.common import open_tables
 from orderlens.plans import quality as PQ
 from orderlens.plans import status as PS
+from orderlens.session import ADVISORY_SIZE, FIRST_PARTITIONS, SHUFFLE_BYTES_A_TASK, bound_tasks
 
 
 def _formatted(df) -> str:
@@ -47,3 +48,19 @@ def test_pair_features_count_lines_before_joining_features(spark, small_dir):
     above, counted = plan.split("Aggregate [item_id", 1)
     assert above.count("Join LeftOuter") == 3 and "order_item_id" not in above
     assert "count(1) AS n_lines" in counted.splitlines()[0] and "order_item_id" in counted
+
+
+def test_shuffles_are_dealt_finely_enough_for_the_tables(spark, small_dir):
+    before = {name: spark.conf.get(name, None) for name in (ADVISORY_SIZE, FIRST_PARTITIONS)}
+    try:
+        spark.conf.set(ADVISORY_SIZE, "64m")
+        open_tables(spark, small_dir)
+        assert int(spark.conf.get(ADVISORY_SIZE)) == SHUFFLE_BYTES_A_TASK
+        bound_tasks(spark, 10_000 * SHUFFLE_BYTES_A_TASK)
+        assert int(spark.conf.get(FIRST_PARTITIONS)) == 20_000
+        spark.conf.set(ADVISORY_SIZE, "8m")
+        bound_tasks(spark, 0)
+        assert (spark.conf.get(ADVISORY_SIZE), spark.conf.get(FIRST_PARTITIONS)) == ("8m", "20000")
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
