@@ -50,6 +50,10 @@ def test_pair_features_count_lines_before_joining_features(spark, small_dir):
     assert "count(1) AS n_lines" in counted.splitlines()[0] and "order_item_id" in counted
 
 
+def test_reference_violations_drops_copies_among_orphans_only(spark, small_dir):
+    assert "first(" not in _formatted(PQ.reference_violations(spark, small_dir))
+
+
 def test_shuffles_are_dealt_finely_enough_for_the_tables(spark, small_dir):
     before = {name: spark.conf.get(name, None) for name in (ADVISORY_SIZE, FIRST_PARTITIONS)}
     try:
