@@ -215,6 +215,16 @@ def test_forest_needs_no_more_jobs_for_deeper_trees(spark):
     assert jobs(15) == jobs(1)
 
 
+def test_deep_regression_tree_returns_every_label():
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(0, 50, (40, 2)).astype(float), rng.normal(size=40)
+    x[:, 0] = rng.permutation(40)
+    cuts, bins = zip(*[RF._binned(x[:, i]) for i in range(2)])
+    feature, at, left, decrease = RF.grow_tree(np.column_stack(bins), cuts, y, np.ones(40), rng, max_depth=40, features_per_split=2)
+    np.testing.assert_allclose(RF.predict_tree(feature, at, left, x), y, atol=1e-9)
+    assert math.isclose(decrease.sum(), 40 * y.var(), rel_tol=1e-6)
+
+
 def test_permutation_keeps_values(spark):
     df = spark.range(500).select(F.col("id").alias("k"), (F.col("id") * 3).cast("double").alias("v"))
     perm = RF.permute(df, "v", "k", seed=5)
