@@ -179,3 +179,12 @@ def test_input_after_a_finished_run_counts(spark, small_dir):
             got = run(source, out)
         assert len(files) == 2
         assert_rows_match(rows_of_spark(got), rows_of_duck(duck_for(small_dir), sql))
+
+
+def test_status_batches_find_orders_and_lines_without_copies(spark, odd_dir):
+    t, out = Tables(spark, odd_dir), tempfile.mkdtemp(prefix="orderlens-static-")
+    tables = OS.StatusTables(spark, out, t.distinct("order_headers"), t.distinct("order_lines"), t.as_of(), 14)
+    assert tables.lines.count() == t.order_lines.distinct().count()
+    for rows in (tables.orders, tables.lines):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan and "Join" not in plan
