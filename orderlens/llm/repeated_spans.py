@@ -16,6 +16,9 @@ there.  A block is compared only with the last one before it that holds a phrase
 so a passage that a third of all documents share costs each block one comparison.
 If a hash turns out to stand for different words, its phrases are looked up by the
 words themselves.
+
+Texts, phrases and words to compare travel compressed, many in a row, as they
+take most of the disk that a run needs.
 """
 
 from __future__ import annotations
@@ -40,9 +43,12 @@ RANGES_PER_BLOCK = 20
 #: Source of phrases that no earlier block holds.
 FIRST = -1
 SPANS_SCHEMA = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, kept binary"
-#: A row is a document, or a run of words to compare with those of block ``source``.
-PARSED_SCHEMA = SPANS_SCHEMA + ", source int, run string"
+#: A row is a document, or the runs of words to compare with those of block ``source``, a line each.
+PARSED_SCHEMA = SPANS_SCHEMA + ", source int, runs binary"
 SHARED_SCHEMA = "block int, phrases binary, sources binary, words string"
+BLOCKS_SCHEMA = "block int, ids array<long>, sizes array<int>, texts binary"
+BLOCKS_TYPE = pa.schema([("block", pa.int32()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
+                         ("texts", pa.binary())])
 
 
 def phrase_hashes(words: Words, window: int, word_hash: Callable[[bytes], int]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,18 +68,27 @@ def phrase_hashes(words: Words, window: int, word_hash: Callable[[bytes], int])
     return hashes[first], first
 
 
+def _pressed(data: bytes) -> bytes:
+    """``data`` compressed more tightly than by Spark's shuffle, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _planes(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then their second bytes, and so on."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The first bytes of all values, then their second bytes, and so on, compressed."""
+    return _pressed(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def _from_planes(data: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    planes = np.frombuffer(_restored(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Sorted hashes as differences, byte by byte, which Spark's shuffle compression shortens."""
+    """Sorted hashes as differences, byte by byte, whose high bytes are mostly small."""
     return _planes(np.diff(values, prepend=np.uint64(0)))
 
 
@@ -87,10 +102,35 @@ def _runs(keys: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, list[bytes
     return kinds, [_pack(run) for run in np.split(phrases, first[1:])] if len(kinds) else []
 
 
-def _ordered(table: pa.Table) -> tuple[pa.Table, Words]:
-    table = table.sort_by("doc_id").combine_chunks()
-    texts = table["text"].chunk(0) if table["text"].num_chunks else pa.array([], pa.string())
-    return table, split_words(texts)
+def _dealt_to(edges: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of ``doc_id`` and ``text`` as one row for each block in a batch, with its texts compressed together."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = np.searchsorted(edges, batch["doc_id"].to_numpy(), "left")
+            rows = []
+            for block in np.unique(place).tolist():
+                own = batch.take(pa.array(np.flatnonzero(place == block)))
+                texts = own["text"].cast(pa.binary())
+                rows.append({"block": block, "ids": own["doc_id"].to_numpy(), "sizes": pc.binary_length(texts).to_numpy(),
+                             "texts": _pressed(b"".join(texts.to_pylist()))})
+            yield pa.RecordBatch.from_pylist(rows, BLOCKS_TYPE)
+
+    return deal
+
+
+def _documents(block: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    """The ids and texts of a block."""
+    sizes = block["sizes"].combine_chunks().flatten().to_numpy().astype(np.int64)
+    texts = b"".join([_restored(t) for t in block["texts"].to_pylist()])
+    offsets = pa.py_buffer(starts_of(sizes).astype(np.int32))
+    return block["ids"].combine_chunks().flatten().to_numpy(), pa.StringArray.from_buffers(len(sizes), offsets, pa.py_buffer(texts))
+
+
+def _ordered(block: pa.Table) -> tuple[np.ndarray, Words]:
+    """The ids of a block in their order, and the words of their texts."""
+    ids, texts = _documents(block)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], split_words(texts.take(pa.array(order)))
 
 
 def _like_first(words: Words, at: np.ndarray, first: np.ndarray, codes: np.ndarray, window: int) -> np.ndarray:
@@ -126,7 +166,7 @@ def _shared_phrases(blocks: DataFrame, window: int, parts: int, word_hash: Calla
     """
 
     def index(table: pa.Table) -> pa.Table:
-        phrases = np.unique(phrase_hashes(split_words(table["text"].combine_chunks()), window, word_hash)[0])
+        phrases = np.unique(phrase_hashes(split_words(_documents(table)[1]), window, word_hash)[0])
         part = (phrases >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         kinds, runs = _runs(part.astype(np.int64), phrases)
         return pa.table({"part": pa.array(kinds, pa.int32()),
@@ -158,7 +198,8 @@ def _ambiguous_phrases(runs: DataFrame, window: int, word_hash: Callable[[bytes]
     """Hashes that stand for different words among the runs of one source."""
 
     def compare(table: pa.Table) -> pa.Table:
-        words = split_words(table["run"].combine_chunks())
+        runs = pa.array([_restored(r) for r in table["runs"].to_pylist()], pa.binary()).cast(pa.string())
+        words = split_words(pc.split_pattern(runs, "\n").flatten())
         phrases, at = phrase_hashes(words, window, word_hash)
         _, first, codes = np.unique(phrases, return_index=True, return_inverse=True)
         other = np.unique(phrases[~_like_first(words, at, first, codes, window)])
@@ -172,7 +213,7 @@ def _shared_words(blocks: DataFrame, window: int, ambiguous: np.ndarray, word_ha
     """Per block, the words of its ambiguous phrases that an earlier block holds."""
 
     def listed(table: pa.Table) -> pa.Table:
-        words = split_words(table["text"].combine_chunks())
+        words = split_words(_documents(table)[1])
         phrases, at = phrase_hashes(words, window, word_hash)
         at = at[np.isin(phrases, ambiguous)]
         own = _joined(words, at, at + window).unique()
@@ -211,8 +252,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
         """Without ``ambiguous`` hashes, equal hashes count as equal words, and the runs to compare are returned too."""
 
         def parse(texts: pa.Table, shared: pa.Table) -> pa.Table:
-            table, words = _ordered(texts)
-            ids = table["doc_id"].to_numpy()
+            ids, words = _ordered(texts)
             phrases, at = phrase_hashes(words, window, word_hash)
             owner = np.repeat(ids, np.diff(words.starts))[at]
             distinct, first, codes = np.unique(phrases, return_index=True, return_inverse=True)
@@ -224,7 +264,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
             known, runs = source > FIRST, None
             if ambiguous is None:
                 runs = _to_compare(words, at, first, codes, source, held_later,
-                                   table["block"][0].as_py(), window)
+                                   texts["block"][0].as_py(), window)
             else:
                 earlier, own, places = set(shared["words"].drop_null().to_pylist()), {}, np.flatnonzero(np.isin(phrases, ambiguous))
                 for i, run in zip(places.tolist(), _joined(words, at[places], at[places] + window).to_pylist(), strict=True):
@@ -232,14 +272,14 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
                 first = np.concatenate((first, np.array([i for _, i in own.values()], np.int64)))
                 known = np.concatenate((known, np.array([run in earlier for run in own], bool)))
             indexed = known[codes] | (owner[first][codes] < owner)
-            copied_from = np.where(known, np.append(source, np.zeros(len(known) - len(source), np.int32)), table["block"][0].as_py())
+            copied_from = np.where(known, np.append(source, np.zeros(len(known) - len(source), np.int32)), texts["block"][0].as_py())
             begin, end, _ = _factors(at[indexed], copied_from[codes][indexed], window)
             change = np.zeros(len(words.codes) + 1, np.int32)
             np.add.at(change, begin, 1)
             np.add.at(change, end, -1)
             covered = np.cumsum(change[:-1]) > 0
             found = _spans(ids, words, covered)
-            found = found.append_column("source", pa.nulls(len(found), pa.int32())).append_column("run", pa.nulls(len(found), pa.string()))
+            found = found.append_column("source", pa.nulls(len(found), pa.int32())).append_column("runs", pa.nulls(len(found), pa.binary()))
             return found if runs is None else pa.concat_tables([found, runs], promote_options="default").select(found.column_names)
 
         return parse
@@ -247,7 +287,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     def parsed(shared: DataFrame, ambiguous: np.ndarray | None = None) -> DataFrame:
         return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(parser(ambiguous), PARSED_SCHEMA)
 
-    blocks = texts.select(_place_in(edges)("doc_id").alias("block"), "doc_id", "text")
+    blocks = texts.mapInArrow(_dealt_to(edges), BLOCKS_SCHEMA)
     shared = _shared_phrases(blocks, window, parts, word_hash)
     found = stored(parsed(shared), "parsed-blocks")
     ambiguous = _ambiguous_phrases(found.filter("source is not null"), window, word_hash)
@@ -311,7 +351,11 @@ def _to_compare(words: Words, at: np.ndarray, first: np.ndarray, codes: np.ndarr
              _factors(places[held_later], np.full(held_later.sum(), block, np.int32), window),
              (differing, differing + window, np.full(len(differing), block, np.int32))]
     begin, end, to = (np.concatenate(p) for p in zip(*parts, strict=True))
-    return pa.table({"source": pa.array(to, pa.int32()), "run": _joined(words, begin, end)})
+    order = np.argsort(to, kind="stable")
+    sources, first = np.unique(to[order], return_index=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(to)), pa.int32()), _joined(words, begin[order], end[order]))
+    runs = pc.binary_join(lists, "\n").cast(pa.binary()).to_pylist()
+    return pa.table({"source": pa.array(sources, pa.int32()), "runs": pa.array([_pressed(r) for r in runs], pa.binary())})
 
 
 SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
