@@ -23,6 +23,7 @@ from orderlens.plans import streams as ST
 from orderlens.streaming import attempt_windows as AW
 from orderlens.streaming import order_status as OS
 from orderlens.streaming import stock_ledger as SL
+from orderlens.streaming.common import BatchTable
 from orderlens.tables import SCHEMAS, Tables, read_table
 
 
@@ -181,6 +182,19 @@ def test_input_after_a_finished_run_counts(spark, small_dir):
         assert_rows_match(rows_of_spark(got), rows_of_duck(duck_for(small_dir), sql))
 
 
+def test_a_month_with_many_rows_is_written_by_several_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, path = spark.conf.get(size), tempfile.mkdtemp(prefix="orderlens-month-")
+    table = BatchTable(spark, path, "id long, day date")
+    try:
+        spark.conf.set(size, "65536")
+        table.write(spark.range(200_000).select("id", F.lit("2024-01-05").cast("date").alias("day")), F.col("day"), 0)
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{path}/batch=0/month=2024-01-01/*.parquet")) > 1
+    assert table.read().select("id").distinct().count() == 200_000
+
+
 def test_status_batches_find_orders_and_lines_without_copies(spark, odd_dir):
     t, out = Tables(spark, odd_dir), tempfile.mkdtemp(prefix="orderlens-static-")
     tables = OS.StatusTables(spark, out, t.distinct("order_headers"), t.distinct("order_lines"), t.as_of(), 14)
